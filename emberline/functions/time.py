@@ -28,15 +28,16 @@ def normalize_time(df, col: str, unit_or_format: str, prefix: str | None = None)
     """Add ``<prefix>_ts`` (timestamp), ``<prefix>_day`` (date) and ``<prefix>_hour`` ('HH')."""
     p = prefix or col
     ts = to_timestamp(col, unit_or_format)
+    wall = F.to_utc_timestamp(F.col(f"{p}_ts"), F.current_timezone())
     return (df.withColumn(f"{p}_ts", ts)
-              .withColumn(f"{p}_day", F.to_date(F.col(f"{p}_ts")))
-              .withColumn(f"{p}_hour", F.date_format(F.col(f"{p}_ts"), "HH")))
+              .withColumn(f"{p}_day", F.to_date(wall))
+              .withColumn(f"{p}_hour", F.date_format(wall, "HH")))
 
 
 def epoch_day(col: Column | str) -> Column:
     """UTC DATE of epoch seconds."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(F.timestamp_seconds(c))
+    return F.to_date(F.to_utc_timestamp(F.timestamp_seconds(c), F.current_timezone()))
 
 
 def parse_utc(col: Column | str, fmt: str) -> Column:
@@ -46,3 +47,23 @@ def parse_utc(col: Column | str, fmt: str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     return F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit(fmt + "XXX"))
+
+
+def utc_wall_clock(col: Column | str) -> Column:
+    """The timestamp shifted so the session renders its UTC wall-clock time.
+
+    Day and hour buckets are defined in UTC; this keeps them so whatever the
+    session time zone is.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.to_utc_timestamp(c, F.current_timezone())
+
+
+def utc_date(col: Column | str) -> Column:
+    """UTC calendar date of a timestamp."""
+    return F.to_date(utc_wall_clock(col))
+
+
+def utc_format(col: Column | str, fmt: str) -> Column:
+    """Text of a timestamp in layout ``fmt``, rendered in UTC."""
+    return F.date_format(utc_wall_clock(col), fmt)

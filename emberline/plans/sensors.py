@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from emberline.functions.time import epoch_day
 from emberline.operators.windows import (blocked_prefix, drop_context, neighbor_blocks,
                                          neighbor_window, sequence_positions, top_n_per_group)
 from emberline.session import work_path
@@ -299,7 +300,7 @@ def compact_readings(readings: DataFrame) -> DataFrame:
 def daily_max_sum(readings: DataFrame, zero: float = 0.0) -> DataFrame:
     """Two-level aggregate: daily maxima per sensor, then their sum plus ``zero``."""
     daily = (_known(readings)
-             .groupBy("sensor_id", F.to_date(F.timestamp_seconds("ts")).alias("day"))
+             .groupBy("sensor_id", epoch_day("ts").alias("day"))
              .agg(F.max("temperature").alias("m")))
     total = F.sum(F.col("m").cast("decimal(38,6)")) + F.lit(zero).cast("decimal(38,6)")
     return daily.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("days"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.fixed_width import extract_fixed_width
 from emberline.functions.text import strip_trailing
-from emberline.functions.time import ACCESS_LOG_TIME_FORMAT, parse_utc
+from emberline.functions.time import ACCESS_LOG_TIME_FORMAT, parse_utc, utc_date, utc_format
 from emberline.operators.windows import sequence_positions
 from emberline.session import work_path
 from emberline.sinks.files import write_routed, write_sorted_buckets, write_text
@@ -103,13 +103,13 @@ def _request_times(lines: DataFrame) -> DataFrame:
 
 
 def hourly_hits(lines: DataFrame) -> DataFrame:
-    return (_request_times(lines).groupBy(F.date_format("t", "HH").alias("hour"))
+    return (_request_times(lines).groupBy(utc_format("t", "HH").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
 def request_paths(lines: DataFrame, day: str | None = None) -> DataFrame:
     rows = _request_times(lines).where(F.size("f") >= 7).select(
-        F.to_date("t").alias("day"), F.get(F.col("f"), 6).alias("request_path"))
+        utc_date("t").alias("day"), F.get(F.col("f"), 6).alias("request_path"))
     if day is not None:
         rows = rows.where(F.col("day") == F.lit(day).cast("date"))
     return rows
