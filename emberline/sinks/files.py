@@ -71,3 +71,40 @@ def write_sorted_buckets(df: DataFrame, bucket: str, order: Sequence[Column], pa
     """
     laid = df.repartitionByRange(F.col(bucket), *order).sortWithinPartitions(F.col(bucket), *order)
     laid.write.mode(mode).format(fmt).partitionBy(bucket).save(path)
+
+
+def pack_small_files(spark, src: str, dst: str, root: str | None = None) -> None:
+    """Pack every file under ``src`` into one columnar dataset of (path, content).
+
+    Many small files become a few large Parquet files; paths are kept
+    relative to ``root`` (default ``src``).
+    """
+    from emberline.sources.files import scan_whole_files
+
+    packed = scan_whole_files(spark, src, binary=True, root=root or src)
+    packed.write.mode("overwrite").parquet(dst)
+
+
+def recompress(spark, src: str, dst: str, codec: str = "bzip2") -> None:
+    """Rewrite the text files under ``src`` with another codec, lines unchanged.
+
+    The input codec follows each file's extension.  The source path of every
+    line is kept as the output folder ``source=<path>``.
+    """
+    from emberline.sources.files import scan_text
+
+    if codec not in TEXT_CODECS:
+        raise ValueError(f"codec must be one of {TEXT_CODECS}")
+    lines = scan_text(spark, src, root=src).withColumn(
+        "source", F.regexp_replace("path", r"\.(gz|bz2|deflate|snappy|lz4)$", ""))
+    (lines.repartition("source").select("source", F.col("line").alias("value"))
+     .write.mode("overwrite").option("compression", codec).partitionBy("source").text(dst))
+
+
+def read_recompressed(spark, dst: str):
+    """(path, line) rows of a dataset written by ``recompress``."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("source", T.StringType())])
+    return spark.read.schema(schema).text(dst).select(F.col("source").alias("path"),
+                                                      F.col("value").alias("line"))
