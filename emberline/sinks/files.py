@@ -108,3 +108,20 @@ def read_recompressed(spark, dst: str):
     schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("source", T.StringType())])
     return spark.read.schema(schema).text(dst).select(F.col("source").alias("path"),
                                                       F.col("value").alias("line"))
+
+
+def bucket_by_mapping(key: Column | str, mapping: dict[str, int], default: int,
+                      prefix: bool = True) -> Column:
+    """Fixed bucket numbers by key value (or key prefix); other keys get ``default``."""
+    k = F.col(key) if isinstance(key, str) else key
+    expr = F.lit(default)
+    for value, bucket in reversed(list(mapping.items())):
+        cond = k.startswith(value) if prefix else (k == value)
+        expr = F.when(cond, F.lit(bucket)).otherwise(expr)
+    return expr.cast("int")
+
+
+def preview(df: DataFrame, cols: list[str], prefix: str = "", suffix: str = "") -> DataFrame:
+    """Labelled one-line text per row, for console or log previews."""
+    body = F.concat_ws(",", *[F.col(c).cast("string") for c in cols])
+    return df.select(F.concat(F.lit(prefix), body, F.lit(suffix)).alias("line"))

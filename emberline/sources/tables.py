@@ -26,3 +26,9 @@ def stream_table(spark: SparkSession, root: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
+
+
+def from_rows(spark: SparkSession, rows, schema, partitions: int | None = None) -> DataFrame:
+    """A table from an in-memory collection with a declared (DDL or struct) schema."""
+    df = spark.createDataFrame(rows, schema)
+    return df.repartition(partitions) if partitions else df

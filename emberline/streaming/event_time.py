@@ -82,3 +82,19 @@ def processing_time_window(df: DataFrame, keys: Sequence[str], size: str,
     return (df.groupBy(*keys, w.alias("w")).agg(F.count(F.lit(1)).alias("rows"))
               .select(*keys, F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "rows"))
+
+
+def with_event_time(df: DataFrame, ts: str, unit: str = "s", delay: str = "0 seconds",
+                    out: str = "event_time") -> DataFrame:
+    """Add a TIMESTAMP event-time column from epoch seconds/millis (converted once,
+    at the scan) and declare a watermark of ``delay`` behind the highest time seen."""
+    conv = {"s": F.timestamp_seconds, "ms": F.timestamp_millis, "us": F.timestamp_micros}[unit]
+    return df.withColumn(out, conv(F.col(ts))).withWatermark(out, delay)
+
+
+def process_window(df: DataFrame, keys: Sequence[str], ts: str, size: int, fn, schema: str) -> DataFrame:
+    """Run ``fn(key, rows)`` over every complete tumbling window of ``size``
+    seconds per key (``key`` ends with the window start); rows of one window
+    are handed to the function together, so windows must stay small."""
+    start = tumbling_start(ts, size).alias("window_start")
+    return df.withColumn("window_start", start).groupBy(*keys, "window_start").applyInPandas(fn, schema)
