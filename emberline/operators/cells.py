@@ -4,15 +4,14 @@ A cell is addressed by (row_key, family, qualifier, version).  Mutations
 arrive as a log of Put, Delete (one version), DeleteColumn (all versions up to
 a version) and DeleteFamily (the family's cells up to a version), ordered by a
 unique write sequence ``seq``.  Applying the log is a fold per column whose
-state never holds more than ``max_versions`` cells, so each column is
-streamed through an iterator-based grouped map in ``seq`` order (a secondary
-sort) instead of being materialised.
+state never holds more than ``max_versions`` cells: mutations are
+hash-partitioned by column, sorted by (column, seq), and each partition is
+folded in one streaming pass, so no column is ever materialised.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from typing import Any, Tuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -46,13 +45,32 @@ def _column_events(log: DataFrame) -> DataFrame:
     return own.unionByName(fanned)
 
 
-def _fold_column(max_versions: int):
-    def fold(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_partitions(max_versions: int):
+    """Fold the mutations of every column in a partition sorted by (column, seq).
+
+    One pass over the partition's Arrow batches; the state is the current
+    column's cells (at most ``max_versions``), flushed when the column changes.
+    """
+    def emit(key, cells, out):
+        if cells:
+            top = max(cells)
+            for v, val in cells.items():
+                out.append((key[0], key[1], key[2], v, val, v == top))
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key = None
         cells: dict[int, str | None] = {}
         last_seq = None
         for batch in batches:
-            for version, kind, value, seq in zip(batch["version"], batch["kind"], batch["value"],
-                                                 batch["seq"]):
+            out: list[tuple] = []
+            cols = zip(batch["row_key"], batch["family"], batch["qualifier"], batch["version"],
+                       batch["kind"], batch["value"], batch["seq"])
+            for row_key, family, qualifier, version, kind, value, seq in cols:
+                k = (row_key, family, qualifier)
+                if k != key:
+                    if key is not None:
+                        emit(key, cells, out)
+                    key, cells, last_seq = k, {}, None
                 if seq == last_seq:  # a copy of the previous record
                     continue
                 last_seq = seq
@@ -66,26 +84,31 @@ def _fold_column(max_versions: int):
                 else:  # DeleteColumn, or a family delete copied to this column
                     for v in [v for v in cells if v <= version]:
                         del cells[v]
-        if cells:
-            top = max(cells)
-            row_key, family, qualifier = key
-            yield pd.DataFrame({
-                "row_key": row_key, "family": family, "qualifier": qualifier,
-                "version": list(cells), "value": list(cells.values()),
-                "is_current": [v == top for v in cells]})
+            if out:
+                yield pd.DataFrame(out, columns=_OUT_COLUMNS)
+        tail: list[tuple] = []
+        if key is not None:
+            emit(key, cells, tail)
+        if tail:
+            yield pd.DataFrame(tail, columns=_OUT_COLUMNS)
     return fold
 
 
+_OUT_COLUMNS = ["row_key", "family", "qualifier", "version", "value", "is_current"]
+
+
 def apply_cell_log(log: DataFrame, max_versions: int = DEFAULT_MAX_VERSIONS) -> DataFrame:
     """Cells left after applying the mutation log in ``seq`` order.
 
     Keeps at most ``max_versions`` versions per column; ``is_current`` marks
-    each column's highest version.
+    each column's highest version.  Mutations are hash-partitioned by column
+    and sorted by (column, seq) inside each partition, then folded in one
+    streaming pass per partition.
     """
     events = _column_events(log)
-    n = log.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ordered = events.repartition(int(n), *CELL_KEY).sortWithinPartitions(*CELL_KEY, "seq")
-    return ordered.groupBy(*CELL_KEY).applyInPandas(_fold_column(max_versions), CELL_SCHEMA)
+    n = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = events.repartition(n, *CELL_KEY).sortWithinPartitions(*CELL_KEY, "seq")
+    return ordered.mapInPandas(_fold_partitions(max_versions), CELL_SCHEMA)
 
 
 def put_cells(cells: DataFrame, puts: DataFrame, max_versions: int = DEFAULT_MAX_VERSIONS) -> DataFrame:

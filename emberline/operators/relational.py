@@ -184,3 +184,14 @@ def connect_map(left: DataFrame, right: DataFrame, left_exprs: Mapping[str, Colu
     """Merge two differently shaped inputs, each through its own projection;
     columns one side lacks are NULL."""
     return project(left, left_exprs).unionByName(project(right, right_exprs), allowMissingColumns=True)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a CPU-heavy input over at least the cluster's parallelism.
+
+    Small inputs may be scanned as fewer partitions than there are cores;
+    rows are then shuffled round-robin before the heavy per-row work.
+    Inputs that already have enough partitions are returned unchanged.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

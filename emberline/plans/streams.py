@@ -61,7 +61,9 @@ def land_by_hour(records_stream: DataFrame, target: str, checkpoint: str,
         utc_format("timestamp", "yyyy-MM-dd").alias("day"),
         utc_format("timestamp", "HH").alias("hour"),
         "partition", "offset", "key", "value")
-    writer = rows.writeStream.format("parquet").partitionBy("day", "hour").option("path", target)
+    # cluster each hour's records so every hour folder gets one file per batch
+    writer = (rows.repartition("day", "hour").writeStream.format("parquet")
+              .partitionBy("day", "hour").option("path", target))
     run_available_now(writer, checkpoint)
 
 

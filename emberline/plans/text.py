@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import tokens
+from emberline.operators.relational import spread
 from emberline.sources.tables import read_table
 
 
@@ -42,12 +43,17 @@ def host_buckets(pages: DataFrame, n: int = 8, url: str = "url") -> DataFrame:
     return pages.select("page_id", url, host.alias("host"), bucket.alias("bucket"))
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    # tokenizing is CPU-bound: make sure every core gets documents
+    return spread(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
 def word_count_report(spark: SparkSession, root: str) -> DataFrame:
-    return word_count(read_table(spark, root, "documents"))
+    return word_count(_documents(spark, root))
 
 
 def inverted_index_report(spark: SparkSession, root: str) -> DataFrame:
-    return inverted_index(read_table(spark, root, "documents"))
+    return inverted_index(_documents(spark, root))
 
 
 def url_host_buckets(spark: SparkSession, root: str) -> DataFrame:

@@ -49,19 +49,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     since a machine-local folder would not be visible to other executors.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
-        current = sc.getCheckpointDir()
-        if current:
-            configured = os.path.dirname(current.rstrip("/"))
+    current = sc.getCheckpointDir()
+    if current:
+        # the context adds a unique sub-folder to the folder it was given
+        configured = os.path.dirname(current.rstrip("/"))
+    else:
+        configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
+            "spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="emberline-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
     return folder
 
 

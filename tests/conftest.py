@@ -14,10 +14,9 @@ def data_root() -> str:
 def spark():
     s = build_session("local[4]", "emberline-tests", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="emberline-tests-")
         s.sparkContext.setCheckpointDir(folder)
-        s.conf.set("spark.checkpoint.dir", folder)
     yield s
     s.stop()
 
