@@ -95,6 +95,46 @@ def marker_watermark(readings: DataFrame, marker_sensor: str = "sensor_1",
     return res.select("sensor_id", "ts", "recv_ms", "watermark")
 
 
+class LatenessClassifier:
+    """foreachBatch sink classifying each micro-batch of readings as on time,
+    revision or late, with the high-water mark carried between batches.
+
+    The mark after batch ``n`` is stored as ``<target>/hwm/batch_id=n``; a
+    batch is classified against the mark of the latest earlier committed
+    batch, so a retried batch gets the same answer.  Rows go to
+    ``<target>/rows`` and late rows also to the side output ``<target>/late``.
+    """
+
+    def __init__(self, target: str, size: int = 5, delay: int = 2, lateness: int = 60):
+        self.target, self.size, self.delay, self.lateness = target, size, delay, lateness
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        from emberline.streaming.sinks import committed_batches
+
+        spark = batch.sparkSession
+        earlier = [i for i in committed_batches(spark, f"{self.target}/hwm") if i < batch_id]
+        prev = (spark.read.parquet(f"{self.target}/hwm/batch_id={earlier[-1]}").first().hwm
+                if earlier else None)
+        seen = blocked_prefix(batch, value=F.col("ts"), fn="max", order=total_arrival_order(),
+                              bucket=F.floor(F.col("recv_ms") / GLOBAL_BLOCK_MS), out="__hw")
+        hw = F.greatest(F.col("__hw"), F.lit(prev).cast("bigint"))
+        wm = hw - F.lit(self.delay)
+        end = tumbling_start("ts", self.size) + self.size
+        status = (F.when(wm >= end + self.lateness, "late").when(wm >= end, "revision")
+                  .otherwise("on_time"))
+        rows = seen.withColumn("status", status).select("sensor_id", "ts", "temperature", "recv_ms",
+                                                        "status").persist()
+        try:
+            rows.write.mode("overwrite").parquet(f"{self.target}/rows/batch_id={batch_id}")
+            late_readings(rows).write.mode("overwrite").parquet(f"{self.target}/late/batch_id={batch_id}")
+            top = batch.agg(F.max("ts").alias("m")).first().m
+            marks = [v for v in (prev, top) if v is not None]
+            spark.createDataFrame([(max(marks) if marks else None,)], "hwm bigint").write.mode(
+                "overwrite").parquet(f"{self.target}/hwm/batch_id={batch_id}")
+        finally:
+            rows.unpersist()
+
+
 # ---------------------------------------------------------------------------
 # Windows
 

@@ -63,10 +63,24 @@ def test_window_min_stream_final_values_match_batch_for_on_time_rows(spark, sf00
 def test_process_window_counts(spark, sf001):
     readings = spark.read.parquet(sf001 + "/sensor_readings.parquet")
 
-    def count(key, rows: pd.DataFrame) -> pd.DataFrame:
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"sensor_id": [key[0]], "window_start": [key[1]], "readings": [len(rows)]})
 
     got = {tuple(r) for r in process_window(readings, ["sensor_id"], "ts", 5, count,
                                             "sensor_id string, window_start bigint, readings bigint").collect()}
     want = {(r.sensor_id, r.window_start, r.readings) for r in sn.window_counts(readings).collect()}
     assert got == want
+
+
+def test_lateness_stream_matches_batch(spark, sf001, scratch):
+    src = scratch + "/landing"
+    readings = _land_in_arrival_order(spark, sf001, src, parts=5)
+    stream = stream_files(spark, src, SENSOR_SCHEMA, max_files_per_trigger=1)
+    sink = sn.LatenessClassifier(scratch + "/classes")
+    run_available_now(stream.writeStream.foreachBatch(sink), scratch + "/ck3")
+    got = sorted(map(repr, (tuple(r) for r in spark.read.parquet(scratch + "/classes/rows")
+                            .select("sensor_id", "ts", "temperature", "recv_ms", "status").collect())))
+    want = sorted(map(repr, (tuple(r) for r in sn.lateness_classes(readings).collect())))
+    assert got == want
+    late = spark.read.parquet(scratch + "/classes/late").count()
+    assert late == sn.lateness_classes(readings).where("status = 'late'").count()
