@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.functions.ids import MISSING_ID, MISSING_TEXT, parse_id_list
+from emberline.functions.ids import MISSING_ID, MISSING_TEXT
 from emberline.functions.text import normalize_keyword, tokens
 from emberline.functions.time import ACTION_TIME_FORMAT, parse_utc
 from emberline.operators.windows import top_n_per_group
@@ -38,12 +38,21 @@ def action_kind() -> Column:
 
 
 def categorized_actions(actions: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per counted (action, category): columns ``keep`` + kind, category_id."""
+    """One row per counted (action, category): columns ``keep`` + kind, category_id.
+
+    The clicked id or the chosen list is exploded as text and each trimmed
+    integer piece kept; plain expressions (no lambda functions) keep the whole
+    projection in generated code.
+    """
     kind = action_kind()
-    cats = (F.when(kind == "click", F.array(F.col("click_category_id")))
-             .when(kind == "order", parse_id_list("order_category_ids"))
-             .when(kind == "pay", parse_id_list("pay_category_ids")))
-    return actions.select(*(keep or []), kind.alias("kind"), F.explode(cats).alias("category_id"))
+    text = (F.when(kind == "click", F.col("click_category_id").cast("string"))
+             .when(kind == "order", F.col("order_category_ids"))
+             .when(kind == "pay", F.col("pay_category_ids")))
+    pieces = actions.select(*(keep or []), kind.alias("kind"), F.explode(F.split(text, ",")).alias("p"))
+    piece = F.trim(F.col("p"))
+    return (pieces.where(piece.rlike("^[+-]?[0-9]+$"))
+            .select(*(keep or []), "kind", piece.try_cast("bigint").alias("category_id"))
+            .where(F.col("category_id").isNotNull()))
 
 
 def _kind_counts() -> list[Column]:
