@@ -69,3 +69,61 @@ def jump_alerts_stream(readings: DataFrame, delta: float = 20.0, initial: float
     """
     return readings.groupBy("sensor_id").applyInPandasWithState(
         _jump_fn(delta, initial), JUMP_OUTPUT, JUMP_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+RISING_OUTPUT = "sensor_id string, run_start bigint, alert_ts bigint"
+RISING_STATE = ("buf_ts array<bigint>, buf_recv array<bigint>, buf_temp array<double>, "
+                "prev double, run_start bigint, alerted boolean")
+
+
+def _rising_fn(horizon: int):
+    def step(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buf_ts, buf_recv, buf_temp, prev, run_start, alerted = state.get
+            buf = list(zip(buf_ts or [], buf_recv or [], buf_temp or []))
+        else:
+            buf, prev, run_start, alerted = [], None, None, False
+        for batch in batches:
+            known = batch[batch["temperature"].notna()]
+            buf.extend(zip(known["ts"].astype("int64").tolist(), known["recv_ms"].astype("int64").tolist(),
+                           known["temperature"].astype("float64").tolist()))
+        wm = max(state.getCurrentWatermarkMs(), 0)
+        buf.sort()
+        # readings strictly behind the watermark can no longer be preceded by others
+        ready = [r for r in buf if r[0] * 1000 < wm]
+        buf = buf[len(ready):]
+        out = []
+        for ts, _, temp in ready:
+            if run_start is None:
+                run_start, alerted = ts, False
+            elif temp < prev:
+                if not alerted and ts > run_start + horizon:
+                    out.append((key[0], run_start, run_start + horizon))
+                run_start, alerted = ts, False
+            prev = temp
+        deadline = None if run_start is None or alerted else run_start + horizon
+        if deadline is not None and wm > deadline * 1000:
+            # every reading up to the deadline has been released and none fell
+            out.append((key[0], run_start, deadline))
+            alerted, deadline = True, None
+        state.update(([r[0] for r in buf], [r[1] for r in buf], [r[2] for r in buf],
+                      prev, run_start, alerted))
+        wake = [v * 1000 for v in (deadline, buf[0][0] if buf else None) if v is not None]
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake), wm))
+        yield pd.DataFrame(out, columns=["sensor_id", "run_start", "alert_ts"])
+    return step
+
+
+def rising_alerts_stream(readings: DataFrame, horizon: int = 5, delay: int = 0) -> DataFrame:
+    """Stream form of the rising-run alert with keyed state and event-time timers.
+
+    Readings are buffered per sensor until the watermark (the highest event
+    time seen minus ``delay``) passes them, then released in event-time order;
+    a run alerts once the watermark reaches its deadline without a fall.
+    Readings later than ``delay`` are dropped by the watermark.
+    """
+    timed = with_event_time(readings, "ts", "s", f"{delay} seconds")
+    return timed.groupBy("sensor_id").applyInPandasWithState(
+        _rising_fn(horizon), RISING_OUTPUT, RISING_STATE, "append", GroupStateTimeout.EventTimeTimeout)

@@ -84,3 +84,21 @@ def test_lateness_stream_matches_batch(spark, sf001, scratch):
     assert got == want
     late = spark.read.parquet(scratch + "/classes/late").count()
     assert late == sn.lateness_classes(readings).where("status = 'late'").count()
+
+
+def test_rising_stream_matches_batch_with_a_closing_reading(spark, sf001, scratch):
+    src = scratch + "/landing"
+    readings = _land_in_arrival_order(spark, sf001, src, parts=3)
+    # a far-future reading of another sensor closes every open deadline
+    closer = spark.createDataFrame([("zz_closer", 4102444800, 0.0, 4102444800000)],
+                                   "sensor_id string, ts bigint, temperature double, recv_ms bigint")
+    closer.write.parquet(src + "/b9")
+    delay = 3 * 3600  # covers the latest arrival in the tables
+    stream = stream_files(spark, src, SENSOR_SCHEMA, max_files_per_trigger=1)
+    q = (stateful.rising_alerts_stream(stream, delay=delay).writeStream.outputMode("append")
+         .foreachBatch(BatchFolders(scratch + "/rise")).option("checkpointLocation", scratch + "/ck4")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/rise").drop("batch_id").collect())
+    want = sorted(tuple(r) for r in sn.rising_alerts(readings.unionByName(closer)).collect())
+    assert got == [w for w in want if w[0] != "zz_closer"]
