@@ -17,3 +17,20 @@ planning to Catalyst and adaptive query execution.
 """
 
 __all__ = ["operators", "functions", "sources", "sinks", "streaming", "plans"]
+
+
+def _ship_with_closures() -> None:
+    """Send emberline's own functions to Python workers by value.
+
+    Arrow-batched functions of this package run in worker processes; pickling
+    them by value means the workers need not have the package installed (as
+    when it is used from a checkout), while an installed copy works the same.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_closures()
