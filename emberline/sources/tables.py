@@ -18,14 +18,21 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of folder ``root`` as a file stream with its declared schema.
 
-    The schema is taken from the table once (no inference per batch); new
-    files named like the table are picked up as they land.
+    The schema is taken from the table once (no inference per batch).  A
+    table stored as a folder of part files is streamed file by file as files
+    land in it; a table stored as a single file is picked up from ``root``.
     """
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def from_rows(spark: SparkSession, rows, schema, partitions: int | None = None) -> DataFrame:

@@ -93,3 +93,16 @@ def test_inventory_excludes_full_matches_only(spark, scratch):
             fh.write("x\n")
     got = sorted(r.path for r in src.file_inventory(spark, scratch + "/inv", "/skip/.*").collect())
     assert got == ["/keep/a.txt", "/keep/skip.txt"]
+
+
+def test_stream_table_reads_single_files_and_folders(spark, scratch, sf0001):
+    from emberline.sources.tables import read_table, stream_table
+    from emberline.streaming.sinks import run_available_now
+
+    behavior = read_table(spark, sf0001, "shop_behavior")
+    behavior.repartition(3).write.parquet(scratch + "/shop_behavior.parquet")
+    for root in (sf0001, scratch):
+        out = scratch + f"/out{len(root)}"
+        stream = stream_table(spark, root, "shop_behavior")
+        run_available_now(stream.writeStream.format("parquet").option("path", out), out + "-ck")
+        assert spark.read.parquet(out).count() == behavior.count()
