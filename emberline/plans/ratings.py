@@ -137,6 +137,36 @@ def dense_ids(df: DataFrame, col: str, out: str, block: int = 1 << 14) -> DataFr
         col, F.col(out).cast("int").alias(out))
 
 
+INT_SPAN = (1 << 31) - 2
+
+
+def int_id_mapping(df: DataFrame, col: str, out: str) -> tuple[DataFrame | None, int | None]:
+    """How to turn a BIGINT id column into the int ids ALS needs.
+
+    When the ids span fewer than 2^31 values, ``id - min`` is an exact
+    mapping that needs no join: returns (None, min).  Otherwise returns the
+    dense mapping table from ``dense_ids`` and None.
+    """
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is not None and hi - lo <= INT_SPAN:
+        return None, lo
+    return dense_ids(df, col, out), None
+
+
+def _to_int(df: DataFrame, col: str, out: str, mapping: tuple[DataFrame | None, int | None]) -> DataFrame:
+    table, lo = mapping
+    if table is None:
+        return df.withColumn(out, (F.col(col) - F.lit(lo)).cast("int"))
+    return df.join(table, col)
+
+
+def _from_int(df: DataFrame, col: str, out: str, mapping: tuple[DataFrame | None, int | None]) -> DataFrame:
+    table, lo = mapping
+    if table is None:
+        return df.withColumn(col, F.col(out).cast("bigint") + F.lit(lo))
+    return df.join(table, out)
+
+
 def fit_centered_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
                      seed: int = 7):
     """ALS on ratings centred on their global mean (columns u, i, r).
@@ -173,17 +203,17 @@ def recommend_titles(ratings: DataFrame, titles: DataFrame, k: int = 10, rank: i
     The model asks for k plus the largest number of titles any member rated,
     which guarantees k unrated titles among them; rated titles are removed.
     """
-    users = dense_ids(ratings, "viewer_id", "u")
-    items = dense_ids(ratings, "title_id", "i")
+    users = int_id_mapping(ratings, "viewer_id", "u")
+    items = int_id_mapping(ratings, "title_id", "i")
     latest = ratings.groupBy("viewer_id", "title_id").agg(
         F.max_by("rating", F.col("ts")).cast("float").alias("r"))
-    train = latest.join(users, "viewer_id").join(items, "title_id")
+    train = _to_int(_to_int(latest, "viewer_id", "u", users), "title_id", "i", items)
     model = fit_centered_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
     most_rated = latest.groupBy("viewer_id").count().select(F.max("count")).first()[0] or 0
     recs = model.recommendForAllUsers(k + int(most_rated))
     flat = recs.select("u", F.posexplode("recommendations").alias("p", "rec")).select(
         "u", F.col("rec.i").alias("i"), F.col("rec.rating").cast("double").alias("score"))
-    flat = flat.join(users, "u").join(items, "i")
+    flat = _from_int(_from_int(flat, "viewer_id", "u", users), "title_id", "i", items)
     unrated = flat.join(latest.select("viewer_id", "title_id"), ["viewer_id", "title_id"], "left_anti")
     w = Window.partitionBy("viewer_id").orderBy(F.col("score").desc(), F.col("title_id").asc())
     top = unrated.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -96,3 +96,14 @@ def test_centred_als_beats_the_mean_on_held_out_tastes(spark):
     mean = train.select(F.avg("r")).first()[0]
     base = ev.evaluate(test.withColumn("prediction", F.lit(mean)))
     assert rmse < 0.5 * base
+
+
+def test_int_ids_are_exact_for_narrow_and_wide_ranges(spark):
+    narrow = spark.createDataFrame([(10**12 + 5,), (10**12 + 9,)], "v bigint")
+    table, lo = rt.int_id_mapping(narrow, "v", "x")
+    assert table is None and lo == 10**12 + 5
+    wide = spark.createDataFrame([(1,), (1 << 40,), (1 << 40,)], "v bigint")
+    table, lo = rt.int_id_mapping(wide, "v", "x")
+    assert lo is None and sorted(tuple(r) for r in table.collect()) == [(1, 1), (1 << 40, 2)]
+    back = rt._from_int(rt._to_int(wide, "v", "x", (table, lo)).drop("v"), "v", "x", (table, lo))
+    assert sorted(r.v for r in back.collect()) == [1, 1 << 40, 1 << 40]
