@@ -127,3 +127,61 @@ def rising_alerts_stream(readings: DataFrame, horizon: int = 5, delay: int = 0)
     timed = with_event_time(readings, "ts", "s", f"{delay} seconds")
     return timed.groupBy("sensor_id").applyInPandasWithState(
         _rising_fn(horizon), RISING_OUTPUT, RISING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+SEQUENCE_OUTPUT = ("sensor_id string, start_ts bigint, start_temperature double, end_ts bigint, "
+                   "end_temperature double")
+SEQUENCE_STATE = ("buf_ts array<bigint>, buf_recv array<bigint>, buf_temp array<double>, "
+                  "pend_ts array<bigint>, pend_temp array<double>")
+
+
+def _sequence_fn(hot: float, cold: float, within: int):
+    def step(key: Tuple[Any, ...], batches: Iterator[pd.DataFrame],
+             state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            buf_ts, buf_recv, buf_temp, pend_ts, pend_temp = state.get
+            buf = list(zip(buf_ts or [], buf_recv or [], buf_temp or []))
+            pending = list(zip(pend_ts or [], pend_temp or []))
+        else:
+            buf, pending = [], []
+        for batch in batches:
+            known = batch[batch["temperature"].notna()]
+            buf.extend(zip(known["ts"].astype("int64").tolist(), known["recv_ms"].astype("int64").tolist(),
+                           known["temperature"].astype("float64").tolist()))
+        wm = max(state.getCurrentWatermarkMs(), 0)
+        buf.sort()
+        ready = [r for r in buf if r[0] * 1000 < wm]
+        buf = buf[len(ready):]
+        out = []
+        for ts, _, temp in ready:
+            if temp < cold:
+                out.extend((key[0], s_ts, s_temp, ts, temp) for s_ts, s_temp in pending
+                           if ts <= s_ts + within)
+                pending = []
+            if temp >= hot:
+                pending.append((ts, temp))
+        # a start whose whole minute has been released without a cold reading has no match
+        pending = [p for p in pending if wm <= (p[0] + within) * 1000]
+        state.update(([r[0] for r in buf], [r[1] for r in buf], [r[2] for r in buf],
+                      [p[0] for p in pending], [p[1] for p in pending]))
+        wake = [v * 1000 for v in ([buf[0][0]] if buf else []) + [p[0] + within for p in pending[:1]]]
+        if wake:
+            state.setTimeoutTimestamp(max(min(wake), wm))
+        yield pd.DataFrame(out, columns=["sensor_id", "start_ts", "start_temperature", "end_ts",
+                                         "end_temperature"])
+    return step
+
+
+def sequence_match_stream(readings: DataFrame, hot: float = 30.0, cold: float = 20.0,
+                          within: int = 60, delay: int = 0) -> DataFrame:
+    """Stream form of the hot-then-cold sequence match.
+
+    Readings are released per sensor in event-time order once the watermark
+    passes them; open starts stay in state only until their ``within``
+    seconds have been released, so the state is bounded by the match window
+    plus the watermark delay.
+    """
+    timed = with_event_time(readings, "ts", "s", f"{delay} seconds")
+    return timed.groupBy("sensor_id").applyInPandasWithState(
+        _sequence_fn(hot, cold, within), SEQUENCE_OUTPUT, SEQUENCE_STATE, "append",
+        GroupStateTimeout.EventTimeTimeout)

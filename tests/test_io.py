@@ -106,3 +106,16 @@ def test_stream_table_reads_single_files_and_folders(spark, scratch, sf0001):
         stream = stream_table(spark, root, "shop_behavior")
         run_available_now(stream.writeStream.format("parquet").option("path", out), out + "-ck")
         assert spark.read.parquet(out).count() == behavior.count()
+
+
+def test_jdbc_snapshot_read_in_ranges(spark, scratch):
+    # an in-process, in-memory embedded database: no server and no port
+    url = "jdbc:derby:memory:emberline_io;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = from_rows(spark, [(i, f"n{i}", float(i)) for i in range(1, 101)], SCHEMA)
+    df.write.jdbc(url, "PEOPLE", mode="overwrite", properties=props)
+    whole = src.scan_jdbc(spark, url, "PEOPLE", properties=props)
+    ranged = src.scan_jdbc(spark, url, "PEOPLE", column="ID", lower=1, upper=100, partitions=4,
+                           properties=props)
+    assert ranged.rdd.getNumPartitions() == 4
+    assert _rows(ranged) == _rows(whole) == _rows(df.toDF(*[c.upper() for c in df.columns]))

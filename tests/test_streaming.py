@@ -102,3 +102,19 @@ def test_rising_stream_matches_batch_with_a_closing_reading(spark, sf001, scratc
     got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/rise").drop("batch_id").collect())
     want = sorted(tuple(r) for r in sn.rising_alerts(readings.unionByName(closer)).collect())
     assert got == [w for w in want if w[0] != "zz_closer"]
+
+
+def test_sequence_stream_matches_batch(spark, sf001, scratch):
+    src = scratch + "/landing"
+    readings = _land_in_arrival_order(spark, sf001, src, parts=3)
+    closer = spark.createDataFrame([("zz_closer", 4102444800, 25.0, 4102444800000)],
+                                   "sensor_id string, ts bigint, temperature double, recv_ms bigint")
+    closer.write.parquet(src + "/b9")
+    stream = stream_files(spark, src, SENSOR_SCHEMA, max_files_per_trigger=1)
+    q = (stateful.sequence_match_stream(stream, delay=3 * 3600).writeStream.outputMode("append")
+         .foreachBatch(BatchFolders(scratch + "/seq")).option("checkpointLocation", scratch + "/ck5")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/seq").drop("batch_id").collect())
+    want = sorted(tuple(r) for r in sn.sequence_match(readings).collect())
+    assert got == want
