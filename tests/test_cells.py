@@ -12,7 +12,7 @@ LOG_SCHEMA = ("row_key string, family string, qualifier string, version bigint,
 
 
 def brute_force(rows, max_versions=3):
-    """Apply a mutation log one record at a time (reference for the tests)."""
+    """Apply a mutation log one record at a time (brute-force check)."""
     cells = {}
     seen = set()
     for row_key, family, qualifier, version, kind, value, seq in sorted(rows, key=lambda r: r[6]):
