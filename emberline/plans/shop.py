@@ -39,19 +39,30 @@ def page_views(behavior: DataFrame) -> DataFrame:
     return behavior.where(F.col("behavior") == "pv")
 
 
-def windowed_item_views(behavior: DataFrame, size: str = "1 hour",
-                        slide: str = "5 minutes") -> DataFrame:
-    """Views per item and sliding window, half-open [start, end)."""
-    w = F.window(F.timestamp_seconds("ts"), size, slide)
-    counts = page_views(behavior).groupBy("item_id", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("views"))
-    return counts.select("item_id", F.col("w.start").alias("window_start"),
-                         F.col("w.end").alias("window_end"), "views")
-
-
-def hot_items(behavior: DataFrame, n: int = 3, size: str = "1 hour",
-              slide: str = "5 minutes") -> DataFrame:
-    views = windowed_item_views(behavior, size, slide)
+def windowed_item_views(behavior: DataFrame, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
+    """Views per item and sliding window [start, end), starts at multiples of the slide.
+
+    Views are first counted per (item, slide-long pane), then each pane's
+    count is added to the size/slide windows that contain it, so the
+    fan-out to overlapping windows happens on already-reduced rows.
+    """
+    if size_s % slide_s:
+        w = F.window(F.timestamp_seconds("ts"), f"{size_s} seconds", f"{slide_s} seconds")
+        counts = page_views(behavior).groupBy("item_id", w.alias("w")).agg(F.count(F.lit(1)).alias("views"))
+        return counts.select("item_id", F.col("w.start").alias("window_start"),
+                             F.col("w.end").alias("window_end"), "views")
+    pane = F.col("ts") - F.pmod(F.col("ts"), F.lit(slide_s))
+    per_pane = page_views(behavior).groupBy("item_id", pane.alias("pane")).agg(
+        F.count(F.lit(1)).alias("n"))
+    starts = F.sequence(F.col("pane") - F.lit(size_s - slide_s), F.col("pane"), F.lit(slide_s))
+    per_window = (per_pane.select("item_id", F.explode(starts).alias("ws"), "n")
+                  .groupBy("item_id", "ws").agg(F.sum("n").alias("views")))
+    return per_window.select("item_id", F.timestamp_seconds("ws").alias("window_start"),
+                             F.timestamp_seconds(F.col("ws") + size_s).alias("window_end"), "views")
+
+
+def hot_items(behavior: DataFrame, n: int = 3, size_s: int = 3600, slide_s: int = 300) -> DataFrame:
+    views = windowed_item_views(behavior, size_s, slide_s)
     ranked = top_n_per_group(views, ["window_end"],
                              [F.col("views").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))

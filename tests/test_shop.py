@@ -83,3 +83,14 @@ def test_ad_documents_are_string_valued(spark, sf001):
     d = json.loads(docs.first().doc)
     assert list(d) == ["user_id", "ad_id", "province", "city", "ts"]
     assert all(isinstance(v, str) for v in d.values())
+
+
+def test_pane_windows_match_direct_windows(spark):
+    rows = [(1, 7, 1, "pv", t) for t in (0, 299, 300, 3599, 3600, 7250)] + [(2, 8, 1, "cart", 10)]
+    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint, category_id int, behavior string, ts bigint")
+    panes = sorted(tuple(r) for r in shop.windowed_item_views(df).collect())
+    from pyspark.sql import functions as F
+    w = F.window(F.timestamp_seconds("ts"), "3600 seconds", "300 seconds")
+    ref = sorted(tuple(r) for r in df.where("behavior = 'pv'").groupBy("item_id", w.alias("w"))
+                 .count().select("item_id", "w.start", "w.end", "count").collect())
+    assert panes == ref
