@@ -30,7 +30,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
                    how: str = "inner") -> DataFrame:
     """Equi-join on ``cols`` treating NULL keys as equal; keeps left's key columns."""
     if not cols:
-        return left.join(right, how="cross") if how == "inner" else left.join(right, F.lit(True), how)
+        raise ValueError("join_null_safe needs at least one key column")
     renamed = right
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"__r_{c}")
@@ -101,8 +101,8 @@ def neighbor_blocks(df: DataFrame, *, pos: str, before: int = 1, after: int = 0,
     slot = F.struct(blk.alias("b"), F.lit(False).alias("c"))
     nxt = F.when(off >= block_rows - before, F.struct((blk + 1).alias("b"), F.lit(True).alias("c")))
     prv = F.when(off < after, F.struct((blk - 1).alias("b"), F.lit(True).alias("c")))
-    slots = F.filter(F.array(slot, nxt, prv), lambda s: s.isNotNull())
-    return (df.withColumn("__slot", F.explode(slots))
+    return (df.withColumn("__slot", F.explode(F.array(slot, nxt, prv)))
+              .where(F.col("__slot").isNotNull())
               .withColumn("__nblk", F.col("__slot.b"))
               .withColumn("__ctx", F.col("__slot.c"))
               .drop("__slot"))

@@ -48,3 +48,24 @@ def test_upsert_replay_leaves_target_unchanged(spark, scratch):
     sink(orders.limit(1), 1)
     snap = pm._status_columns(read_latest(spark, scratch + "/t")).collect()
     assert [(r.status, r.events) for r in snap] == [("pay", 3)]
+
+
+def test_stream_stream_join_agrees_with_batch_when_the_bound_covers_all_lags(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from emberline.sources.tables import read_table, stream_table
+    from emberline.streaming.sinks import BatchFolders, run_available_now
+
+    orders, receipts = read_table(spark, sf001, "order_log"), read_table(spark, sf001, "receipt_log")
+    lags = pm.payment_delays(pm.reconcile_payments(orders, receipts).matched)
+    bound = int(lags.select(F.max(F.greatest(F.abs("min_delay_s"), F.abs("max_delay_s")))).first()[0]) + 1
+    joined = pm.reconcile_payment_streams(stream_table(spark, sf001, "order_log"),
+                                          stream_table(spark, sf001, "receipt_log"), within_s=bound)
+    run_available_now(joined.writeStream.foreachBatch(BatchFolders(scratch + "/pairs")), scratch + "/ck")
+    pairs = spark.read.parquet(scratch + "/pairs")
+    first = F.min(F.struct("receipt_ts", "pay_channel"))
+    got = pairs.groupBy("tx_id").agg(F.min("order_id").alias("order_id"), F.min("pay_ts").alias("pay_ts"),
+                                     first["receipt_ts"].alias("receipt_ts"),
+                                     first["pay_channel"].alias("pay_channel"))
+    want = pm.reconcile_payments(orders, receipts).matched
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
