@@ -44,36 +44,44 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
 
 def blocked_prefix(df: DataFrame, *, value: Column, fn: str, order: Sequence[Column],
                    bucket: Column, keys: Sequence[str] = (), inclusive: bool = False,
-                   out: str = "prefix") -> DataFrame:
+                   following: bool = False, out: str = "prefix") -> DataFrame:
     """Add ``out``: ``fn`` (max, min or sum) of ``value`` over the rows of the same
-    key that precede each row in ``order`` (and the row itself when ``inclusive``).
+    key that precede each row in ``order`` (that follow it, with ``following``),
+    and the row itself when ``inclusive``.
 
     ``bucket`` must never decrease along ``order`` within a key.  Values are
     combined inside each (key, bucket) block with a window, across blocks with
     a window over the much smaller table of block summaries.  A sum over no
     rows is 0; max and min over no rows are NULL.  Struct values are allowed
-    for max and min, which gives arg-max style results.
+    for max and min: the max of the earlier rows' order keys is the row's
+    predecessor, the min of the later rows' keys its successor.
     """
     if fn not in _AGG:
         raise ValueError(f"fn must be one of {sorted(_AGG)}")
     agg = _AGG[fn]
     keys = list(keys)
     base = df.withColumn("__blk", bucket).withColumn("__val", value)
-    end = Window.currentRow if inclusive else -1
-    w_in = (Window.partitionBy(*keys, "__blk").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, end))
+    if following:
+        start = Window.currentRow if inclusive else 1
+        w_in = (Window.partitionBy(*keys, "__blk").orderBy(*order)
+                .rowsBetween(start, Window.unboundedFollowing))
+        w_b = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(1, Window.unboundedFollowing)
+    else:
+        end = Window.currentRow if inclusive else -1
+        w_in = (Window.partitionBy(*keys, "__blk").orderBy(*order)
+                .rowsBetween(Window.unboundedPreceding, end))
+        w_b = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     within = base.withColumn("__in", agg("__val").over(w_in))
     blocks = base.groupBy(*keys, "__blk").agg(agg("__val").alias("__bv"))
-    w_b = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(*keys, "__blk", agg("__bv").over(w_b).alias("__before"))
+    blocks = blocks.select(*keys, "__blk", agg("__bv").over(w_b).alias("__other"))
     joined = join_null_safe(within, blocks, [*keys, "__blk"], "left")
     if fn == "max":
-        combined = F.greatest("__in", "__before")
+        combined = F.greatest("__in", "__other")
     elif fn == "min":
-        combined = F.least("__in", "__before")
+        combined = F.least("__in", "__other")
     else:
-        combined = F.coalesce(F.col("__in"), F.lit(0)) + F.coalesce(F.col("__before"), F.lit(0))
-    return joined.withColumn(out, combined).drop("__blk", "__val", "__in", "__before")
+        combined = F.coalesce(F.col("__in"), F.lit(0)) + F.coalesce(F.col("__other"), F.lit(0))
+    return joined.withColumn(out, combined).drop("__blk", "__val", "__in", "__other")
 
 
 def sequence_positions(df: DataFrame, *, keys: Sequence[str], order: Sequence[Column],

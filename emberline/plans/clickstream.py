@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from emberline.functions.ids import MISSING_ID, MISSING_TEXT
 from emberline.functions.text import normalize_keyword, tokens
 from emberline.functions.time import ACTION_TIME_FORMAT, parse_utc
-from emberline.operators.windows import (drop_context, neighbor_blocks, neighbor_window,
-                                         sequence_positions, top_n_per_group)
+from emberline.operators.windows import blocked_prefix, top_n_per_group
 from emberline.sources.tables import read_table
 
 ACTION_COLUMNS = [
@@ -96,18 +95,17 @@ def top_sessions(actions: DataFrame, k: int = 10, n: int = 10) -> DataFrame:
 def session_hops(actions: DataFrame) -> DataFrame:
     """(session_id, from_page, to_page) for every action and its successor.
 
-    Positions inside a session are computed in blocks of action minutes and
-    the successor is read through a one-row neighbour frame, so even a session
-    holding a large share of all actions is spread over many tasks.
+    The successor is the smallest order key among the session's later actions,
+    found by one scan in blocks of action minutes, so even a session holding a
+    large share of all actions is spread over many tasks.
     """
     order = [F.col(c).asc() for c in SESSION_ORDER]
+    key = F.struct(*[F.col(c) for c in SESSION_ORDER])
     minute = F.substring("action_time", 1, 16)
-    pos = sequence_positions(actions.select(*ACTION_COLUMNS), keys=["session_id"], order=order,
-                             bucket=minute, out="__n")
-    framed = neighbor_blocks(pos, pos="__n", after=1)
-    nxt = F.lead("page_id").over(neighbor_window(["session_id"], "__n"))
-    hops = drop_context(framed.withColumn("to_page", nxt))
-    return hops.select("session_id", F.col("page_id").alias("from_page"), "to_page")
+    nxt = blocked_prefix(actions.select(*ACTION_COLUMNS), value=key, fn="min", order=order,
+                         bucket=minute, keys=["session_id"], following=True, out="__next")
+    return nxt.select("session_id", F.col("page_id").alias("from_page"),
+                      F.col("__next.page_id").alias("to_page"))
 
 
 def page_transitions(actions: DataFrame) -> DataFrame:

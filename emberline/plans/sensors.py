@@ -191,15 +191,15 @@ def count_window_min(readings: DataFrame, size: int = 5, slide: int = 2) -> Data
 def jump_alerts(readings: DataFrame, delta: float = 20.0, initial: float | None = 0.0) -> DataFrame:
     """Readings differing from the sensor's previous reading by more than ``delta``.
 
-    The first reading is compared with ``initial``; ``None`` suppresses that alert.
+    The previous reading is the greatest arrival key among the sensor's
+    earlier readings (one blocked scan).  The first reading is compared with
+    ``initial``; ``None`` suppresses that alert.
     """
-    pos = _arrival_positions(_known(readings))
-    framed = neighbor_blocks(pos, pos="n", before=1)
-    prev = F.lag("temperature").over(neighbor_window(KEYS, "n"))
-    first = F.lit(initial).cast("double")
-    res = drop_context(framed.withColumn("previous_temperature",
-                                         F.when(F.col("n") == 1, first).otherwise(prev)))
-    res = res.where(F.abs(F.col("temperature") - F.col("previous_temperature")) > delta)
+    prev = blocked_prefix(_known(readings), value=_arrival_key(), fn="max", order=arrival_order(),
+                          bucket=F.floor(F.col("recv_ms") / SENSOR_BLOCK_MS), keys=KEYS, out="p")
+    previous = F.coalesce(F.col("p.temperature"), F.lit(initial).cast("double"))
+    res = prev.withColumn("previous_temperature", previous).where(
+        F.abs(F.col("temperature") - F.col("previous_temperature")) > delta)
     return res.select("sensor_id", "ts", "recv_ms", "previous_temperature", "temperature")
 
 
@@ -210,17 +210,13 @@ def rising_alerts(readings: DataFrame, horizon: int = 5) -> DataFrame:
     alerts at start + horizon unless the next fall comes at or before then,
     and only once some reading of any sensor has reached that time.
     """
-    known = _known(readings)
-    pos = sequence_positions(known, keys=KEYS, order=event_order(),
-                             bucket=F.floor(F.col("ts") / SENSOR_BLOCK_S), out="n")
-    framed = neighbor_blocks(pos, pos="n", before=1)
-    prev = F.lag("temperature").over(neighbor_window(KEYS, "n"))
-    marked = drop_context(framed.withColumn("prev", prev))
-    starts = marked.where((F.col("n") == 1) | (F.col("temperature") < F.col("prev")))
-    reverse = [F.col("ts").desc(), F.col("recv_ms").desc(), F.col("temperature").desc()]
-    nxt = blocked_prefix(starts, value=F.col("ts"), fn="min", order=reverse,
-                         bucket=-F.floor(F.col("ts") / SENSOR_BLOCK_S), keys=KEYS,
-                         out="next_fall")
+    event_key = F.struct("ts", "recv_ms", "temperature")
+    bucket = F.floor(F.col("ts") / SENSOR_BLOCK_S)
+    prev = blocked_prefix(_known(readings), value=event_key, fn="max", order=event_order(),
+                          bucket=bucket, keys=KEYS, out="p")
+    starts = prev.where(F.col("p").isNull() | (F.col("temperature") < F.col("p.temperature")))
+    nxt = blocked_prefix(starts.drop("p"), value=F.col("ts"), fn="min", order=event_order(),
+                         bucket=bucket, keys=KEYS, following=True, out="next_fall")
     reached = readings.select(F.max("ts")).scalar()
     deadline = F.col("ts") + horizon
     alerts = nxt.where((F.col("next_fall").isNull() | (F.col("next_fall") > deadline))
@@ -268,11 +264,9 @@ def pattern_match(readings: DataFrame) -> DataFrame:
 def sequence_match(readings: DataFrame, hot: float = 30.0, cold: float = 20.0,
                    within: int = 60) -> DataFrame:
     """Each hot reading with the first later cold reading of its sensor within ``within`` s."""
-    known = _known(readings)
-    reverse = [F.col("ts").desc(), F.col("recv_ms").desc(), F.col("temperature").desc()]
     cold_row = F.when(F.col("temperature") < cold, F.struct("ts", "recv_ms", "temperature"))
-    nxt = blocked_prefix(known, value=cold_row, fn="min", order=reverse,
-                         bucket=-F.floor(F.col("ts") / SENSOR_BLOCK_S), keys=KEYS,
+    nxt = blocked_prefix(_known(readings), value=cold_row, fn="min", order=event_order(),
+                         bucket=F.floor(F.col("ts") / SENSOR_BLOCK_S), keys=KEYS, following=True,
                          out="end")
     hits = nxt.where((F.col("temperature") >= hot) & F.col("end").isNotNull()
                      & (F.col("end.ts") <= F.col("ts") + within))

@@ -90,3 +90,19 @@ def test_blocked_helpers_match_plain_windows(spark):
         sorted(map(repr, want_max))
     assert sorted(map(repr, (tuple(r) for r in lagged.select("k", "n", "p2").collect()))) == \
         sorted(map(repr, want_lag))
+
+
+def test_blocked_following_mode_gives_successors(spark):
+    rnd = random.Random(8)
+    rows = [(rnd.choice("ab"), rnd.randint(0, 40), rnd.randint(0, 3)) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    order = [F.col("t").asc(), F.col("v").asc()]
+    nxt = ow.blocked_prefix(df, value=F.struct("t", "v"), fn="min", order=order,
+                            bucket=F.floor(F.col("t") / 4), keys=["k"], following=True, out="n")
+    got = sorted(map(repr, (tuple(r) for r in nxt.select("k", "t", "v", F.col("n.v")).collect())))
+    want = []
+    for k in "ab":
+        seq = sorted((t, v) for kk, t, v in rows if kk == k)
+        for i, (t, v) in enumerate(seq):
+            want.append((k, t, v, seq[i + 1][1] if i + 1 < len(seq) else None))
+    assert got == sorted(map(repr, want))
