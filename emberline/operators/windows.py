@@ -44,35 +44,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str],
 
 def blocked_prefix(df: DataFrame, *, value: Column, fn: str, order: Sequence[Column],
                    bucket: Column, keys: Sequence[str] = (), inclusive: bool = False,
-                   following: bool = False, out: str = "prefix") -> DataFrame:
+                   descending_buckets: bool = False, out: str = "prefix") -> DataFrame:
     """Add ``out``: ``fn`` (max, min or sum) of ``value`` over the rows of the same
-    key that precede each row in ``order`` (that follow it, with ``following``),
-    and the row itself when ``inclusive``.
-
-    ``bucket`` must never decrease along ``order`` within a key.  Values are
-    combined inside each (key, bucket) block with a window, across blocks with
-    a window over the much smaller table of block summaries.  A sum over no
-    rows is 0; max and min over no rows are NULL.  Struct values are allowed
-    for max and min: the max of the earlier rows' order keys is the row's
-    predecessor, the min of the later rows' keys its successor.
+    key that precede each row in ``order`` (and the row itself when ``inclusive``).
+
+    ``bucket`` must never decrease along ``order`` within a key (never
+    increase, with ``descending_buckets``, which lets a reversed order use
+    the same buckets).  Values are combined inside each (key, bucket) block
+    with an incremental running window, across blocks with a window over the
+    much smaller table of block summaries.  A sum over no rows is 0; max and
+    min over no rows are NULL.  Struct values are allowed for max and min:
+    the max of the earlier rows' order keys is a row's predecessor; with the
+    order reversed, the min of the keys is its successor.
     """
     if fn not in _AGG:
         raise ValueError(f"fn must be one of {sorted(_AGG)}")
     agg = _AGG[fn]
     keys = list(keys)
     base = df.withColumn("__blk", bucket).withColumn("__val", value)
-    if following:
-        start = Window.currentRow if inclusive else 1
-        w_in = (Window.partitionBy(*keys, "__blk").orderBy(*order)
-                .rowsBetween(start, Window.unboundedFollowing))
-        w_b = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(1, Window.unboundedFollowing)
-    else:
-        end = Window.currentRow if inclusive else -1
-        w_in = (Window.partitionBy(*keys, "__blk").orderBy(*order)
-                .rowsBetween(Window.unboundedPreceding, end))
-        w_b = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    end = Window.currentRow if inclusive else -1
+    w_in = (Window.partitionBy(*keys, "__blk").orderBy(*order)
+            .rowsBetween(Window.unboundedPreceding, end))
     within = base.withColumn("__in", agg("__val").over(w_in))
     blocks = base.groupBy(*keys, "__blk").agg(agg("__val").alias("__bv"))
+    blk_order = F.col("__blk").desc() if descending_buckets else F.col("__blk").asc()
+    w_b = Window.partitionBy(*keys).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.select(*keys, "__blk", agg("__bv").over(w_b).alias("__other"))
     joined = join_null_safe(within, blocks, [*keys, "__blk"], "left")
     if fn == "max":
@@ -197,3 +193,16 @@ def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     for col, rule in rules.items():
         df = df.withColumn(f"reduce_{col}", fns[rule](col).over(w))
     return df
+
+
+def split_hot_keys(df: DataFrame, keys: Sequence[str], threshold: int) -> tuple[DataFrame, DataFrame]:
+    """(rows of ordinary keys, rows of hot keys): hot keys hold more than
+    ``threshold`` rows.
+
+    The hot-key set has at most rows / threshold entries; adaptive execution
+    sees its measured size and broadcasts it when small, so splitting costs
+    one partial-aggregated count pass.
+    """
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
+             .where(F.col("__rows") > threshold).select(*keys))
+    return df.join(hot, list(keys), "left_anti"), df.join(hot, list(keys), "left_semi")

@@ -44,6 +44,10 @@ def event_order() -> list[Column]:
     return [F.col("ts").asc(), F.col("recv_ms").asc(), F.col("temperature").asc_nulls_first()]
 
 
+def reversed_event_order() -> list[Column]:
+    return [F.col("ts").desc(), F.col("recv_ms").desc(), F.col("temperature").desc_nulls_last()]
+
+
 def _known(readings: DataFrame) -> DataFrame:
     return readings.where(F.col("temperature").isNotNull())
 
@@ -215,8 +219,9 @@ def rising_alerts(readings: DataFrame, horizon: int = 5) -> DataFrame:
     prev = blocked_prefix(_known(readings), value=event_key, fn="max", order=event_order(),
                           bucket=bucket, keys=KEYS, out="p")
     starts = prev.where(F.col("p").isNull() | (F.col("temperature") < F.col("p.temperature")))
-    nxt = blocked_prefix(starts.drop("p"), value=F.col("ts"), fn="min", order=event_order(),
-                         bucket=bucket, keys=KEYS, following=True, out="next_fall")
+    # the next fall: the smallest start time among later starts (a prefix in reversed order)
+    nxt = blocked_prefix(starts.drop("p"), value=F.col("ts"), fn="min", order=reversed_event_order(),
+                         bucket=bucket, keys=KEYS, descending_buckets=True, out="next_fall")
     reached = readings.select(F.max("ts")).scalar()
     deadline = F.col("ts") + horizon
     alerts = nxt.where((F.col("next_fall").isNull() | (F.col("next_fall") > deadline))
@@ -265,9 +270,9 @@ def sequence_match(readings: DataFrame, hot: float = 30.0, cold: float = 20.0,
                    within: int = 60) -> DataFrame:
     """Each hot reading with the first later cold reading of its sensor within ``within`` s."""
     cold_row = F.when(F.col("temperature") < cold, F.struct("ts", "recv_ms", "temperature"))
-    nxt = blocked_prefix(_known(readings), value=cold_row, fn="min", order=event_order(),
-                         bucket=F.floor(F.col("ts") / SENSOR_BLOCK_S), keys=KEYS, following=True,
-                         out="end")
+    nxt = blocked_prefix(_known(readings), value=cold_row, fn="min", order=reversed_event_order(),
+                         bucket=F.floor(F.col("ts") / SENSOR_BLOCK_S), keys=KEYS,
+                         descending_buckets=True, out="end")
     hits = nxt.where((F.col("temperature") >= hot) & F.col("end").isNotNull()
                      & (F.col("end.ts") <= F.col("ts") + within))
     return hits.select("sensor_id", F.col("ts").alias("start_ts"),

@@ -92,13 +92,14 @@ def test_blocked_helpers_match_plain_windows(spark):
         sorted(map(repr, want_lag))
 
 
-def test_blocked_following_mode_gives_successors(spark):
+def test_blocked_reversed_order_gives_successors(spark):
     rnd = random.Random(8)
     rows = [(rnd.choice("ab"), rnd.randint(0, 40), rnd.randint(0, 3)) for _ in range(300)]
     df = spark.createDataFrame(rows, "k string, t int, v int")
-    order = [F.col("t").asc(), F.col("v").asc()]
-    nxt = ow.blocked_prefix(df, value=F.struct("t", "v"), fn="min", order=order,
-                            bucket=F.floor(F.col("t") / 4), keys=["k"], following=True, out="n")
+    reversed_order = [F.col("t").desc(), F.col("v").desc()]
+    nxt = ow.blocked_prefix(df, value=F.struct("t", "v"), fn="min", order=reversed_order,
+                            bucket=F.floor(F.col("t") / 4), keys=["k"], descending_buckets=True,
+                            out="n")
     got = sorted(map(repr, (tuple(r) for r in nxt.select("k", "t", "v", F.col("n.v")).collect())))
     want = []
     for k in "ab":
@@ -106,3 +107,10 @@ def test_blocked_following_mode_gives_successors(spark):
         for i, (t, v) in enumerate(seq):
             want.append((k, t, v, seq[i + 1][1] if i + 1 < len(seq) else None))
     assert got == sorted(map(repr, want))
+
+
+def test_split_hot_keys_partitions_rows(spark):
+    df = spark.createDataFrame([("a",)] * 5 + [("b",)] * 2 + [("c",)], "k string")
+    normal, hot = ow.split_hot_keys(df, ["k"], 2)
+    assert sorted(r.k for r in hot.collect()) == ["a"] * 5
+    assert sorted(r.k for r in normal.collect()) == ["b", "b", "c"]
