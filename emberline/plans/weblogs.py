@@ -83,8 +83,12 @@ def clean_access_log(lines: DataFrame, valid_target: str | None = None) -> tuple
     return parsed, dict(obs.get)
 
 
-def drop_short_lines(lines: DataFrame, min_fields: int = 12) -> tuple[DataFrame, dict]:
-    """Keep access lines with at least ``min_fields`` fields; counts kept and dropped."""
+def drop_short_lines(lines: DataFrame, min_fields: int = 12) -> tuple[DataFrame, Observation]:
+    """Keep access lines with at least ``min_fields`` fields.
+
+    Returns the kept lines and an observation whose ``get`` holds the kept
+    and dropped counts once an action has run.
+    """
     tagged = family(lines, ACCESS_PREFIX).withColumn(
         "keep", F.size(access_fields()) >= min_fields)
     obs = Observation("drop_short_lines")

@@ -1,8 +1,5 @@
 import random
 
-import pytest
-from pyspark.sql import functions as F
-
 from emberline.operators import cells as oc
 from emberline.plans import cells as pc
 from tests.oracle import assert_matches_sql

@@ -1,8 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
 
 from emberline.plans import clickstream as cs
-from emberline.sources.tables import read_table
 from tests.oracle import assert_matches_sql
 
 ORACLES = {

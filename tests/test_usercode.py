@@ -44,7 +44,6 @@ def test_udaf_mean_skips_nulls(spark):
 
 
 def test_scalar_udf_and_table_function(spark):
-    import pandas as pd
     from pyspark.sql.functions import udtf
 
     double = udfs.register_scalar_udf(spark, "double_it", lambda s: s * 2, "long")
