@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.time import epoch_day
+from emberline.streaming.event_time import with_event_time
 from emberline.operators.windows import top_n_per_group
 from emberline.sinks.files import write_json_lines
 from emberline.session import work_path
@@ -68,6 +69,35 @@ def hot_items(behavior: DataFrame, n: int = 3, size_s: int = 3600, slide_s: int
     return ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))
 
 
+def item_view_window_stream(behavior_stream: DataFrame, size_s: int = 3600, slide_s: int = 300,
+                            delay_s: int = 3 * 3600) -> DataFrame:
+    """Views per item and sliding window of a stream; with append output each
+    window is emitted once, when the watermark (highest time seen minus
+    ``delay_s``) has passed its end."""
+    pv = with_event_time(page_views(behavior_stream), "ts", "s", f"{delay_s} seconds")
+    w = F.window("event_time", f"{size_s} seconds", f"{slide_s} seconds")
+    counts = pv.groupBy("item_id", w.alias("w")).agg(F.count(F.lit(1)).alias("views"))
+    return counts.select("item_id", F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), "views")
+
+
+class RankClosedWindows:
+    """foreachBatch sink ranking the items of each closed window (top ``n``).
+
+    A closed window arrives whole in one micro-batch, so ranking inside the
+    batch is final; each batch writes ``<target>/batch_id=<id>`` (idempotent).
+    """
+
+    def __init__(self, target: str, n: int = 3):
+        self.target, self.n = target, n
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n_per_group(batch, ["window_end"], [F.col("views").desc(), F.col("item_id").asc()],
+                                 self.n)
+        (ranked.select("window_end", "item_id", "views", F.col("rank").cast("int"))
+         .write.mode("overwrite").parquet(f"{self.target}/batch_id={batch_id}"))
+
+
 def daily_page_views(behavior: DataFrame, start_day: str | None = None,
                      end_day: str | None = None) -> DataFrame:
     """page_views and distinct visitors per UTC day, optionally for [start_day, end_day]."""

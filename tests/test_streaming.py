@@ -118,3 +118,26 @@ def test_sequence_stream_matches_batch(spark, sf001, scratch):
     got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/seq").drop("batch_id").collect())
     want = sorted(tuple(r) for r in sn.sequence_match(readings).collect())
     assert got == want
+
+
+def test_hot_items_stream_matches_batch_for_closed_windows(spark, sf001, scratch):
+    from emberline.plans import shop
+    behavior = spark.read.parquet(sf001 + "/shop_behavior.parquet")
+    src = scratch + "/behavior"
+    bounds = behavior.approxQuantile("ts", [0.33, 0.66], 0.0)
+    parts = [behavior.where(F.col("ts") <= bounds[0]),
+             behavior.where((F.col("ts") > bounds[0]) & (F.col("ts") <= bounds[1])),
+             behavior.where(F.col("ts") > bounds[1])]
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{src}/p{i}")
+    # a far-future view closes every real window
+    closer = spark.createDataFrame([(0, -1, 0, "pv", 4102444800)], behavior.schema)
+    closer.write.parquet(src + "/p9")
+    stream = stream_files(spark, src, behavior.schema, max_files_per_trigger=1)
+    q = (shop.item_view_window_stream(stream).writeStream.outputMode("append")
+         .foreachBatch(shop.RankClosedWindows(scratch + "/hot")).option("checkpointLocation", scratch + "/ck6")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(scratch + "/hot").drop("batch_id").collect())
+    want = sorted(tuple(r) for r in shop.hot_items(behavior).collect())
+    assert got == want
