@@ -80,7 +80,7 @@ def ingest_action_text(spark: SparkSession, src: str, out: str, quarantine: str)
     lines = spark.read.schema("value string").text(src)
     parsed = parse_action_lines(lines).persist()
     try:
-        parsed.where(F.col("ok")).drop("line", "ok").write.mode("overwrite").parquet(out)
+        parsed.where(F.col("ok")).drop("line", "ok").write.parquet(out)
         write_text(parsed.where(~F.col("ok")), "line", quarantine)
     finally:
         parsed.unpersist()

@@ -2,6 +2,8 @@
 
 All writers take the target folder as an argument and write through the
 DataFrame writer, so output is produced in parallel, one part file per task.
+By default they refuse an existing target rather than replace it; pass
+``mode="overwrite"`` (or ``"append"``) to opt in.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ TEXT_CODECS = ("gzip", "bzip2", "deflate", "snappy", "lz4")
 
 
 def write_text(df: DataFrame, col: str, path: str, codec: str | None = None,
-               mode: str = "overwrite") -> None:
+               mode: str = "errorifexists") -> None:
     """One line per row from a string column."""
     w = df.select(F.col(col).alias("value")).write.mode(mode)
     if codec:
@@ -24,24 +26,24 @@ def write_text(df: DataFrame, col: str, path: str, codec: str | None = None,
     w.text(path)
 
 
-def write_json_lines(df: DataFrame, col: str, path: str, mode: str = "overwrite") -> None:
+def write_json_lines(df: DataFrame, col: str, path: str, mode: str = "errorifexists") -> None:
     """Bulk-load files of ready-made JSON documents, one per line."""
     write_text(df, col, path, mode=mode)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One JSON object per row."""
     df.write.mode(mode).json(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False,
-                    mode: str = "overwrite") -> None:
+                    mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("sep", sep).option("header", header).csv(path)
 
 
 def write_columnar(df: DataFrame, path: str, fmt: str = "parquet",
                    options: dict[str, str] | None = None, partition_by: Sequence[str] = (),
-                   mode: str = "overwrite") -> None:
+                   mode: str = "errorifexists") -> None:
     """Parquet or ORC; ORC accepts bloom-filter options such as
     ``orc.bloom.filter.columns``."""
     w = df.write.mode(mode).format(fmt).options(**(options or {}))
@@ -51,7 +53,7 @@ def write_columnar(df: DataFrame, path: str, fmt: str = "parquet",
 
 
 def write_routed(df: DataFrame, route: Column | str, path: str, fmt: str = "parquet",
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Each row goes to the sub-folder ``route=<value>`` named by its route.
 
     Rows are clustered on the route first so each task writes few files.
@@ -62,7 +64,7 @@ def write_routed(df: DataFrame, route: Column | str, path: str, fmt: str = "parq
 
 
 def write_sorted_buckets(df: DataFrame, bucket: str, order: Sequence[Column], path: str,
-                         fmt: str = "parquet", mode: str = "overwrite") -> None:
+                         fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """One folder per bucket value; rows inside each folder sorted by ``order``.
 
     Range-partitioning on (bucket, order) spreads even a heavy bucket over
@@ -82,7 +84,7 @@ def pack_small_files(spark, src: str, dst: str, root: str | None = None) -> None
     from emberline.sources.files import scan_whole_files
 
     packed = scan_whole_files(spark, src, binary=True, root=root or src)
-    packed.write.mode("overwrite").parquet(dst)
+    packed.write.parquet(dst)
 
 
 def recompress(spark, src: str, dst: str, codec: str = "bzip2") -> None:
@@ -98,7 +100,7 @@ def recompress(spark, src: str, dst: str, codec: str = "bzip2") -> None:
     lines = scan_text(spark, src, root=src).withColumn(
         "source", F.regexp_replace("path", r"\.(gz|bz2|deflate|snappy|lz4)$", ""))
     (lines.repartition("source").select("source", F.col("line").alias("value"))
-     .write.mode("overwrite").option("compression", codec).partitionBy("source").text(dst))
+     .write.option("compression", codec).partitionBy("source").text(dst))
 
 
 def read_recompressed(spark, dst: str):

@@ -5,6 +5,10 @@ Parquet (which has no MERGE): each micro-batch writes a complete new snapshot
 to ``<target>/batch_id=<id>``, merged from the previous snapshot and the
 batch.  A batch whose snapshot is already committed is skipped, so a replay
 after a failure leaves the table unchanged.
+
+Both sinks own their target folder: the only thing they ever replace is the
+folder of the batch id being written, that is, the output of an earlier
+attempt at the same batch.
 """
 
 from __future__ import annotations

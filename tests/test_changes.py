@@ -22,6 +22,7 @@ def test_odd_rows_match_sql(spark, odd, name):
 
 
 def _records(spark, values):
+    # made-up change records of one member for the tests
     rows = [("viewer_cdc", 0, i, "7", v, None) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "topic string, partition int, offset bigint, key string, "
                                        "value string, timestamp timestamp")
