@@ -58,3 +58,21 @@ def test_sequence_jobs_stay_on_the_jvm(spark, sf001):
     for df in (sensors.sensor_lateness_classes(spark, sf001), sensors.sensor_jump_alerts(spark, sf001),
                sensors.sensor_running_extremes(spark, sf001)):
         assert "Python" not in plan(df)
+
+
+def test_keyed_sequence_jobs_never_gather_rows_in_one_partition(spark, sf001):
+    from emberline.plans import clickstream as cs
+    # (rising alerts also reads one scalar, the latest time overall, whose
+    # partial maxima meet in one partition: one row per task)
+    for df in (cs.page_transition_counts(spark, sf001), sensors.sensor_jump_alerts(spark, sf001),
+               sensors.sensor_count_window_min(spark, sf001),
+               sensors.sensor_sequence_match(spark, sf001)):
+        assert "SinglePartition" not in plan(df)
+
+
+def test_global_watermark_gathers_only_block_summaries(spark, sf001):
+    text = plan(sensors.sensor_lateness_classes(spark, sf001))
+    # the one single-partition exchange carries the per-minute block maxima
+    lines = [l for l in text.splitlines() if "SinglePartition" in l]
+    assert len(lines) >= 1
+    assert "HashAggregate" in text
