@@ -28,16 +28,15 @@ def normalize_time(df, col: str, unit_or_format: str, prefix: str | None = None)
     """Add ``<prefix>_ts`` (timestamp), ``<prefix>_day`` (date) and ``<prefix>_hour`` ('HH')."""
     p = prefix or col
     ts = to_timestamp(col, unit_or_format)
-    wall = F.to_utc_timestamp(F.col(f"{p}_ts"), F.current_timezone())
     return (df.withColumn(f"{p}_ts", ts)
-              .withColumn(f"{p}_day", F.to_date(wall))
-              .withColumn(f"{p}_hour", F.date_format(wall, "HH")))
+              .withColumn(f"{p}_day", utc_date(F.col(f"{p}_ts")))
+              .withColumn(f"{p}_hour", utc_hour(F.col(f"{p}_ts"))))
 
 
 def epoch_day(col: Column | str) -> Column:
-    """UTC DATE of epoch seconds."""
+    """UTC DATE of epoch seconds (independent of the session time zone)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(F.to_utc_timestamp(F.timestamp_seconds(c), F.current_timezone()))
+    return F.date_from_unix_date(F.floor(c / 86400).cast("int"))
 
 
 def parse_utc(col: Column | str, fmt: str) -> Column:
@@ -49,21 +48,23 @@ def parse_utc(col: Column | str, fmt: str) -> Column:
     return F.try_to_timestamp(F.concat(c, F.lit("+00:00")), F.lit(fmt + "XXX"))
 
 
-def utc_wall_clock(col: Column | str) -> Column:
-    """The timestamp shifted so the session renders its UTC wall-clock time.
-
-    Day and hour buckets are defined in UTC; this keeps them so whatever the
-    session time zone is.
-    """
+def _epoch_seconds(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_utc_timestamp(c, F.current_timezone())
+    return F.unix_seconds(c)
 
 
 def utc_date(col: Column | str) -> Column:
-    """UTC calendar date of a timestamp."""
-    return F.to_date(utc_wall_clock(col))
+    """UTC calendar date of a timestamp, computed from its epoch seconds, so it
+    does not depend on the session time zone (or its daylight-saving shifts)."""
+    return F.date_from_unix_date(F.floor(_epoch_seconds(col) / 86400).cast("int"))
+
+
+def utc_hour(col: Column | str) -> Column:
+    """UTC hour of day of a timestamp as two-digit text ('00'-'23')."""
+    hour = F.pmod(F.floor(_epoch_seconds(col) / 3600), F.lit(24))
+    return F.lpad(hour.cast("string"), 2, "0")
 
 
-def utc_format(col: Column | str, fmt: str) -> Column:
-    """Text of a timestamp in layout ``fmt``, rendered in UTC."""
-    return F.date_format(utc_wall_clock(col), fmt)
+def utc_day_text(col: Column | str) -> Column:
+    """UTC date of a timestamp as 'yyyy-MM-dd' text."""
+    return utc_date(col).cast("string")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emberline.functions.text import tokens
-from emberline.functions.time import utc_format
+from emberline.functions.time import utc_day_text, utc_hour
 from emberline.session import work_path
 from emberline.sources.tables import stream_table
 from emberline.streaming.sinks import (BatchFolders, SnapshotUpsert, read_latest, replace_by_key,
@@ -58,8 +58,8 @@ def land_by_hour(records_stream: DataFrame, target: str, checkpoint: str,
     restart from the checkpoint neither loses nor repeats records.
     """
     rows = records_stream.where(F.col("topic") == topic).select(
-        utc_format("timestamp", "yyyy-MM-dd").alias("day"),
-        utc_format("timestamp", "HH").alias("hour"),
+        utc_day_text("timestamp").alias("day"),
+        utc_hour("timestamp").alias("hour"),
         "partition", "offset", "key", "value")
     # cluster each hour's records so every hour folder gets one file per batch
     writer = (rows.repartition("day", "hour").writeStream.format("parquet")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.fixed_width import extract_fixed_width
 from emberline.functions.text import strip_trailing
-from emberline.functions.time import ACCESS_LOG_TIME_FORMAT, parse_utc, utc_date, utc_format
+from emberline.functions.time import ACCESS_LOG_TIME_FORMAT, parse_utc, utc_date, utc_hour
 from emberline.operators.windows import sequence_positions
 from emberline.session import work_path
 from emberline.sinks.files import write_routed, write_sorted_buckets, write_text
@@ -107,7 +107,7 @@ def _request_times(lines: DataFrame) -> DataFrame:
 
 
 def hourly_hits(lines: DataFrame) -> DataFrame:
-    return (_request_times(lines).groupBy(utc_format("t", "HH").alias("hour"))
+    return (_request_times(lines).groupBy(utc_hour("t").alias("hour"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
 

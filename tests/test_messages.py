@@ -102,3 +102,15 @@ def test_day_buckets_follow_utc_in_any_session_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == shifted
+
+
+def test_hour_buckets_follow_utc_across_a_daylight_saving_switch(spark, sf001):
+    from emberline.plans import weblogs
+    jobs = [weblogs.hourly_request_counts, st.time_bucketed_landing]
+    base = [sorted(map(repr, (tuple(r) for r in job(spark, sf001).collect()))) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # switches on 2026-03-08
+    try:
+        shifted = [sorted(map(repr, (tuple(r) for r in job(spark, sf001).collect()))) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert base == shifted
