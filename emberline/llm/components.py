@@ -20,19 +20,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, root)`` for every node of ``edges(a, b)``; the root is the smallest node reached.
 
     Alternating large-star and small-star steps: every node hands its larger,
-    then its smaller, neighbours to its smallest neighbour.  The steps end when
-    the edges are stars around the roots, after a number of steps that grows
-    with the logarithm of the longest chain.  Smallest neighbours are combined
-    before the shuffle, so a node with very many neighbours is no single task.
+    then its smaller, neighbours to its smallest neighbour.  They end when every
+    node is linked with its root alone, after a number of steps that grows with
+    the logarithm of the longest chain.  Smallest neighbours are combined before
+    the shuffle, so a node with very many neighbours is no single task.
     """
     now = stored(edges.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
                  .where("u > v").distinct(), "edges")
-    before = None
-    while True:
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
+    while not _only_stars(now):
         both = now.union(now.select("v", "u"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -41,3 +36,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = stored(small.union(small_least).distinct(), "edges")
     roots = now.select(F.col("u").alias("node"), F.col("v").alias("root"))
     return roots.union(now.select("v", "v").distinct())
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")).union(
+        edges.select("v", F.lit(0), F.lit(1)))
+    held = ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+    return held.where("smaller > 1 or (smaller = 1 and larger = 1)").isEmpty()

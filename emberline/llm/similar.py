@@ -26,6 +26,8 @@ from emberline.llm.words import WordCodes, mix, window_hashes
 from emberline.sources.tables import read_table
 
 NO_ID = -(1 << 63)
+#: Pairs for each member of a bucket up to which all are compared at once.
+FEW_PAIRS = 6
 
 
 def shingles(text: str | None, cache: WordCodes, width: int = 4) -> np.ndarray:
@@ -121,9 +123,10 @@ def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, rounds: i
     A bucket of near copies has far too many pairs, and one link joins a set to
     its component.  So in each round a bucket's members are compared with one of
     them, and each set only with the one it shares most bands with.  Buckets drop
-    out as soon as they lie in one component.  All pairs of different components
-    that are still left after ``rounds`` rounds are then compared, so that no
-    link between components is lost.
+    out as soon as they lie in one component.  When the pairs of different
+    components that are left are no more than a few for each member, or after
+    ``rounds`` rounds, all of them are compared, so that no link between
+    components is lost.
     """
     nodes = signatures.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
@@ -141,9 +144,11 @@ def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, rounds: i
     roots, links = None, None
     for turn in range(rounds + 1):
         left = _open_buckets(members, roots)
-        if left.isEmpty():
+        size = left.groupBy("key").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.col("n") * (F.col("n") - 1))).first()
+        if not size[0]:
             break
-        if turn < rounds:
+        last = turn == rounds or size[1] <= FEW_PAIRS * size[0]
+        if not last:
             one = F.min_by(F.struct("set_id", "n", "root"), F.xxhash64("set_id", F.lit(turn)))
             other = left.groupBy("key").agg(one.alias("one")).select(
                 "key", F.col("one.set_id").alias("other"), F.col("one.n").alias("other_n"), F.col("one.root").alias("other_root"))
@@ -153,8 +158,11 @@ def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, rounds: i
             other = left.select("key", F.col("set_id").alias("a"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
             pairs = left.join(other, "key").where(f"root < other_root and {similar_size}").select("a", F.col("set_id").alias("b")).distinct()
         new = _links(pairs, sets, percent)
-        links = new if links is None else links.union(new)
-        roots = connected_components(links)
+        if not new.isEmpty():
+            links = new if links is None else links.union(new)
+            roots = connected_components(links)
+        if last:
+            break
     return roots
 
 
