@@ -8,8 +8,10 @@ coordinate with a probability equal to the sets' similarity, and the number of
 agreements is as concentrated as if the coordinates were independent.
 
 Six coordinates make a band.  Sets that share a band are candidates; sets of
-similarity 0.8 share none of the 42 bands in 3 of a million cases.  Candidates are
-linked only if their full sets are similar enough.
+similarity 0.8 share none of the 42 bands in 3 of a million cases.  Sets joined by
+candidate pairs form a cluster, to which their full contents are sent once.  There
+they are linked if they are similar enough, and only a spanning tree of the links
+leaves the cluster, so that a large group of near copies never becomes pairs.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.components import connected_components, stored
-from emberline.llm.words import WordCodes, mix, window_hashes
+from emberline.llm.words import WordCodes, kept_by_worker, mix, window_hashes
 from emberline.sources.tables import read_table
 
 NO_ID = -(1 << 63)
-#: Pairs for each member of a bucket up to which all are compared at once.
-FEW_PAIRS = 6
+#: How far a sketch may underrate the similarity of a pair that is compared (over five standard deviations).
+SLACK = 0.14
 
 
 def shingles(text: str | None, cache: WordCodes, width: int = 4) -> np.ndarray:
@@ -73,7 +75,7 @@ def set_id(members: np.ndarray) -> int:
 
 
 def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cache = WordCodes()
+    cache = kept_by_worker("codes", WordCodes)
     for batch in batches:
         sets = [shingles(t if isinstance(t, str) else None, cache) for t in batch["text"]]
         yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
@@ -82,91 +84,100 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cache = WordCodes()
+    cache = kept_by_worker("codes", WordCodes)
     for batch in batches:
         sets = [s for t in batch["text"] if len(s := shingles(t if isinstance(t, str) else None, cache))]
-        yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "members": [s.tobytes() for s in sets]})
+        yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "members": [s.tobytes() for s in sets],
+                            "coordinates": [sketch(s).astype(np.uint8).tobytes() for s in sets]})
 
 
-def _confirmed(percent: int):
-    def confirmed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            near = []
-            for a, b in zip(batch["members_a"], batch["members_b"]):
-                both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                near.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.loc[near, ["a", "b"]]
-    return confirmed
+def _tree(ids: np.ndarray, block: np.ndarray, members: list[np.ndarray], coordinates: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join what is similar in one cluster, or in two blocks of a large one.
 
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose full sets are similar enough."""
-    of = lambda side: sets.select(F.col("set_id").alias(side), F.col("members").alias(f"members_{side}"))
-    return stored(pairs.join(of("b"), "b").join(of("a"), "a").select("a", "b", "members_a", "members_b")
-                  .mapInPandas(_confirmed(percent), "a long, b long"), "similar-links")
+    Pairs whose sketches agree too seldom are passed over.  The others are taken
+    in the order of their agreement, and their full sets compared unless links
+    found before join them already.
+    """
+    least = max(0.0, percent / 100 - SLACK) * coordinates.shape[1]
+    sizes, pairs = np.array([len(m) for m in members]), []
+    across = block.min() != block.max()
+    for i in range(len(ids) - 1):
+        agree = np.count_nonzero(coordinates[i + 1:] == coordinates[i], axis=1)
+        low, high = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
+        near = (agree >= least) & (100 * low >= percent * high)
+        if across:
+            near &= block[i + 1:] != block[i]
+        at = np.flatnonzero(near)
+        pairs.append(np.stack([np.full(len(at), i), at + i + 1, agree[at]]))
+    if not pairs:
+        return []
+    first, second, agree = np.concatenate(pairs, axis=1)
+    root, out = list(range(len(ids))), []
+
+    def top(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    for k in np.argsort(-agree, kind="stable"):
+        i, j = int(first[k]), int(second[k])
+        if top(i) != top(j):
+            both = np.concatenate([members[i], members[j]])
+            both.sort()
+            shared = int((both[1:] == both[:-1]).sum())
+            if 100 * shared >= percent * (len(both) - shared):
+                root[top(i)] = top(j)
+                out.append((int(ids[i]), int(ids[j])))
+    return out
 
 
-def _open_buckets(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """Members of buckets that hold sets of more than one component, with their ``root``."""
-    if roots is None:
-        return members.withColumn("root", F.col("set_id"))
-    known = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    still = known.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    return stored(known.join(still, "key").select("key", "set_id", "n", "root"), "open-buckets")
+def _cluster_links(percent: int):
+    def links(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["cluster", "set_id"], kind="stable", ignore_index=True)
+        ids, block, cluster = (rows[c].to_numpy(np.int64) for c in ("set_id", "block", "cluster"))
+        members = [np.frombuffer(m, np.uint64) for m in rows["members"]]
+        coordinates = np.frombuffer(b"".join(rows["coordinates"]), np.uint8).reshape(len(rows), -1)
+        out: list[tuple[int, int]] = []
+        ends = [0, *(np.flatnonzero(np.diff(cluster)) + 1).tolist(), len(rows)]
+        for a, b in zip(ends, ends[1:]):
+            out += _tree(ids[a:b], block[a:b], members[a:b], coordinates[a:b], percent)
+        return pd.DataFrame(out, columns=["a", "b"], dtype=np.int64)
+    return links
 
 
-def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, rounds: int) -> DataFrame | None:
+def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, block_rows: int, block_bytes: int) -> DataFrame:
     """``(node, root)`` of sets linked directly or through others.
 
-    A bucket of near copies has far too many pairs, and one link joins a set to
-    its component.  So in each round a bucket's members are compared with one of
-    them, and each set only with the one it shares most bands with.  Buckets drop
-    out as soon as they lie in one component.  When the pairs of different
-    components that are left are no more than a few for each member, or after
-    ``rounds`` rounds, all of them are compared, so that no link between
-    components is lost.
+    Small clusters share tasks.  One with more than ``block_rows`` sets, or
+    ``block_bytes`` of them, is cut into blocks, and each two blocks meet in a
+    task of their own.
     """
     nodes = signatures.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
-    keys = stored(nodes.select("set_id", "n", F.explode("bands").alias("key")), "bands")
-    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high").select("key")
-    members = stored(keys.join(shared, "key").select("key", "set_id", "n"), "buckets")
-
-    candidates = members.select("set_id").distinct()
-    wanted = stored(signatures.join(candidates, "set_id").groupBy("set_id").agg(F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("wanted"))
-                    .select("wanted").distinct(), "candidates")
-    texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("wanted")).join(wanted, "wanted")
-    sets = stored(texts.select("text").mapInPandas(_full_sets, "set_id long, members binary"), "full-sets")
-
-    similar_size = f"100 * least(n, other_n) >= {percent} * greatest(n, other_n)"
-    roots, links = None, None
-    for turn in range(rounds + 1):
-        left = _open_buckets(members, roots)
-        size = left.groupBy("key").agg(F.count("*").alias("n")).agg(F.sum("n"), F.sum(F.col("n") * (F.col("n") - 1))).first()
-        if not size[0]:
-            break
-        last = turn == rounds or size[1] <= FEW_PAIRS * size[0]
-        if not last:
-            one = F.min_by(F.struct("set_id", "n", "root"), F.xxhash64("set_id", F.lit(turn)))
-            other = left.groupBy("key").agg(one.alias("one")).select(
-                "key", F.col("one.set_id").alias("other"), F.col("one.n").alias("other_n"), F.col("one.root").alias("other_root"))
-            met = left.join(other, "key").where(f"root != other_root and {similar_size}").groupBy("set_id", "other").agg(F.count("*").alias("met"))
-            pairs = met.groupBy("set_id").agg(F.max_by("other", F.struct("met", "other")).alias("a")).select("a", F.col("set_id").alias("b"))
-        else:
-            other = left.select("key", F.col("set_id").alias("a"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
-            pairs = left.join(other, "key").where(f"root < other_root and {similar_size}").select("a", F.col("set_id").alias("b")).distinct()
-        new = _links(pairs, sets, percent)
-        if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            roots = connected_components(links)
-        if last:
-            break
-    return roots
-
-
-def link_documents(docs: DataFrame, percent: int = 80, rounds: int = 3) -> DataFrame:
+    nodes = stored(nodes, "sets")
+    keys = nodes.select("set_id", F.explode("bands").alias("key"))
+    shared = keys.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    met = keys.join(shared, "key").where("set_id != low").select(F.col("set_id").alias("a"), F.col("low").alias("b"))
+    clusters = connected_components(met).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+    clustered = stored(nodes.select("set_id", "doc_id", "n").join(clusters, "set_id"), "clusters")
+
+    sizes = clustered.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n") * 8 / block_bytes)).alias("blocks"))
+    texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")).join(
+        clustered.select("doc_id").distinct().hint("merge"), "doc_id")
+    sets = stored(texts.select("text").mapInPandas(_full_sets, "set_id long, members binary, coordinates binary"), "full-sets")
+    shares = max(1, round((clustered.agg(F.sum("n")).first()[0] or 0) * 8 / block_bytes))
+    placed = (clustered.select("set_id", "cluster").join(sizes, "cluster")
+              .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
+              .withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
+              .select("set_id", "cluster", "block",
+                      F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(shares))).otherwise(F.col("cluster")).alias("task"),
+                      F.when(F.col("blocks") == 1, -1).otherwise(F.least("block", "other")).alias("low"),
+                      F.when(F.col("blocks") == 1, -1).otherwise(F.greatest("block", "other")).alias("high")))
+    links = placed.join(sets, "set_id").groupBy("task", "low", "high").applyInPandas(_cluster_links(percent), "a long, b long")
+    return connected_components(links)
+
+
+def link_documents(docs: DataFrame, percent: int = 80, block_rows: int = 2000, block_bytes: int = 16_000_000) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
     Documents are linked if their sets share at least ``percent`` of a hundred of
@@ -177,12 +188,11 @@ def link_documents(docs: DataFrame, percent: int = 80, rounds: int = 3) -> DataF
     """
     own = docs.select("doc_id", "text")
     signatures = stored(own.mapInPandas(_signatures, "doc_id long, n_shingles long, set_id long, bands array<long>"), "signatures")
-    roots = _linked_sets(signatures, own, percent, rounds)
+    roots = _linked_sets(signatures, own, percent, block_rows, block_bytes)
     smallest = signatures.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    if roots is not None:
-        known = stored(smallest.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                       .withColumn("root", F.coalesce("root", "set_id")), "set-roots")
-        smallest = known.select("set_id", "root").join(known.groupBy("root").agg(F.min("first_id").alias("first_id")), "root")
+    known = stored(smallest.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                   .withColumn("root", F.coalesce("root", "set_id")), "set-roots")
+    smallest = known.select("set_id", "root").join(known.groupBy("root").agg(F.min("first_id").alias("first_id")), "root")
     return (signatures.select("doc_id", "n_shingles", "set_id").join(smallest.select("set_id", "first_id"), "set_id", "left")
             .withColumn("component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("first_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
