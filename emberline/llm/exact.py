@@ -41,6 +41,7 @@ def seen_digests(spark: SparkSession, arrivals: str, state: str, max_files: int
     """
     own = spark.newSession()
     own.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    own.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     own.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     reader = own.readStream.schema(own.read.parquet(arrivals).schema)
     if max_files:
