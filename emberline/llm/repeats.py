@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.components import stored
-from emberline.llm.words import WordCodes, mix, window_hashes
+from emberline.llm.words import WordCodes, kept_by_worker, mix, window_hashes
 from emberline.sources.tables import read_table
 
 NO_ID = np.iinfo(np.int64).max
 PAGE = 256
-CHUNK_WORDS = 1 << 20
+CHUNK_WORDS = 1 << 19
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SUFFIXES = "grp int, tails binary, low binary, pages binary, ids binary, checks binary, starts binary"
 
@@ -51,7 +51,7 @@ def _prefix_splits(docs: DataFrame, width: int, groups: int, sample_words: int,
     share = min(1.0, 6.0 * sample_words / max(1, total_bytes))
 
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordCodes()
+        cache = kept_by_worker("codes", WordCodes)
         for batch in batches:
             parts = [cache.of(_text(t).split()) for t in batch["text"]]
             for depth in range(1, width + 1):
@@ -95,7 +95,7 @@ def _suffix_blocks(width: int, groups: int, splits: list[np.ndarray], common: np
     meet only within a group.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordCodes()
+        cache = kept_by_worker("codes", WordCodes)
         held: list[tuple[int, int, np.ndarray]] = []
 
         def flush() -> pd.DataFrame:
@@ -177,7 +177,7 @@ def _repeated_leaves(rows: pd.DataFrame) -> pd.DataFrame:
 def _common_windows(docs: DataFrame, width: int, common: np.ndarray) -> dict[int, int]:
     """For each passage too frequent for one group, the smallest document that holds it."""
     def least(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache, found = WordCodes(), {}
+        cache, found = kept_by_worker("codes", WordCodes), {}
         for batch in batches:
             for doc_id, text in zip(_ids(batch["doc_id"]), batch["text"]):
                 own = window_hashes(cache.of(_text(text).split()), width)
@@ -203,7 +203,7 @@ def _cut(raw: bytes, gone: np.ndarray) -> str:
     return b"".join(out).decode()
 
 
-def remove_repeats(docs: DataFrame, width: int = 13, group_words: int = 4_000_000,
+def remove_repeats(docs: DataFrame, width: int = 13, group_words: int = 3_000_000,
                    sample_words: int = 1_000_000) -> DataFrame:
     """``docs`` without the words of passages that a document with a smaller id holds.
 
@@ -233,7 +233,7 @@ def _shortened(docs: DataFrame, marks: DataFrame, width: int, common: np.ndarray
     smallest = np.array([firsts[int(h)] for h in common], np.int64)
 
     def shorten(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cache = WordCodes()
+        cache = kept_by_worker("codes", WordCodes)
         for batch in batches:
             texts, counts, removed = [], [], []
             for doc_id, text, places in zip(_ids(batch["doc_id"]), batch["text"], batch["repeat_places"]):

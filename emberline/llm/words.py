@@ -7,7 +7,10 @@ bytes, so every task on every machine gives the same code.
 
 from __future__ import annotations
 
+import threading
+from collections.abc import Callable
 from hashlib import blake2b
+from typing import Any
 
 import numpy as np
 
@@ -15,10 +18,22 @@ WORD_SEPARATORS = r"[\x20\x09-\x0D]"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
+def kept_by_worker(name: Any, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when this Python worker first asked for ``name``.
+
+    Spark uses a worker for many tasks but sends it their functions anew, so what
+    is to last is kept with the process itself.
+    """
+    held = threading.main_thread().__dict__.setdefault("kept_by_worker", {})
+    if name not in held:
+        held[name] = make()
+    return held[name]
+
+
 class WordCodes(dict):
     """Word to 64-bit code; computed on first use and forgotten beyond ``limit`` words."""
 
-    def __init__(self, limit: int = 1_000_000):
+    def __init__(self, limit: int = 400_000):
         super().__init__()
         self.limit = limit
 
