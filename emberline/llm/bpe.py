@@ -13,13 +13,15 @@ import base64
 import hashlib
 import heapq
 import os
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.llm.words import kept_by_worker
 from emberline.sources.tables import read_table
 
 #: How a text is split into words before merges apply (part of the vocabulary's definition).
@@ -56,6 +58,8 @@ class MergeReplay:
         among equals.  If a merge makes a pair of a lower rank, the word's other
         places wait until that pair is merged.
         """
+        if len(self.of_pair) > 300_000:
+            self.of_pair.clear()
         token: list[int] = []
         word_of: list[int] = []
         for w, word in enumerate(words):
@@ -105,31 +109,46 @@ class MergeReplay:
         return out
 
 
-def encode_documents(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN, cache_words: int = 500_000) -> DataFrame:
+class TextEncoder:
+    """Encodes whole texts and remembers the ids of up to ``limit`` words."""
+
+    def __init__(self, tokens: list[bytes], pattern: str, limit: int = 800_000):
+        self.replay, self.split, self.limit = MergeReplay(tokens), regex.compile(pattern), limit
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        for first in range(0, len(texts), 500):
+            split = [self.split.findall(t) if isinstance(t, str) else [] for t in texts[first:first + 500]]
+            if len(self.known) > self.limit:
+                self.known.clear()
+            new = list(set().union(*split) - self.known.keys())
+            for word, ids in zip(new, self.replay.encode([w.encode() for w in new])):
+                self.known[word] = np.array(ids, "<u4").tobytes()
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
+
+
+def encode_documents(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN,
+                     report: Callable[[bytes], tuple] | None = None, report_schema: str = "ids binary") -> DataFrame:
     """``docs`` with ``ids``: the token ids of the whole text as little-endian 32-bit integers.
 
-    No special tokens are used or recognised.  A null or empty text has no ids; a
-    column ``ids`` of ``docs`` is replaced.  A task remembers up to
-    ``cache_words`` words between batches.
+    No special tokens are used or recognised.  A null or empty text has no ids.
+    With ``report``, the columns of ``report_schema`` that it makes of each
+    document's ids take their place.  Columns of ``docs`` with the names of new
+    ones are replaced.
     """
-    own = docs.drop("ids")
+    new = [c.split()[0] for c in report_schema.split(", ")]
+    own = docs.drop(*new)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        replay, split, known = MergeReplay(tokens), regex.compile(pattern), {}
+        encoder = kept_by_worker(("encoder", zlib.crc32(b"".join(tokens)), pattern), lambda: TextEncoder(tokens, pattern))
         for batch in batches:
-            out = []
-            for first in range(0, len(batch), 500):
-                texts = [split.findall(t) if isinstance(t, str) else [] for t in batch["text"].iloc[first:first + 500]]
-                if len(known) > cache_words:
-                    known.clear()
-                new = list(set().union(*texts) - known.keys())
-                for word, ids in zip(new, replay.encode([w.encode() for w in new])):
-                    known[word] = np.array(ids, "<u4").tobytes()
-                out += [b"".join(map(known.__getitem__, words)) for words in texts]
-            yield batch.assign(ids=out)
+            rows = [(ids,) if report is None else report(ids) for ids in encoder.encode(batch["text"].tolist())]
+            yield batch.assign(**{name: [row[i] for row in rows] for i, name in enumerate(new)})
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)
-    return own.mapInPandas(encode, f"{schema}, ids binary")
+    return own.mapInPandas(encode, f"{schema}, {report_schema}")
 
 
 def decode(ids: bytes, tokens: list[bytes]) -> bytes:
@@ -145,13 +164,11 @@ def encoded_documents(spark: SparkSession, folder: str, ranks: str | None = None
     """
     tokens = read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
 
-    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            listed = [",".join(map(str, np.frombuffer(ids, "<u4").tolist())).encode() for ids in batch["ids"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_tokens": [len(ids) // 4 for ids in batch["ids"]],
-                                "ids_sha256": [hashlib.sha256(x).hexdigest() for x in listed],
-                                "decoded_sha256": [hashlib.sha256(decode(ids, tokens)).hexdigest() for ids in batch["ids"]]})
+
+    def digests(ids: bytes) -> tuple[int, str, str]:
+        listed = ",".join(map(str, np.frombuffer(ids, "<u4").tolist())).encode()
+        return len(ids) // 4, hashlib.sha256(listed).hexdigest(), hashlib.sha256(decode(ids, tokens)).hexdigest()
 
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return (encode_documents(docs, tokens).select("doc_id", "ids")
-            .mapInPandas(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return encode_documents(docs, tokens, report=digests, report_schema=schema).drop("text")

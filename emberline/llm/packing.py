@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.llm.components import stored
+from emberline.llm.words import kept_by_worker
 from emberline.sources.tables import read_table
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -119,7 +120,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, room: int = 4096, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordIds(vocabulary)
+        known = kept_by_worker(("word ids", zlib.crc32(vocabulary.encode())), lambda: WordIds(vocabulary))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
