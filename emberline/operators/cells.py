@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emberline.operators.joins import fits_broadcast
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_SCHEMA = ("row_key string, family string, qualifier string, version bigint, value string, "
@@ -138,7 +137,6 @@ def get_cells(cells: DataFrame, row_keys: Sequence[str] | DataFrame | None = Non
         keys = row_keys if isinstance(row_keys, DataFrame) else cells.sparkSession.createDataFrame(
             [(k,) for k in row_keys], "row_key string")
         keys = keys.select("row_key").distinct()
-        keys = F.broadcast(keys) if fits_broadcast(keys) else keys
         cur = cur.join(keys, "row_key", "left_semi")
     return cur
 

@@ -1,10 +1,4 @@
-"""Join operators.
-
-Broadcasting is used only behind a proven bound: ``lookup_join`` counts at
-most ``max_rows + 1`` rows of the dimension (a bounded action) and broadcasts
-it only when it holds no more than ``max_rows``; otherwise it plans an
-ordinary shuffle join and leaves the choice to adaptive execution.
-"""
+"""Join operators.  Adaptive execution picks each join's strategy by measured sizes."""
 
 from __future__ import annotations
 
@@ -13,14 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that a lookup join broadcasts.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Equi-join; duplicate keys on both sides multiply."""
@@ -40,15 +26,9 @@ def merge_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str]) -> Data
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on: str | Sequence[str],
-                how: str = "left", defaults: dict[str, object] | None = None,
-                max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Map-side lookup of a dimension with unique keys; misses get NULL or ``defaults``.
-
-    The dimension is broadcast only when it is proven to hold at most
-    ``max_rows`` rows; a larger one is joined with a shuffle.
-    """
-    side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-    out = fact.join(side, on, how)
+                how: str = "left", defaults: dict[str, object] | None = None) -> DataFrame:
+    """Lookup of a dimension with unique keys; misses get NULL or ``defaults``."""
+    out = fact.join(dim, on, how)
     for col, value in (defaults or {}).items():
         out = out.withColumn(col, F.coalesce(F.col(col), F.lit(value)))
     return out
@@ -63,17 +43,6 @@ def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Dat
     return left.join(right, on, "left_anti")
 
 
-def cross_join(left: DataFrame, right: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Cartesian product, refused unless one side is proven small.
-
-    A product of two unbounded inputs grows quadratically; callers pass a
-    bounded dimension as ``right``.
-    """
-    if not fits_broadcast(right, max_rows):
-        raise ValueError(f"cross_join needs a right side of at most {max_rows} rows")
-    return left.crossJoin(F.broadcast(right))
-
-
 def cogroup(tables: Sequence[DataFrame], key: str, value: str,
             names: Sequence[str] | None = None) -> DataFrame:
     """One row per key with one sorted value list per input (empty where absent).

@@ -8,6 +8,7 @@ profiles, side counters and sorted buckets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -39,15 +40,23 @@ def flatten(df: DataFrame, col: str, out: str | None = None, with_position: bool
 
 
 def sample_rows(df: DataFrame, fraction: float, with_replacement: bool = False, seed: int = 42) -> DataFrame:
-    """Bernoulli sample (Poisson counts with replacement; the fraction may exceed 1)."""
-    return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
+    """Bernoulli sample of a table read from files (Poisson counts with replacement).
 
-
-def stable_sample(df: DataFrame, fraction: float, key_cols: Sequence[str], seed: int = 42) -> DataFrame:
-    """Sample decided by a hash of the row's key columns: the same rows are kept
-    whatever the partitioning or the order of the input."""
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
-    return df.where(F.pmod(h, F.lit(1_000_000)) < F.lit(int(fraction * 1_000_000)))
+    Each row's draw is a hash of the seed and the row's place in its file, so the
+    same rows are taken however the files are split.
+    """
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    draw = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
+    if not with_replacement:
+        return df.where(draw < fraction)
+    term = total = math.exp(-fraction)
+    below = [total]
+    while total < 1 - 1e-12 and term > 0:
+        term *= fraction / len(below)
+        total += term
+        below.append(total)
+    times = F.size(F.filter(F.array(*map(F.lit, below)), lambda p: p <= draw))
+    return df.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), times))).drop("__copy")
 
 
 def split_select(df: DataFrame, rules: Sequence[tuple[str, Column]], select: Sequence[str],
@@ -184,14 +193,3 @@ def connect_map(left: DataFrame, right: DataFrame, left_exprs: Mapping[str, Colu
     """Merge two differently shaped inputs, each through its own projection;
     columns one side lacks are NULL."""
     return project(left, left_exprs).unionByName(project(right, right_exprs), allowMissingColumns=True)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a CPU-heavy input over at least the cluster's parallelism.
-
-    Small inputs may be scanned as fewer partitions than there are cores;
-    rows are then shuffled round-robin before the heavy per-row work.
-    Inputs that already have enough partitions are returned unchanged.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

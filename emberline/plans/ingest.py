@@ -78,16 +78,13 @@ def ingest_action_text(spark: SparkSession, src: str, out: str, quarantine: str)
     """Read clickstream text files (declared schema: one string per line), write
     the typed rows as Parquet and the bad lines as text to ``quarantine``."""
     lines = spark.read.schema("value string").text(src)
-    parsed = parse_action_lines(lines).persist()
-    try:
-        parsed.where(F.col("ok")).drop("line", "ok").write.parquet(out)
-        write_text(parsed.where(~F.col("ok")), "line", quarantine)
-    finally:
-        parsed.unpersist()
+    parsed = parse_action_lines(lines)
+    parsed.where(F.col("ok")).drop("line", "ok").write.parquet(out)
+    write_text(parsed.where(~F.col("ok")), "line", quarantine)
 
 
 def ingest_sensor_files(spark: SparkSession, src: str, target: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Stream landed sensor files (Parquet, declared schema) into a Parquet table.
 
     Progress lives in ``checkpoint`` and the file sink commits each batch in

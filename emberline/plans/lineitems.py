@@ -13,8 +13,8 @@ from emberline.sources.tables import read_table
 def purchases(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
     """Line items with their buyer and product; items missing either drop out.
 
-    Orders and line items are both large, so they meet in a shuffle join; the
-    part table is broadcast only when proven small.
+    Orders and line items are both large, so they meet in a shuffle join; how
+    the part table is joined is decided by its measured size.
     """
     items = lineitem.select("l_orderkey", "l_partkey", "l_extendedprice")
     buyers = orders.select(F.col("o_orderkey").alias("l_orderkey"), F.col("o_custkey").alias("buyer"))
@@ -26,7 +26,7 @@ def purchase_summary(lineitem: DataFrame, orders: DataFrame, part: DataFrame) ->
     """Distinct buyers, purchases and revenue per product, ranked by purchases,
     plus a grand-total row (product and rank NULL)."""
     p = purchases(lineitem, orders, part)
-    revenue = F.sum(F.col("l_extendedprice").cast("decimal(38,6)")).cast("double")
+    revenue = F.sum("l_extendedprice").cast("double")
     agg = p.rollup("product").agg(F.count_distinct("buyer").alias("buyers"),
                                   F.count(F.lit(1)).alias("purchases"),
                                   revenue.alias("revenue"), F.grouping_id().alias("gid"))

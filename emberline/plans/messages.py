@@ -30,15 +30,21 @@ def topic(records: DataFrame, name: str) -> DataFrame:
 
 
 def marketing_events(records: DataFrame) -> DataFrame:
-    """Marketing records with parsed fields; unparsable values give NULL fields."""
-    parsed = parse_json("value", MARKETING_SCHEMA)
+    """Marketing records with parsed fields; values that aren't one JSON object give NULL."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<struct<{MARKETING_SCHEMA}>>")) == 1
+    parsed = F.when(alone, parse_json("value", MARKETING_SCHEMA))
     return topic(records, MARKETING_TOPIC).select("partition", "offset", "key", "value",
                                                   parsed.alias("e"))
 
 
 def _valid_marketing(records: DataFrame) -> DataFrame:
     ev = marketing_events(records)
-    return ev.where(F.col("e.behavior").isNotNull() & F.col("e.channel").isNotNull()).select(
+    fields = F.try_parse_json("value")
+
+    def is_text(field: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get(fields, f"$.{field}", "variant")) == "STRING"
+
+    return ev.where(F.col("e").isNotNull() & is_text("behavior") & is_text("channel")).select(
         F.col("e.channel").alias("channel"), F.col("e.behavior").alias("behavior"))
 
 
@@ -52,25 +58,18 @@ def marketing_counts(records: DataFrame) -> DataFrame:
 def channel_behavior_grid(records: DataFrame) -> DataFrame:
     """Every seen channel with every seen behaviour, zero where a pair never occurs.
 
-    A pivot on behaviour (its distinct values are few and bounded by
-    ``spark.sql.pivotMaxValues``) followed by an unpivot gives the full grid
-    without a cartesian product.
+    The distinct channels and behaviours are few; their product is what is asked.
     """
-    wide = _valid_marketing(records).groupBy("channel").pivot("behavior").agg(
-        F.count(F.lit(1)))
-    behaviors = [c for c in wide.columns if c != "channel"]
-    filled = wide.select("channel", *[F.coalesce(F.col(f"`{b}`"), F.lit(0)).cast("bigint").alias(b)
-                                      for b in behaviors])
-    if not behaviors:
-        return filled.select("channel", F.lit(None).cast("string").alias("behavior"),
-                             F.lit(0).cast("bigint").alias("events")).limit(0)
-    return filled.unpivot("channel", [F.col(f"`{b}`") for b in behaviors], "behavior", "events")
+    counts = _valid_marketing(records).groupBy("channel", "behavior").agg(F.count(F.lit(1)).alias("events"))
+    grid = counts.select("channel").distinct().crossJoin(counts.select("behavior").distinct())
+    return grid.join(counts, ["channel", "behavior"], "left").select(
+        "channel", "behavior", F.coalesce("events", F.lit(0)).alias("events"))
 
 
 def marketing_json_filter(records: DataFrame, behavior: str = "install") -> DataFrame:
     """Decode marketing events, keep one behaviour, and encode them as JSON again."""
     ev = marketing_events(records).where(F.col("e.behavior") == behavior)
-    return ev.select("partition", "offset", F.to_json("e").alias("value"))
+    return ev.select("partition", "offset", F.to_json("e", {"ignoreNullFields": "false"}).alias("value"))
 
 
 def publish(records: DataFrame, partitions: int = 4, key: Column | None = None,
@@ -171,7 +170,7 @@ def fan_out(events: DataFrame, channels: Sequence[str], mode: str = "replicate")
     if mode == "replicate":
         return events.withColumn("channel", F.explode(F.array(*[F.lit(c) for c in channels])))
     if mode == "balance":
-        pick = F.pmod(F.xxhash64(*events.columns), F.lit(len(channels)))
+        pick = F.pmod(F.xxhash64("partition", "offset"), F.lit(len(channels)))
         return events.withColumn("channel", F.array(*[F.lit(c) for c in channels])[pick])
     raise ValueError("mode must be 'replicate' or 'balance'")
 
@@ -198,7 +197,7 @@ def marketing_json_filter_report(spark: SparkSession, root: str) -> DataFrame:
 
 def message_publish(spark: SparkSession, root: str) -> DataFrame:
     records = topic(_records(spark, root), MARKETING_TOPIC)
-    user = parse_json("value", MARKETING_SCHEMA)["userId"].cast("string")
+    user = F.get_json_object("value", "$.userId")
     return publish(records, 4, key=user)
 
 

@@ -18,7 +18,7 @@ from emberline.operators.windows import (blocked_prefix, drop_context, neighbor_
                                          neighbor_window, sequence_positions, top_n_per_group)
 from emberline.session import work_path
 from emberline.sources.tables import read_table, stream_table
-from emberline.streaming.event_time import (exact_mean, lateness_status, session_windows,
+from emberline.streaming.event_time import (lateness_status, session_windows,
                                             sliding_windows, tumbling_start, watermark_before)
 from emberline.streaming.sinks import SnapshotUpsert, read_latest, run_available_now
 
@@ -147,7 +147,7 @@ def sliding_window_stats(readings: DataFrame, size: str = "15 seconds",
                          slide: str = "5 seconds") -> DataFrame:
     w = sliding_windows("ts", size, slide)
     agg = _known(readings).groupBy("sensor_id", w.alias("w")).agg(
-        F.count("temperature").alias("readings"), exact_mean("temperature").alias("mean_temperature"),
+        F.count("temperature").alias("readings"), F.avg("temperature").alias("mean_temperature"),
         F.min("temperature").alias("min_temperature"), F.max("temperature").alias("max_temperature"))
     return agg.select("sensor_id", F.unix_seconds("w.start").alias("window_start"),
                       F.unix_seconds("w.end").alias("window_end"), "readings",
@@ -157,7 +157,7 @@ def sliding_window_stats(readings: DataFrame, size: str = "15 seconds",
 def session_stats(readings: DataFrame, gap: str = "15 seconds") -> DataFrame:
     w = session_windows("ts", gap)
     agg = readings.groupBy("sensor_id", w.alias("w")).agg(
-        F.count(F.lit(1)).alias("readings"), exact_mean("temperature").alias("mean_temperature"))
+        F.count(F.lit(1)).alias("readings"), F.avg("temperature").alias("mean_temperature"))
     return agg.select("sensor_id", F.unix_seconds("w.start").alias("session_start"),
                       F.unix_seconds("w.end").alias("session_end"), "readings", "mean_temperature")
 
@@ -341,15 +341,15 @@ def daily_max_sum(readings: DataFrame, zero: float = 0.0) -> DataFrame:
     daily = (_known(readings)
              .groupBy("sensor_id", epoch_day("ts").alias("day"))
              .agg(F.max("temperature").alias("m")))
-    total = F.sum(F.col("m").cast("decimal(38,6)")) + F.lit(zero).cast("decimal(38,6)")
+    total = F.sum("m") + F.lit(zero)
     return daily.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("days"),
                                           total.cast("double").alias("sum_of_daily_max"))
 
 
 def mean_temperature(readings: DataFrame) -> DataFrame:
-    """Per-sensor mean from mergeable (exact sum, count) partials."""
+    """Per-sensor mean from mergeable (sum, count) partials."""
     return readings.groupBy("sensor_id").agg(F.count("temperature").alias("readings"),
-                                             exact_mean("temperature").alias("mean_temperature"))
+                                             F.avg("temperature").alias("mean_temperature"))
 
 
 # ---------------------------------------------------------------------------
@@ -441,7 +441,7 @@ def sensor_latest_values(spark: SparkSession, root: str) -> DataFrame:
 def sensor_readings_compacted(spark: SparkSession, root: str) -> DataFrame:
     """Write the compacted readings to a new location and return them read back."""
     target = work_path(spark, "sensor_compacted")
-    compact_readings(_readings(spark, root)).repartition("sensor_id").write.parquet(target)
+    compact_readings(_readings(spark, root)).hint("rebalance", "sensor_id").write.parquet(target)
     return spark.read.parquet(target)
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from emberline.functions.time import epoch_day
 from emberline.streaming.event_time import with_event_time
+from emberline.operators.relational import sample_rows
 from emberline.operators.windows import top_n_per_group
 from emberline.sinks.files import write_json_lines
 from emberline.session import work_path
+from emberline.streaming.sinks import path_exists
 from emberline.sources.tables import read_table
 
 BEHAVIORS = [("pv", "page_views"), ("cart", "carts"), ("fav", "favs"), ("buy", "buys")]
@@ -114,17 +116,20 @@ def backfill_daily_page_views(behavior: DataFrame, target: str, start_day: str |
                               end_day: str | None = None) -> None:
     """Recompute the report for a day range and replace only those day partitions.
 
-    Uses dynamic partition overwrite, so days of ``target`` outside the range
-    (or without page views in it) keep their files.
+    Days of ``target`` outside the range keep their files.  A day in the range
+    that no longer has page views loses its row.
     """
     report = daily_page_views(behavior, start_day, end_day)
     spark = behavior.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        report.repartition("day").write.mode("overwrite").partitionBy("day").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    renewed = path_exists(spark, target)
+    (report.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(target))
+    if not renewed:
+        return
+    in_range = spark.read.parquet(target).select("day").distinct().where(F.col("day").between(F.coalesce(F.lit(start_day).cast("date"), F.col("day")),
+                                               F.coalesce(F.lit(end_day).cast("date"), F.col("day"))))
+    for row in in_range.join(report, "day", "left_anti").collect():
+        report.drop("day").limit(0).write.mode("overwrite").parquet(f"{target}/day={row.day}")
 
 
 def unique_visitors_daily_approx(behavior: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -151,12 +156,6 @@ def ad_click_documents(clicks: DataFrame) -> DataFrame:
     return clicks.select(doc.alias("doc"))
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, with_replacement: bool = False,
-                seed: int = 42) -> DataFrame:
-    """Bernoulli (or Poisson, with replacement) sample; repeatable for a seed and input."""
-    return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
-
-
 def rebalance(df: DataFrame, n: int, keys: list[str] | None = None) -> DataFrame:
     """Hash layout on ``keys`` (equal keys share a partition), else an even round-robin layout."""
     return df.repartition(n, *keys) if keys else df.repartition(n)

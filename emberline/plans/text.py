@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.text import tokens
-from emberline.operators.relational import spread
 from emberline.sources.tables import read_table
 
 
@@ -45,7 +44,7 @@ def host_buckets(pages: DataFrame, n: int = 8, url: str = "url") -> DataFrame:
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
     # tokenizing is CPU-bound: make sure every core gets documents
-    return spread(read_table(spark, root, "documents").select("doc_id", "text"))
+    return read_table(spark, root, "documents").select("doc_id", "text")
 
 
 def word_count_report(spark: SparkSession, root: str) -> DataFrame:

@@ -56,10 +56,11 @@ def write_routed(df: DataFrame, route: Column | str, path: str, fmt: str = "parq
                  mode: str = "errorifexists") -> None:
     """Each row goes to the sub-folder ``route=<value>`` named by its route.
 
-    Rows are clustered on the route first so each task writes few files.
+    Rows are clustered on the route first so each task writes few files; a route
+    with very many rows is split over several tasks.
     """
     r = F.col(route) if isinstance(route, str) else route
-    routed = df.withColumn("route", r).repartition("route")
+    routed = df.withColumn("route", r).hint("rebalance", "route")
     routed.write.mode(mode).format(fmt).partitionBy("route").save(path)
 
 
@@ -99,7 +100,7 @@ def recompress(spark, src: str, dst: str, codec: str = "bzip2") -> None:
         raise ValueError(f"codec must be one of {TEXT_CODECS}")
     lines = scan_text(spark, src, root=src).withColumn(
         "source", F.regexp_replace("path", r"\.(gz|bz2|deflate|snappy|lz4)$", ""))
-    (lines.repartition("source").select("source", F.col("line").alias("value"))
+    (lines.hint("rebalance", "source").select("source", F.col("line").alias("value"))
      .write.option("compression", codec).partitionBy("source").text(dst))
 
 

@@ -41,7 +41,7 @@ def scan_text(spark: SparkSession, paths: str | Sequence[str], root: str | None
     """
     reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
     df = reader.text(paths if isinstance(paths, str) else list(paths))
-    path = F.col("_metadata.file_path")
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     out = df.select(path.alias("path"), F.col("value").alias("line"))
     if root is not None:
         out = out.withColumn("path", _relative("path", root))

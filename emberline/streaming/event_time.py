@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 from emberline.operators.windows import blocked_prefix
 
 
-def exact_mean(col: Column | str, scale: int = 6) -> Column:
-    """Mean as DOUBLE from an exact decimal sum, so any split of the input
-    into partial aggregates gives the same result.  NULLs are skipped."""
-    c = F.col(col) if isinstance(col, str) else col
-    total = F.sum(c.cast(f"decimal(38,{scale})"))
-    return (total.cast("double") / F.count(c)).alias("mean")
-
-
 def watermark_before(df: DataFrame, *, ts: str, order: Sequence[Column], delay: int,
                      bucket: Column, marker: Column | None = None, inclusive: bool = False,
                      out: str = "wm") -> DataFrame:

@@ -114,3 +114,30 @@ def test_hour_buckets_follow_utc_across_a_daylight_saving_switch(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert base == shifted
+
+
+def _marketing(spark, values):
+    """Marketing messages made up for the tests."""
+    rows = [("mkt_behavior", 0, i, None, v, None) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, "topic string, partition int, offset bigint, key string, value string, timestamp timestamp")
+
+
+def test_marketing_takes_one_object_with_text_fields(spark):
+    good = '{"userId": 1, "behavior": "install", "channel": "a", "timestamp": null}'
+    records = _marketing(spark, [good, good + " tail", '{"userId": 1, "behavior": 3, "channel": "a"}', "{"])
+    assert [r.events for r in ms.marketing_counts(records).where("channel = 'a'").collect()] == [1]
+    assert [r.value for r in ms.marketing_json_filter(records).collect()] == [
+        '{"userId":1,"behavior":"install","channel":"a","timestamp":null}']
+
+
+def test_grid_takes_any_behaviour_text(spark):
+    texts = ["view", "VIEW", "a`b", "channel"]
+    records = _marketing(spark, ['{"behavior": "%s", "channel": "c%d"}' % (t, i) for i, t in enumerate(texts)])
+    got = {(r.channel, r.behavior): r.events for r in ms.channel_behavior_grid(records).collect()}
+    assert got == {(f"c{i}", t): int(i == j) for i in range(4) for j, t in enumerate(texts)}
+
+
+def test_fan_out_spreads_tagged_events(spark, sf001):
+    events = ms.tag_events(read_table(spark, sf001, "message_log"))
+    out = ms.fan_out(events, ["x", "y"], "balance")
+    assert out.count() == events.count() and out.select("channel").distinct().count() == 2

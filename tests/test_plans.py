@@ -43,7 +43,7 @@ def test_large_dimension_is_not_broadcast(spark, sf001):
     dim = read_table(spark, sf001, "orders").select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(lookup_join(fact, dim, "l_orderkey", max_rows=1000))
+        text = plan(lookup_join(fact, dim, "l_orderkey"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" not in text

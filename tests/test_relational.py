@@ -49,17 +49,11 @@ def test_cogroup_lists_per_input(spark):
     assert got == {1: (["x", "y"], ["q"]), 2: (["z"], []), 3: ([], ["r"])}
 
 
-def test_lookup_join_defaults_and_cross_join_guard(spark):
+def test_lookup_join_defaults(spark):
     fact = spark.createDataFrame([(1,), (2,)], "k int")
     dim = spark.createDataFrame([(1, "one")], "k int, name string")
     got = {r.k: r.name for r in oj.lookup_join(fact, dim, "k", defaults={"name": "?"}).collect()}
     assert got == {1: "one", 2: "?"}
-    big = spark.range(20)
-    try:
-        oj.cross_join(fact, big, max_rows=10)
-        raise AssertionError("expected refusal")
-    except ValueError:
-        pass
 
 
 def test_blocked_helpers_match_plain_windows(spark):

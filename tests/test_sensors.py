@@ -95,3 +95,9 @@ def test_keyed_history(spark):
     assert r.last_temperature == 5.0
     assert r.recent == [2.5, 2.7, 3.0, 4.0, 5.0]
     assert r.degree_counts == {1: 1, 2: 2, 3: 1, 4: 1, 5: 1}
+
+
+def test_means_keep_tiny_values(spark):
+    rows = [("s", 1, 1e-7, 1), ("s", 2, 3e-7, 2)]
+    readings = spark.createDataFrame(rows, "sensor_id string, ts bigint, temperature double, recv_ms bigint")
+    assert abs(sn.mean_temperature(readings).first().mean_temperature - 2e-7) < 1e-15

@@ -56,6 +56,28 @@ def test_backfill_replaces_only_days_in_range(spark, sf001, scratch):
     assert after["2026-03-03"] < before["2026-03-03"]
 
 
+def test_backfill_clears_days_that_lost_their_page_views(spark, sf001, scratch):
+    behavior = read_table(spark, sf001, "shop_behavior")
+    target = scratch + "/pv"
+    shop.backfill_daily_page_views(behavior, target)
+    days = {str(r.day) for r in spark.read.parquet(target).select("day").collect()}
+    shop.backfill_daily_page_views(behavior.where("false"), target, "2026-03-03", "2026-03-04")
+    assert {str(r.day) for r in spark.read.parquet(target).select("day").collect()} == days - {"2026-03-03", "2026-03-04"}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    key, took = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(key)
+    try:
+        for size in (before, "20000"):
+            spark.conf.set(key, size)
+            for more in (False, True):
+                took.append(sorted(shop.behavior_sample(spark, sf001, 0.1, more, seed=3).collect()))
+    finally:
+        spark.conf.set(key, before)
+    assert took[0] == took[2] and took[1] == took[3] and took[0] != took[1]
+
+
 def test_sample_is_repeatable_and_sized(spark, sf001):
     a = shop.behavior_sample(spark, sf001, fraction=0.5, seed=7)
     b = shop.behavior_sample(spark, sf001, fraction=0.5, seed=7)
