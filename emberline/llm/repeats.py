@@ -8,7 +8,8 @@ leaves in several documents are the repeated passages, and every leaf below such
 a node that isn't in the node's first document marks ``width`` words.
 
 What is sent between machines is the hash of each suffix's first ``width``
-words, its place, and nothing of the text.
+words, its place, and nothing of the text.  Every row sent holds only what belongs
+to its group, so that the volume grows in proportion to the words.
 """
 
 from __future__ import annotations
@@ -27,10 +28,9 @@ from emberline.llm.words import WordCodes, kept_by_worker, mix, window_hashes
 from emberline.sources.tables import read_table
 
 NO_ID = np.iinfo(np.int64).max
-PAGE = 256
 CHUNK_WORDS = 1 << 19
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-SUFFIXES = "grp int, tails binary, low binary, pages binary, ids binary, checks binary, starts binary"
+PLACES = "places binary, ids binary, checks binary, counts binary"
 
 
 def _text(value) -> bytes:
@@ -41,6 +41,35 @@ def _ids(column: pd.Series) -> np.ndarray:
     return np.array([NO_ID if pd.isna(x) else int(x) for x in column], np.int64)
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """All lowest bytes, then all second ones and so on; high bytes that agree then compress well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(raw: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(raw, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _by_document(owner: np.ndarray, places: np.ndarray, ids: np.ndarray, checks: np.ndarray) -> tuple[bytes, ...]:
+    """``PLACES`` of the documents ``owner``, each with all its places in a row."""
+    first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+    counts = np.diff(np.r_[first, len(owner)]).astype(np.uint32)
+    return _planes(places.astype(np.uint32)), _planes(ids[owner[first]]), _planes(checks[owner[first]]), _planes(counts)
+
+
+def _documents_of(rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Places, the document of each as a number, and the documents' ids and checks."""
+    places, ids, checks, counts = (np.concatenate([_from_planes(raw, kind) for raw in rows[column]]) for column, kind in (
+        ("places", np.uint32), ("ids", np.int64), ("checks", np.uint32), ("counts", np.uint32)))
+    return places, np.repeat(np.arange(len(ids), dtype=np.int32), counts), ids, checks
+
+
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of each run of equal values."""
+    ends = np.flatnonzero(np.diff(values)) + 1
+    return list(zip([0, *ends.tolist()], [*ends.tolist(), len(values)])) if len(values) else []
+
+
 def _prefix_splits(docs: DataFrame, width: int, groups: int, sample_words: int, total_bytes: int) -> list[np.ndarray]:
     """For each length, the hashed prefixes that hold over a quarter of a group's share of suffixes.
 
@@ -90,40 +119,28 @@ def _groups_of(codes: np.ndarray, n: int, splits: list[np.ndarray], groups: int)
 def _suffix_blocks(width: int, groups: int, splits: list[np.ndarray], common: np.ndarray):
     """Documents to one row for each chunk of words and group.
 
-    Places are counted through a chunk and kept as a byte each beside the number
-    of places on every page of 256.  Seven bytes of a hash are enough, as hashes
-    meet only within a group.
+    Seven bytes of a hash are enough, as hashes meet only within a group.
     """
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = kept_by_worker("codes", WordCodes)
         held: list[tuple[int, int, np.ndarray]] = []
 
         def flush() -> pd.DataFrame:
-            starts = np.cumsum([0] + [len(c) for _, _, c in held])
-            hashes, places, group = [], [], []
-            for start, (_, _, codes) in zip(starts, held):
+            hashes, places, owner, group = [], [], [], []
+            for i, (_, _, codes) in enumerate(held):
                 own = window_hashes(codes, width)
-                if len(own):
-                    rest = ~_held(own, common)
-                    hashes.append(own[rest])
-                    places.append(start + np.flatnonzero(rest))
-                    group.append(_groups_of(codes, len(own), splits, groups)[rest])
-            ids = np.array([i for i, _, _ in held], np.int64).tobytes()
-            checks = np.array([c for _, c, _ in held], np.uint32).tobytes()
-            pages = int(starts[-1]) // PAGE + 1
-            rows = []
-            if hashes:
-                hashed, place, of = map(np.concatenate, (hashes, places, group))
-                order = np.argsort(of, kind="stable")
-                hashed, place, of = hashed[order], place[order], of[order]
-                for own in np.split(np.arange(len(of)), np.flatnonzero(np.diff(of)) + 1):
-                    if len(own):
-                        tails = np.ascontiguousarray(hashed[own]).view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
-                        rows.append((int(of[own[0]]), tails, (place[own] % PAGE).astype(np.uint8).tobytes(),
-                                     np.bincount(place[own] // PAGE, minlength=pages).astype(np.uint16).tobytes(),
-                                     ids, checks, starts.astype(np.uint32).tobytes()))
+                at = np.flatnonzero(~_held(own, common))
+                hashes.append(own[at])
+                places.append(at.astype(np.uint32))
+                owner.append(np.full(len(at), i, np.int32))
+                group.append(_groups_of(codes, len(own), splits, groups)[at])
+            ids, checks = np.array([i for i, _, _ in held], np.int64), np.array([c for _, c, _ in held], np.uint32)
+            order = np.argsort(np.concatenate(group), kind="stable")
+            hashed, place, doc, of = (np.concatenate(parts)[order] for parts in (hashes, places, owner, group))
+            tails = hashed.view(np.uint8).reshape(-1, 8)[:, :7]
+            rows = [(int(of[a]), tails[a:b].tobytes(), *_by_document(doc[a:b], place[a:b], ids, checks)) for a, b in _runs(of)]
             held.clear()
-            return pd.DataFrame(rows, columns=["grp", "tails", "low", "pages", "ids", "checks", "starts"])
+            return pd.DataFrame(rows, columns=["grp", "tails", "places", "ids", "checks", "counts"])
 
         words = 0
         for batch in batches:
@@ -142,36 +159,40 @@ def _suffix_blocks(width: int, groups: int, splits: list[np.ndarray], common: np
     return blocks
 
 
-def _repeated_leaves(rows: pd.DataFrame) -> pd.DataFrame:
-    """Leaves of one group that lie below a deep node and outside the node's first document."""
-    hashes, docs, places, owner = [], [], [], []
-    for i, r in enumerate(rows.itertuples(index=False)):
-        tails = np.zeros((len(r.tails) // 7, 8), np.uint8)
-        tails[:, :7] = np.frombuffer(r.tails, np.uint8).reshape(-1, 7)
-        counts = np.frombuffer(r.pages, np.uint16)
-        place = np.repeat(np.arange(len(counts)) * PAGE, counts) + np.frombuffer(r.low, np.uint8)
-        starts = np.frombuffer(r.starts, np.uint32)
-        hashes.append(tails.view(np.uint64).ravel())
-        places.append(place.astype(np.uint32))
-        docs.append(np.frombuffer(r.ids, np.int64)[np.searchsorted(starts, place, side="right") - 1])
-        owner.append(np.full(len(place), i, np.int32))
-    hashed, doc, place, of = map(np.concatenate, (hashes, docs, places, owner))
-    del hashes, docs, places, owner
-    order = np.argsort(hashed)
-    hashed, doc = hashed[order], doc[order]
-    node = np.flatnonzero(np.r_[True, hashed[1:] != hashed[:-1]])
-    first = np.repeat(np.minimum.reduceat(doc, node), np.diff(np.r_[node, len(doc)]))
-    again = order[doc > first]
-    out = []
-    for i in np.unique(of[again]):
-        r = rows.iloc[i]
-        starts, at = np.frombuffer(r.starts, np.uint32), np.sort(place[again[of[again] == i]])
-        owner_doc = np.searchsorted(starts, at, side="right") - 1
-        ids, checks = np.frombuffer(r.ids, np.int64), np.frombuffer(r.checks, np.uint32)
-        for own in np.split(np.arange(len(at)), np.flatnonzero(np.diff(owner_doc)) + 1):
-            d = owner_doc[own[0]]
-            out.append((ids[d], int(checks[d]), (at[own] - starts[d]).astype(np.uint32).tobytes()))
-    return pd.DataFrame(out, columns=["repeat_id", "repeat_check", "places"])
+def _repeated_leaves(buckets: int):
+    """Leaves of one group that lie below a deep node and outside the node's first document.
+
+    They are sent on in ``buckets`` of documents.
+    """
+    def leaves(rows: pd.DataFrame) -> pd.DataFrame:
+        tails = np.frombuffer(b"".join(rows["tails"]), np.uint8).reshape(-1, 7)
+        hashed = np.zeros((len(tails), 8), np.uint8)
+        hashed[:, :7] = tails
+        hashed = hashed.view(np.uint64).ravel()
+        places, owner, ids, checks = _documents_of(rows)
+        order = np.argsort(hashed)
+        hashed, doc = hashed[order], ids[owner[order]]
+        node = np.flatnonzero(np.r_[True, hashed[1:] != hashed[:-1]])
+        first = np.repeat(np.minimum.reduceat(doc, node), np.diff(np.r_[node, len(doc)]))
+        again = np.sort(order[doc > first])
+        bucket = (mix(ids.view(np.uint64) + checks) % np.uint64(buckets)).astype(np.int32)[owner[again]]
+        again, bucket = again[np.argsort(bucket, kind="stable")], np.sort(bucket)
+        out = [(int(bucket[a]), *_by_document(owner[again[a:b]], places[again[a:b]], ids, checks)) for a, b in _runs(bucket)]
+        return pd.DataFrame(out, columns=["bucket", "places", "ids", "checks", "counts"])
+    return leaves
+
+
+def _marks(rows: pd.DataFrame) -> pd.DataFrame:
+    """One row for each document of a bucket, with its places from all groups."""
+    places, owner, ids, checks = _documents_of(rows)
+    order = np.lexsort((checks, ids))
+    same = np.cumsum(np.r_[False, (np.diff(ids[order]) != 0) | (np.diff(checks[order].astype(np.int64)) != 0)])
+    number = np.empty(len(ids), np.int64)
+    number[order] = same
+    by_document = np.argsort(number[owner], kind="stable")
+    places, owner = places[by_document], owner[by_document]
+    out = [(int(ids[owner[a]]), int(checks[owner[a]]), np.unique(places[a:b]).tobytes()) for a, b in _runs(number[owner])]
+    return pd.DataFrame(out, columns=["repeat_id", "repeat_check", "repeat_places"])
 
 
 def _common_windows(docs: DataFrame, width: int, common: np.ndarray) -> dict[int, int]:
@@ -203,7 +224,7 @@ def _cut(raw: bytes, gone: np.ndarray) -> str:
     return b"".join(out).decode()
 
 
-def remove_repeats(docs: DataFrame, width: int = 13, group_words: int = 3_000_000,
+def remove_repeats(docs: DataFrame, width: int = 13, group_words: int = 1_500_000,
                    sample_words: int = 1_000_000) -> DataFrame:
     """``docs`` without the words of passages that a document with a smaller id holds.
 
@@ -223,9 +244,10 @@ def remove_repeats(docs: DataFrame, width: int = 13, group_words: int = 3_000_00
     splits = _prefix_splits(docs, width, groups, sample_words, total_bytes) if groups > 1 else [np.empty(0, np.uint64)] * width
     common = splits[-1]
     firsts = _common_windows(docs, width, common) if len(common) else {}
-    blocks = docs.select("doc_id", "text").mapInPandas(_suffix_blocks(width, groups, splits, common), SUFFIXES)
-    leaves = blocks.groupBy("grp").applyInPandas(_repeated_leaves, "repeat_id long, repeat_check long, places binary")
-    marks = stored(leaves.groupBy("repeat_id", "repeat_check").agg(F.collect_list("places").alias("repeat_places")), "repeats")
+    blocks = docs.select("doc_id", "text").mapInPandas(
+        _suffix_blocks(width, groups, splits, common), f"grp int, tails binary, {PLACES}")
+    leaves = blocks.groupBy("grp").applyInPandas(_repeated_leaves(groups), f"bucket int, {PLACES}")
+    marks = stored(leaves.groupBy("bucket").applyInPandas(_marks, "repeat_id long, repeat_check long, repeat_places binary"), "repeats")
     return _shortened(docs, marks, width, common, firsts)
 
 
@@ -239,7 +261,7 @@ def _shortened(docs: DataFrame, marks: DataFrame, width: int, common: np.ndarray
             for doc_id, text, places in zip(_ids(batch["doc_id"]), batch["text"], batch["repeat_places"]):
                 raw = _text(text)
                 words = raw.split()
-                starts = [np.frombuffer(p, np.uint32) for p in places] if places is not None else []
+                starts = [np.frombuffer(places, np.uint32)] if places is not None else []
                 if len(common) and len(words) >= width:
                     own = window_hashes(cache.of(words), width)
                     at = np.flatnonzero(_held(own, common))
