@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,7 +118,7 @@ def cell_table_catalog(spark: SparkSession, root: str) -> DataFrame:
 def _refused(action) -> bool:
     try:
         action()
-    except Exception:
+    except AnalysisException:
         return True
     return False
 
