@@ -125,20 +125,33 @@ def current_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("is_current")).select(*CELL_KEY, "version", "value")
 
 
-def get_cells(cells: DataFrame, row_keys: Sequence[str] | DataFrame | None = None,
-              family: str | None = None, qualifier: str | None = None) -> DataFrame:
-    """Newest value of each column of the chosen rows, optionally one family or column."""
-    cur = current_cells(cells)
+def choose_cells(cells: DataFrame, row_keys: Sequence[str] | DataFrame | None = None,
+                 family: str | None = None, qualifier: str | None = None) -> DataFrame:
+    """Cells of the chosen rows, optionally of one family or column."""
     if family is not None:
-        cur = cur.where(F.col("family") == family)
+        cells = cells.where(F.col("family") == family)
     if qualifier is not None:
-        cur = cur.where(F.col("qualifier") == qualifier)
+        cells = cells.where(F.col("qualifier") == qualifier)
     if row_keys is not None:
         keys = row_keys if isinstance(row_keys, DataFrame) else cells.sparkSession.createDataFrame(
             [(k,) for k in row_keys], "row_key string")
-        keys = keys.select("row_key").distinct()
-        cur = cur.join(keys, "row_key", "left_semi")
-    return cur
+        cells = cells.join(keys.select("row_key").distinct(), "row_key", "left_semi")
+    return cells
+
+
+def get_cells(cells: DataFrame, row_keys: Sequence[str] | DataFrame | None = None,
+              family: str | None = None, qualifier: str | None = None) -> DataFrame:
+    """Newest value of each column of the chosen rows, optionally one family or column."""
+    return choose_cells(current_cells(cells), row_keys, family, qualifier)
+
+
+def read_versions(cells: DataFrame, versions: int = 2, at: int | None = None) -> DataFrame:
+    """The highest ``versions`` versions of each column with their rank, or only version ``at``."""
+    if versions < 1:
+        raise ValueError("versions must be at least 1")
+    rank = F.row_number().over(Window.partitionBy(*CELL_KEY).orderBy(F.col("version").desc()))
+    ranked = cells.select(*CELL_KEY, "version", "value", rank.alias("version_rank"))
+    return ranked.where(F.col("version_rank") <= versions if at is None else F.col("version") == at)
 
 
 def scan_rows(cells: DataFrame, columns: Sequence[tuple[str, str]], start: str = "",

@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.cells import (apply_cell_log, copy_columns, get_cells, load_cells,
-                                       scan_rows)
+from emberline.operators.cells import (apply_cell_log, choose_cells, copy_columns, get_cells, load_cells,
+                                       read_versions, scan_rows)
 from emberline.operators.windows import sequence_positions
 from emberline.session import work_path
 from emberline.sources.tables import read_table
@@ -87,6 +87,12 @@ def cell_get_rows(spark: SparkSession, root: str, row_keys=None, family: str | N
     return get_cells(_applied(spark, root), row_keys, family, qualifier)
 
 
+def cell_read_versions(spark: SparkSession, root: str, row_keys=None, family: str | None = None,
+                       qualifier: str | None = None, versions: int = 2, at: int | None = None) -> DataFrame:
+    """Several versions of each chosen column, or the cells of exactly one version."""
+    return read_versions(choose_cells(_applied(spark, root), row_keys, family, qualifier), versions, at)
+
+
 def cell_scan_rows(spark: SparkSession, root: str, start: str = "", stop: str | None = None) -> DataFrame:
     return ranked_scan(_applied(spark, root), start, stop)
 

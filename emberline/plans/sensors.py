@@ -336,14 +336,16 @@ def compact_readings(readings: DataFrame) -> DataFrame:
                       F.col("b.recv_ms").alias("recv_ms"))
 
 
-def daily_max_sum(readings: DataFrame, zero: float = 0.0) -> DataFrame:
-    """Two-level aggregate: daily maxima per sensor, then their sum plus ``zero``."""
+def daily_max_sum(readings: DataFrame, zero: float | None = None) -> DataFrame:
+    """Two-level aggregate: each sensor's daily maxima, then their sum.
+
+    A given ``zero`` takes part in each day's maximum.
+    """
     daily = (_known(readings)
              .groupBy("sensor_id", epoch_day("ts").alias("day"))
-             .agg(F.max("temperature").alias("m")))
-    total = F.sum("m") + F.lit(zero)
+             .agg(F.greatest(F.max("temperature"), F.lit(zero).cast("double")).alias("m")))
     return daily.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("days"),
-                                          total.cast("double").alias("sum_of_daily_max"))
+                                          F.sum("m").alias("sum_of_daily_max"))
 
 
 def mean_temperature(readings: DataFrame) -> DataFrame:
