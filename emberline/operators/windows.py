@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberline.session import work_path
+
 _AGG = {"max": F.max, "min": F.min, "sum": F.sum}
 
 
@@ -87,6 +89,24 @@ def sequence_positions(df: DataFrame, *, keys: Sequence[str], order: Sequence[Co
                           bucket=bucket, keys=keys, inclusive=True, out=out)
 
 
+def stored_ranks(df: DataFrame, *, order: Sequence[Column], keys: Sequence[str] = (), out: str = "rank") -> DataFrame:
+    """Write ``df`` once, in ranges of the ranking order, and return it with each row's rank in its key.
+
+    Ranges hold about equally many rows whatever their values, so no key and no
+    frequent value is ranked by a single task, and ``df`` is computed only once.
+    ``order`` must be unique within a key.
+    """
+    path = work_path(df.sparkSession, "ranked")
+    df.repartitionByRange(*keys, *order).withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    rows = df.sparkSession.read.parquet(path)
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*keys, "__part").agg(F.count(F.lit(1)).alias("__rows")).withColumn(
+        "__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    within = F.row_number().over(Window.partitionBy(*keys, "__part").orderBy(*order))
+    joined = join_null_safe(rows.withColumn("__within", within), parts.drop("__rows"), [*keys, "__part"])
+    return joined.withColumn(out, F.col("__within") + F.col("__before")).drop("__part", "__within", "__before")
+
+
 def neighbor_blocks(df: DataFrame, *, pos: str, before: int = 1, after: int = 0,
                     block_rows: int = 1 << 16) -> DataFrame:
     """Prepare fixed-size frames over consecutive positions ``pos`` (1, 2, ...).
@@ -158,31 +178,24 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def running_arg_extreme(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                        value: str, carry: Sequence[str], fn: str = "max",
-                        tie_rank: Column | None = None, out: str = "arg",
-                        bucket: Column | None = None) -> DataFrame:
+                        value: str, carry: Sequence[str], tie_rank: Column, fn: str = "max",
+                        out: str = "arg", bucket: Column | None = None) -> DataFrame:
     """Rolling maxBy/minBy: the whole row holding the extreme so far.
 
-    ``out`` is a struct of ``value`` and the ``carry`` columns of the winning
-    row.  ``tie_rank`` (smaller wins) decides between equal values; by default
-    the earliest row is meant and the caller passes its arrival rank.
+    ``out`` is a struct of the number ``value`` (as ``v``) and the ``carry``
+    columns of the winning row.  Of equal values, the one with the smallest
+    ``tie_rank`` wins; its arrival rank makes that the earliest.
     """
-    tie = tie_rank if tie_rank is not None else F.lit(0)
-    if fn == "max":
-        packed = F.when(F.col(value).isNotNull(),
-                        F.struct(F.col(value).alias("v"), (-tie).alias("t"),
-                                 *[F.col(c) for c in carry]))
-    else:
-        packed = F.when(F.col(value).isNotNull(),
-                        F.struct(F.col(value).alias("v"), tie.alias("t"),
-                                 *[F.col(c) for c in carry]))
+    least = F.col(value) if fn == "min" else -F.col(value)
+    packed = F.when(F.col(value).isNotNull(),
+                    F.struct(least.alias("k"), tie_rank.alias("t"), F.col(value).alias("v"), *carry))
     if bucket is not None:
-        res = blocked_prefix(df, value=packed, fn=fn, order=order, bucket=bucket, keys=keys,
+        res = blocked_prefix(df, value=packed, fn="min", order=order, bucket=bucket, keys=keys,
                              inclusive=True, out=out)
     else:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        res = df.withColumn(out, _AGG[fn](packed).over(w))
-    return res
+        res = df.withColumn(out, F.min(packed).over(w))
+    return res.withColumn(out, F.col(out).dropFields("k", "t"))
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[Column],

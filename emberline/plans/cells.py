@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emberline.operators.cells import (apply_cell_log, choose_cells, copy_columns, get_cells, load_cells,
                                        read_versions, scan_rows)
-from emberline.operators.windows import sequence_positions
+from emberline.operators.windows import stored_ranks
 from emberline.session import work_path
 from emberline.sources.tables import read_table
 
@@ -28,8 +28,7 @@ MEMBER_COLUMNS = ["age", "gender", "occupation", "zip"]
 
 def ranked_scan(cells: DataFrame, start: str = "", stop: str | None = None) -> DataFrame:
     rows = scan_rows(cells, SCAN_COLUMNS, start, stop)
-    ranked = sequence_positions(rows, keys=[], order=[F.col("row_key").asc()],
-                                bucket=F.substring("row_key", 1, 8), out="key_rank")
+    ranked = stored_ranks(rows, order=[F.col("row_key").asc()], out="key_rank")
     return ranked.select("row_key", *[q for _, q in SCAN_COLUMNS],
                          F.col("key_rank").cast("int").alias("key_rank"))
 

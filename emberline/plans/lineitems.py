@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.joins import lookup_join
-from emberline.operators.windows import sequence_positions, top_n_per_group
+from emberline.operators.windows import stored_ranks, top_n_per_group
 from emberline.sources.tables import read_table
 
 
@@ -30,13 +30,9 @@ def purchase_summary(lineitem: DataFrame, orders: DataFrame, part: DataFrame) ->
     agg = p.rollup("product").agg(F.count_distinct("buyer").alias("buyers"),
                                   F.count(F.lit(1)).alias("purchases"),
                                   revenue.alias("revenue"), F.grouping_id().alias("gid"))
-    products = agg.where(F.col("gid") == 0)
-    ranked = sequence_positions(
-        products, keys=[], order=[F.col("purchases").desc(), F.col("product").asc()],
-        bucket=-F.floor(F.log2(F.col("purchases").cast("double") + 1) * 16), out="rank")
-    total = agg.where(F.col("gid") == 1).withColumn("rank", F.lit(None).cast("bigint"))
-    cols = ["product", "buyers", "purchases", "revenue", F.col("rank").cast("int").alias("rank")]
-    return ranked.select(*cols).unionByName(total.select(*cols))
+    ranked = stored_ranks(agg, keys=["gid"], order=[F.col("purchases").desc(), F.col("product").asc()])
+    return ranked.select("product", "buyers", "purchases", "revenue",
+                         F.when(F.col("gid") == 0, F.col("rank")).cast("int").alias("rank"))
 
 
 def top_lines_per_order(lineitem: DataFrame, n: int = 2) -> DataFrame:

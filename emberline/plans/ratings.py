@@ -6,11 +6,13 @@ fact table, where a member may rate a title again and exact repeats occur.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.operators.joins import lookup_join
-from emberline.operators.windows import sequence_positions
+from emberline.operators.windows import stored_ranks
 from emberline.sources.tables import read_table
 
 # Year given to titles whose release date does not end in four digits.
@@ -126,45 +128,10 @@ def fold_with_seed(ratings: DataFrame, zero: int = 0, shards: int = 1) -> DataFr
     return ratings.agg(total.cast("bigint").alias("total"))
 
 
-def dense_ids(df: DataFrame, col: str, out: str, block: int = 1 << 14) -> DataFrame:
-    """Map distinct values of an integer id column to dense 1-based ints, in id order.
-
-    Positions are computed in blocks of the id range, so no task ranks all ids.
-    """
-    ids = df.select(col).distinct()
-    return sequence_positions(ids, keys=[], order=[F.col(col).asc()],
-                              bucket=F.floor(F.col(col) / block), out=out).select(
-        col, F.col(out).cast("int").alias(out))
-
-
-INT_SPAN = (1 << 31) - 2
-
-
-def int_id_mapping(df: DataFrame, col: str, out: str) -> tuple[DataFrame | None, int | None]:
-    """How to turn a BIGINT id column into the int ids ALS needs.
-
-    When the ids span fewer than 2^31 values, ``id - min`` is an exact
-    mapping that needs no join: returns (None, min).  Otherwise returns the
-    dense mapping table from ``dense_ids`` and None.
-    """
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
-    if lo is not None and hi - lo <= INT_SPAN:
-        return None, lo
-    return dense_ids(df, col, out), None
-
-
-def _to_int(df: DataFrame, col: str, out: str, mapping: tuple[DataFrame | None, int | None]) -> DataFrame:
-    table, lo = mapping
-    if table is None:
-        return df.withColumn(out, (F.col(col) - F.lit(lo)).cast("int"))
-    return df.join(table, col)
-
-
-def _from_int(df: DataFrame, col: str, out: str, mapping: tuple[DataFrame | None, int | None]) -> DataFrame:
-    table, lo = mapping
-    if table is None:
-        return df.withColumn(col, F.col(out).cast("bigint") + F.lit(lo))
-    return df.join(table, out)
+def dense_ids(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Map distinct values of an integer id column to dense 1-based ints, in id order."""
+    ids = df.select(col).where(F.col(col).isNotNull()).distinct()
+    return stored_ranks(ids, order=[F.col(col).asc()], out=out).select(col, F.col(out).cast("int").alias(out))
 
 
 def fit_centered_als(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
@@ -192,28 +159,31 @@ class _Centred:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(df).withColumn("prediction", F.col("prediction") + F.lit(self.mu))
 
-    def recommendForAllUsers(self, n: int) -> DataFrame:
-        return self.model.recommendForAllUsers(n)
+    def recommend(self, users: DataFrame, n: int) -> DataFrame:
+        return self.model.recommendForUserSubset(users, n)
 
 
 def recommend_titles(ratings: DataFrame, titles: DataFrame, k: int = 10, rank: int = 10,
                      max_iter: int = 10, reg: float = 0.1, seed: int = 7) -> DataFrame:
     """Top-k unrated titles per member from an ALS matrix-factorisation model.
 
-    The model asks for k plus the largest number of titles any member rated,
-    which guarantees k unrated titles among them; rated titles are removed.
+    A member needs k titles beyond those rated.  Members are asked for in groups,
+    by the power of two above their number of rated titles, so that one who rated
+    nearly everything doesn't lengthen the lists of all others.
     """
-    users = int_id_mapping(ratings, "viewer_id", "u")
-    items = int_id_mapping(ratings, "title_id", "i")
+    users, items = dense_ids(ratings, "viewer_id", "u"), dense_ids(ratings, "title_id", "i")
     latest = ratings.groupBy("viewer_id", "title_id").agg(
         F.max_by("rating", F.col("ts")).cast("float").alias("r"))
-    train = _to_int(_to_int(latest, "viewer_id", "u", users), "title_id", "i", items)
+    train = latest.join(users, "viewer_id").join(items, "title_id")
     model = fit_centered_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed)
-    most_rated = latest.groupBy("viewer_id").count().select(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_rated))
-    flat = recs.select("u", F.posexplode("recommendations").alias("p", "rec")).select(
+    rated = train.groupBy("u").agg(F.ceil(F.log2(F.count(F.lit(1)).cast("double"))).cast("int").alias("power"))
+    lists = [model.recommend(rated.where(F.col("power") == p).select("u"), k + (1 << p))
+             for (p,) in rated.select("power").distinct().orderBy("power").collect()]
+    if not lists:
+        lists = [model.recommend(rated.select("u"), k)]
+    flat = reduce(DataFrame.union, lists).select("u", F.explode("recommendations").alias("rec")).select(
         "u", F.col("rec.i").alias("i"), F.col("rec.rating").cast("double").alias("score"))
-    flat = _from_int(_from_int(flat, "viewer_id", "u", users), "title_id", "i", items)
+    flat = flat.join(users, "u").join(items, "i")
     unrated = flat.join(latest.select("viewer_id", "title_id"), ["viewer_id", "title_id"], "left_anti")
     w = Window.partitionBy("viewer_id").orderBy(F.col("score").desc(), F.col("title_id").asc())
     top = unrated.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

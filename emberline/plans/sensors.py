@@ -75,10 +75,9 @@ def late_readings(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "late")
 
 
-def window_min(readings: DataFrame, size: int = 5, delay: int = 2,
-               lateness: int = 60) -> DataFrame:
-    """Final coldest reading per sensor and tumbling window, late readings excluded."""
-    kept = lateness_classes(readings, size, delay, lateness).where(F.col("status") != "late")
+def window_min(classified: DataFrame, size: int = 5) -> DataFrame:
+    """Final coldest reading per sensor and tumbling window of readings with their status; late ones are excluded."""
+    kept = classified.where(F.col("status") != "late")
     coldest = F.min(F.when(F.col("temperature").isNotNull(),
                            F.struct("temperature", "recv_ms", "ts")))
     agg = (kept.groupBy("sensor_id", tumbling_start("ts", size).alias("window_start"))
@@ -362,12 +361,19 @@ def _readings(spark, root):
     return read_table(spark, root, "sensor_readings")
 
 
+def _with_late_output(spark: SparkSession, root: str) -> DataFrame:
+    """All readings with their status, after the late ones were written to a folder of their own."""
+    classified = lateness_classes(_readings(spark, root))
+    late_readings(classified).write.parquet(work_path(spark, "late_readings"))
+    return classified
+
+
 def sensor_lateness_classes(spark: SparkSession, root: str) -> DataFrame:
-    return lateness_classes(_readings(spark, root))
+    return _with_late_output(spark, root)
 
 
 def sensor_window_min(spark: SparkSession, root: str) -> DataFrame:
-    return window_min(_readings(spark, root))
+    return window_min(_with_late_output(spark, root))
 
 
 def sensor_sliding_window_stats(spark: SparkSession, root: str) -> DataFrame:

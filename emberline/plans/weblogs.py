@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from emberline.functions.fixed_width import extract_fixed_width
 from emberline.functions.text import strip_trailing
 from emberline.functions.time import ACCESS_LOG_TIME_FORMAT, parse_utc, utc_date, utc_hour
-from emberline.operators.windows import sequence_positions
+from emberline.operators.windows import stored_ranks
 from emberline.session import work_path
 from emberline.sinks.files import write_routed, write_sorted_buckets, write_text
 from emberline.sources.tables import read_table
@@ -147,13 +147,10 @@ def phone_bucket(phone: Column | str = "phone") -> Column:
 def traffic_buckets(lines: DataFrame) -> DataFrame:
     """Totals per phone with prefix bucket and rank by total descending in the bucket.
 
-    The rank is an exact position computed in blocks of similar totals
-    (log scale), so a heavy bucket is not ranked by a single task.
+    The totals are computed once and ranked in equal ranges.
     """
     totals = traffic_totals(lines).withColumn("bucket", phone_bucket())
-    order = [F.col("total").desc(), F.col("phone").asc()]
-    block = -F.floor(F.log2(F.col("total").cast("double") + 1) * 16)
-    ranked = sequence_positions(totals, keys=["bucket"], order=order, bucket=block, out="rank")
+    ranked = stored_ranks(totals, keys=["bucket"], order=[F.col("total").desc(), F.col("phone").asc()])
     return ranked.select("phone", "up", "down", "total", "bucket", F.col("rank").cast("int"))
 
 

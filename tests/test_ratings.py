@@ -67,7 +67,7 @@ def test_terms_with_dashes_stay_intact(spark):
     assert got == {"a--b": [(1, 2)], "c": [(1, 1), (2, 1)]}
 
 
-def test_recommendations_beat_the_mean_on_held_out_ratings(spark, sf001):
+def test_recommendations_are_new_to_the_member(spark, sf001):
     ratings = read_table(spark, sf001, "ratings")
     titles = read_table(spark, sf001, "titles")
     recs = rt.recommend_titles(ratings, titles, k=5)
@@ -98,12 +98,16 @@ def test_centred_als_beats_the_mean_on_held_out_tastes(spark):
     assert rmse < 0.5 * base
 
 
-def test_int_ids_are_exact_for_narrow_and_wide_ranges(spark):
-    narrow = spark.createDataFrame([(10**12 + 5,), (10**12 + 9,)], "v bigint")
-    table, lo = rt.int_id_mapping(narrow, "v", "x")
-    assert table is None and lo == 10**12 + 5
-    wide = spark.createDataFrame([(1,), (1 << 40,), (1 << 40,)], "v bigint")
-    table, lo = rt.int_id_mapping(wide, "v", "x")
-    assert lo is None and sorted(tuple(r) for r in table.collect()) == [(1, 1), (1 << 40, 2)]
-    back = rt._from_int(rt._to_int(wide, "v", "x", (table, lo)).drop("v"), "v", "x", (table, lo))
-    assert sorted(r.v for r in back.collect()) == [1, 1 << 40, 1 << 40]
+def test_int_ids_are_dense_for_any_range(spark):
+    ids = spark.createDataFrame([(-(1 << 60),), (5,), (5,), (1 << 60,), (None,)], "v bigint")
+    got = {r.v: r.x for r in rt.dense_ids(ids, "v", "x").collect()}
+    assert got == {-(1 << 60): 1, 5: 2, 1 << 60: 3}
+
+
+def test_every_member_gets_new_titles_beside_one_who_rated_nearly_all(spark):
+    rows = [(1, t, 1 + t % 5, t) for t in range(1, 39)] + [(u, u + t, 1 + (u * t) % 5, t) for u in range(2, 12) for t in range(3)]
+    ratings = spark.createDataFrame(rows + [(2, 39, 5, 1), (3, 40, 4, 1)], "viewer_id bigint, title_id bigint, rating int, ts bigint")
+    titles = ratings.selectExpr("title_id", "'name' as name").distinct()
+    recs = rt.recommend_titles(ratings, titles, k=5, max_iter=2)
+    assert recs.join(ratings, ["viewer_id", "title_id"], "left_semi").isEmpty()
+    assert {r.viewer_id: r["count"] for r in recs.groupBy("viewer_id").count().collect()} == {1: 2} | {u: 5 for u in range(2, 12)}

@@ -108,3 +108,20 @@ def test_split_hot_keys_partitions_rows(spark):
     normal, hot = ow.split_hot_keys(df, ["k"], 2)
     assert sorted(r.k for r in hot.collect()) == ["a"] * 5
     assert sorted(r.k for r in normal.collect()) == ["b", "b", "c"]
+
+
+def test_ranks_in_ranges_equal_plain_ranks(spark):
+    rows = [(k, (i * 37) % 101, i) for k in ("a", None) for i in range(200 if k else 7)]
+    df = spark.createDataFrame(rows, "k string, v int, i int").repartition(6)
+    order = [F.col("v").desc(), F.col("i").asc()]
+    got = {(r.k, r.i): r["rank"] for r in ow.stored_ranks(df, keys=["k"], order=order).collect()}
+    want = {(k, i): n for key in ("a", None) for n, (k, _, i) in enumerate(
+        sorted((r for r in rows if r[0] == key), key=lambda r: (-r[1], r[2])), 1)}
+    assert got == want
+
+
+def test_running_extreme_keeps_the_earliest_of_equal_values(spark):
+    df = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 5.0), ("a", 3, 4.0), ("a", 4, 6.0)], "k string, n int, v double")
+    for fn, want in (("max", [1, 1, 1, 4]), ("min", [1, 1, 3, 3])):
+        res = ow.running_arg_extreme(df, ["k"], [F.col("n").asc()], "v", ["n"], F.col("n"), fn)
+        assert [r.arg.n for r in res.orderBy("n").collect()] == want
