@@ -32,8 +32,8 @@ def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def one_of_similar_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    kept = link_documents(docs).where("kept").select(F.col("doc_id").alias("kept_id"))
+    """The document with the smallest id of each group whose runs of five words are 80 % alike."""
+    kept = link_documents(docs, width=5).where("kept").select(F.col("doc_id").alias("kept_id"))
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
 
 

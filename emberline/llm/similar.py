@@ -1,6 +1,6 @@
 """Near-duplicate documents by fast similarity sketches, banding and exact comparison.
 
-A document is the set of its distinct runs of four words.  Its sketch has 256
+A document is the set of its distinct runs of words, four unless told otherwise.  Its sketch has 256
 coordinates.  In each round every member of the set is hashed to one coordinate,
 and a coordinate keeps the smallest hash of the first round that reaches it.  The
 last rounds serve one coordinate each, so all are filled.  Two sketches agree in a
@@ -74,21 +74,25 @@ def set_id(members: np.ndarray) -> int:
     return int(mix(mix(members ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0])
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cache = kept_by_worker("codes", WordCodes)
-    for batch in batches:
-        sets = [shingles(t if isinstance(t, str) else None, cache) for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
-                            "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
-                            "bands": [bands(sketch(s)) if len(s) else None for s in sets]})
+def _signatures(width: int):
+    def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cache = kept_by_worker("codes", WordCodes)
+        for batch in batches:
+            sets = [shingles(t if isinstance(t, str) else None, cache, width) for t in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
+                                "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
+                                "bands": [bands(sketch(s)) if len(s) else None for s in sets]})
+    return signatures
 
 
-def _full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cache = kept_by_worker("codes", WordCodes)
-    for batch in batches:
-        sets = [s for t in batch["text"] if len(s := shingles(t if isinstance(t, str) else None, cache))]
-        yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "members": [s.tobytes() for s in sets],
-                            "coordinates": [sketch(s).astype(np.uint8).tobytes() for s in sets]})
+def _full_sets(width: int):
+    def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cache = kept_by_worker("codes", WordCodes)
+        for batch in batches:
+            sets = [s for t in batch["text"] if len(s := shingles(t if isinstance(t, str) else None, cache, width))]
+            yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "members": [s.tobytes() for s in sets],
+                                "coordinates": [sketch(s).astype(np.uint8).tobytes() for s in sets]})
+    return full_sets
 
 
 def _tree(ids: np.ndarray, block: np.ndarray, members: list[np.ndarray], coordinates: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -145,7 +149,7 @@ def _cluster_links(percent: int):
     return links
 
 
-def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, block_rows: int, block_bytes: int) -> DataFrame:
+def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, width: int, block_rows: int, block_bytes: int) -> DataFrame:
     """``(node, root)`` of sets linked directly or through others.
 
     Small clusters share tasks.  One with more than ``block_rows`` sets, or
@@ -164,7 +168,7 @@ def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, block_row
     sizes = clustered.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / block_rows, F.sum("n") * 8 / block_bytes)).alias("blocks"))
     texts = docs.select("text", F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id")).join(
         clustered.select("doc_id").distinct().hint("merge"), "doc_id")
-    sets = stored(texts.select("text").mapInPandas(_full_sets, "set_id long, members binary, coordinates binary"), "full-sets")
+    sets = stored(texts.select("text").mapInPandas(_full_sets(width), "set_id long, members binary, coordinates binary"), "full-sets")
     shares = max(1, round((clustered.agg(F.sum("n")).first()[0] or 0) * 8 / block_bytes))
     placed = (clustered.select("set_id", "cluster").join(sizes, "cluster")
               .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks"))
@@ -177,18 +181,18 @@ def _linked_sets(signatures: DataFrame, docs: DataFrame, percent: int, block_row
     return connected_components(links)
 
 
-def link_documents(docs: DataFrame, percent: int = 80, block_rows: int = 2000, block_bytes: int = 16_000_000) -> DataFrame:
+def link_documents(docs: DataFrame, percent: int = 80, width: int = 4, block_rows: int = 2000, block_bytes: int = 16_000_000) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs``.
 
-    Documents are linked if their sets share at least ``percent`` of a hundred of
-    all runs that either holds.  ``component_id`` is the smallest ``doc_id``
+    Documents are linked if their sets of runs of ``width`` words share at least
+    ``percent`` of a hundred of all runs that either holds.  ``component_id`` is the smallest ``doc_id``
     reached through links, and null only if no row reached has an id.  A text
     that is null or has no words has an empty set and is linked with nothing.
     Equal sets are compared once, whatever the number of their documents.
     """
     own = docs.select("doc_id", "text")
-    signatures = stored(own.mapInPandas(_signatures, "doc_id long, n_shingles long, set_id long, bands array<long>"), "signatures")
-    roots = _linked_sets(signatures, own, percent, block_rows, block_bytes)
+    signatures = stored(own.mapInPandas(_signatures(width), "doc_id long, n_shingles long, set_id long, bands array<long>"), "signatures")
+    roots = _linked_sets(signatures, own, percent, width, block_rows, block_bytes)
     smallest = signatures.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     known = stored(smallest.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                    .withColumn("root", F.coalesce("root", "set_id")), "set-roots")
