@@ -22,8 +22,9 @@ from emberline.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that can be told; null texts and texts without letters go."""
-    return identify_language(docs, labelled_sample(docs)).where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    """Documents in some language; only null texts and texts without letters go, also if no document is labelled."""
+    told = (F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return identify_language(docs, labelled_sample(docs)).where(told).select(*docs.columns)
 
 
 def one_of_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.sources.tables import read_table
@@ -63,7 +63,8 @@ class PhraseReader:
         self.symbol = np.ones(0x110000, np.int32)
         self.symbol[seen] = np.arange(2, len(seen) + 2)
         self.symbol[0] = 0
-        self.weight = [np.log2(max(2, len(joined[lang]))) for lang in self.languages]
+        # A phrase costs no less than a single character, or a language with little labelled text would win everywhere.
+        self.weight = [np.log2(max(self.symbols, len(joined[lang]))) for lang in self.languages]
         self.tables = [self._table(suffix_automaton(self.symbol[joined[lang]].tolist())) for lang in self.languages]
 
     def _table(self, moves: list[dict[int, int]]) -> np.ndarray:
@@ -110,13 +111,22 @@ class PhraseReader:
         return out
 
 
-def labelled_sample(docs: DataFrame, texts_per_language: int = 24, longest: int = 3000) -> dict[str, list[str]]:
-    """Whole labelled texts of at most ``longest`` characters, a fixed number for each language."""
-    rows = docs.where(F.col("lang").isNotNull() & F.char_length("text").between(200, longest)).select("lang", "text", "doc_id")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"))
+def labelled_sample(docs: DataFrame, characters: int = 36_000, longest: int = 3000) -> dict[str, list[str]]:
+    """Labelled passages of every language: about ``characters`` in all, or all there are.
+
+    A text of any length serves; a long one gives ``longest`` characters from its
+    middle.  Copies of a text count once.
+    """
+    start = F.greatest(F.lit(1), ((F.char_length("text") - longest) / 2).cast("int"))
+    texts = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
+        "lang", F.pmod(F.xxhash64("text"), F.lit(1 << 40)).alias("place"), F.substr("text", start, F.lit(longest)).alias("text"))
+    held = texts.select("lang", "place", F.char_length("text").alias("n")).distinct().groupBy("lang").agg(F.sum("n").alias("held"))
+    some = texts.join(F.broadcast(held), "lang").where(F.col("place").cast("double") * F.col("held") < 2.0 * characters * (1 << 40))
     found: dict[str, list[str]] = {}
-    for row in rows.withColumn("n", F.row_number().over(order)).where(F.col("n") <= texts_per_language).collect():
-        found.setdefault(row["lang"], []).append(row["text"])
+    for row in sorted(some.select("lang", "place", "text").distinct().collect()):
+        own = found.setdefault(row["lang"], [])
+        if sum(map(len, own)) < characters:
+            own.append(row["text"])
     return found
 
 

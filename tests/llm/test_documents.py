@@ -124,6 +124,24 @@ def test_languages_of_unseen_texts(spark, documents):
     assert {r.lang_pred for r in language.identify_language(documents, {}).collect()} == {"und"}
 
 
+def test_languages_are_learned_from_short_and_long_texts(spark, documents):
+    """Posts and books made up for the test; the two words of Italian must not win other texts."""
+    english, german = (PROSE[lang].split() for lang in ("en", "de"))
+    posts = [" ".join(english[i:i + 6]) for i in range(len(english) - 5)]
+    book = " ".join(german[i * 7 % len(german)] for i in range(3000))
+    rows = [*((i, p, "en", "a", 1) for i, p in enumerate(posts)), (100, book, "de", "a", 1), (101, "ciao bella", "it", "a", 1), (102, "12", "xx", "a", 1)]
+    sample = language.labelled_sample(spark.createDataFrame(rows, documents.schema))
+    assert sorted(sample["en"]) == sorted(posts) and [len(t) for t in sample["de"]] == [3000] and sorted(sample) == ["de", "en", "it"]
+    got = {r.doc_id: r.lang_pred for r in language.identify_language(documents, sample).where("doc_id < 24").collect()}
+    assert got == {r[0]: r[2] for r in ROWS if r[0] is not None and r[0] < 24}
+
+
+def test_labelled_sample_is_bounded(spark, documents):
+    rows = [(i, f"word{i} " * 500, "en", "a", 1) for i in range(4000)]
+    sample = language.labelled_sample(spark.createDataFrame(rows, documents.schema), characters=15_000)
+    assert 9000 < sum(map(len, sample["en"])) < 18_000
+
+
 def test_suffix_automaton_accepts_exactly_the_parts_of_a_text():
     text = [1, 2, 1, 1, 2, 3, 1, 2]
     moves = language.suffix_automaton(text)

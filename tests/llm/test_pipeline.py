@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,8 @@ def test_texts_that_differ_in_more_than_a_fifth_of_their_runs_of_five_words_stay
         rows += [(first, " ".join(words), "en", "a", 1), (first + 1, " ".join([*words[:20], "changed", *words[21:]]), "en", "a", 1)]
     docs = spark.createDataFrame(rows, documents.schema)
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_similar_texts(spark, docs, "").collect()) == [0, 1, 10]
+
+
+def test_documents_without_any_label_stay(spark, documents):
+    docs = documents.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 33
