@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -44,17 +45,33 @@ ASIDE_TAGS = RAW | {"head", "nav", "header", "footer", "aside", "form", "button"
 ASIDE_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
                "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "popup",
                "promo", "related", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe"}
+#: First words of marks that tell how a page is laid out, such as ``has-sidebar``.
+LAYOUT = {"has", "no", "not", "with", "without"}
+#: Elements that can be in a head; any other ends it.
+IN_HEAD = RAW | {"base", "link", "meta"}
+
+
+@lru_cache(4096)
+def looks_beside(tag: str, marks: tuple[str, ...]) -> int:
+    """2 for a menu, advert or the like, 1 for what may also be a container with such a part, 0 for all else."""
+    if tag in ("html", "body", "main"):
+        return 0
+    if tag in ASIDE_TAGS - {"form"} or any(m.lower() in ASIDE_MARKS for m in marks):
+        return 2
+    words = [re.split(r"[-_]", m.lower()) for m in marks]
+    return int(tag == "form" or tag != "article" and any(w[0] not in LAYOUT and not ASIDE_MARKS.isdisjoint(w) for w in words))
 
 
 class Node:
     """An element, or a text if ``tag`` is empty; in a wrapper also how it may occur."""
 
-    __slots__ = ("tag", "marks", "parts", "text", "slot", "optional", "repeated")
+    __slots__ = ("tag", "marks", "parts", "text", "slot", "optional", "repeated", "aside")
 
     def __init__(self, tag: str, marks: tuple[str, ...] = (), text: str = ""):
         self.tag, self.marks, self.text = tag, marks, text
         self.parts: list[Node] = []
         self.slot = self.optional = self.repeated = False
+        self.aside = looks_beside(tag, marks)
 
     @property
     def key(self) -> str:
@@ -63,12 +80,48 @@ class Node:
     @property
     def beside(self) -> bool:
         """Whether it is a menu, advert or the like rather than part of an article."""
-        return self.tag in ASIDE_TAGS or any(w in ASIDE_MARKS for m in self.marks for w in re.split(r"[-_]", m.lower()))
+        return self.aside > 0
 
     def size(self) -> int:
         return len(self.text) + sum(p.size() for p in self.parts)
 
 
+def free_article(page: Node) -> None:
+    """Take no element for an aside that holds the article.
+
+    That is the one with most text, if it has more than there is outside of all
+    asides.  What surely looks like an aside must also have an ``article`` or
+    ``main`` element, and the page none elsewhere.
+    """
+    held: list[tuple[int, bool, bool, list[Node]]] = []
+    above: list[Node] = []
+
+    def measure(node: Node, sure: bool) -> tuple[int, bool]:
+        """Characters outside of asides in ``node``, and whether an article element is there."""
+        size, named = 0, node.tag in ("article", "main")
+        sure = sure or node.aside == 2
+        above.append(node)
+        for part in node.parts:
+            if part.tag:
+                more, other = measure(part, sure)
+                size, named = size + more, named or other
+            else:
+                size += len(part.text.strip())
+        if node.aside and size:
+            held.append((size, named, sure, above.copy()))
+        above.pop()
+        return (0, False) if node.aside else (size, named)
+
+    outside, elsewhere = measure(page, False)
+    able = [h for h in held if not h[2] or h[1] and not elsewhere]
+    size, _, _, path = max(able, default=(0, False, False, []), key=lambda h: h[0])
+    if size > outside:
+        for parent, node in zip(path, path[1:]):
+            for part in parent.parts:
+                if part.key == node.key:
+                    part.aside = 0
+
+
 def parse(html: str) -> Node:
     """The page as a tree; elements left open end where their parent does."""
     root, at = Node("#page"), 0
@@ -95,6 +148,8 @@ def parse(html: str) -> Node:
         if end:
             close({tag}, set())
             continue
+        if open_now[-1].tag == "head" and tag not in IN_HEAD:
+            close({"head"}, set())
         if tag in SELF_ENDING:
             close(SELF_ENDING[tag], {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body"})
         elif tag in ENDS_PARAGRAPH:
@@ -107,6 +162,7 @@ def parse(html: str) -> Node:
         elif tag not in VOID and not match[0].endswith("/>") and len(open_now) < DEEPEST:
             open_now.append(node)
     text(len(html))
+    free_article(root)
     return root
 
 
@@ -116,6 +172,7 @@ def align(wrapper: Node, page: Node) -> None:
     Texts that differ become a slot.  Where elements differ, a run of the element
     just matched is a repeated group; else what only one side has is optional.
     """
+    wrapper.aside = min(wrapper.aside, page.aside)
     old, new, out = wrapper.parts, page.parts, []
     i = j = 0
     while i < len(old) or j < len(new):

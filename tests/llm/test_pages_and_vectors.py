@@ -27,6 +27,19 @@ def test_article_text(pages):
     assert got[22] == "deep" and got[23] == "no article here" and got[24] == "cut & of\n\nf"
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar"><article>{}</article><div class="sidebar">Menu</div></body>',
+    '<body class="sidebar"><div>{}</div><nav>Menu</nav></body>',
+    '<head><title>T</title><body><div class="no-comments"><article class="post sponsored">{}</article></div>',
+    '<div class="with-banner"><div class="banner">Buy</div>{}</div><div class="share">Share</div>',
+    '<div class="layout-sidebar-left">{}<div class="comments"><p>Reader says a lot more than the article does, and then some</p></div></div>',
+    '<form id="page"><div class="header">Site</div><main class="header-fixed"><div class="content-header-fixed"><article>{}</article></div></main></form>',
+    '<div class="banner"><article>{}</article><div class="comments"><article class="comment">Reader says</article></div></div>',
+    '<div>{}</div><aside><article>Teaser</article></aside><div class="comments-area">Reader says</div>'])
+def test_containers_named_after_their_asides_keep_the_article(page):
+    assert html.main_text(page.format("<h1>Title</h1><p>The text of the article"), None) == "Title\n\nThe text of the article"
+
+
 def test_wrapper_has_slots_and_optional_parts():
     wrapper = html.parse("<div><p>Always</p><p>one</p></div>")
     html.align(wrapper, html.parse("<div><p>Always</p><p>two</p><p>more</p><hr></div>"))
