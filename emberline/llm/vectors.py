@@ -11,6 +11,7 @@ vectors on its own, in blocks that fit in memory.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -83,29 +84,10 @@ def _links(min_cosine: float, single: bool):
     return links
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float = 0.9, block_rows: int = 8192, most_pivots: int = 1024) -> DataFrame:
-    """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding)``.
-
-    Rows are linked if their cosine is at least ``min_cosine``; copies are linked
-    like any others.  Vectors that are null, empty, zero or hold null or
-    non-finite components, and vectors of another length than most, link with
-    nothing.  ``component_id`` is the smallest ``vec_id`` reached, and null only
-    if no row reached has an id.
-
-    There is one pivot for about ``block_rows`` vectors, ``most_pivots`` at most;
-    larger cells are compared in more blocks.
-    """
-    rows = stored(vectors.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()), "vectors")
-    usable = (F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0)
-              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
-    valid = rows.where(F.coalesce(usable, F.lit(False)))
-    size = valid.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    valid = valid.where(F.size("embedding") == size["size"]).select("row", "embedding")
-    single = "float" in vectors.schema["embedding"].dataType.simpleString()
+def _linked_rows(valid: DataFrame, count: int, min_cosine: float, block_rows: int, most_pivots: int, single: bool) -> DataFrame:
+    """``(row, root, n)`` from every pair of blocks of ``count`` vectors of one length."""
     reach = float(np.sqrt(2 - 2 * min_cosine))
-    wanted = min(most_pivots, max(1, round(size["count"] / block_rows)))
+    wanted = min(most_pivots, max(1, round(count / block_rows)))
     pivots = unit_rows([r[0] for r in valid.orderBy(F.xxhash64("row")).limit(wanted).select("embedding").collect()])
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,9 +99,33 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.9, block_rows: int =
     held = (valid.mapInPandas(sizes, "cell int, home long, near long").groupBy("cell").agg(F.sum("home").alias("home"), F.sum("near").alias("near"))
             .toPandas().sort_values("cell"))
     blocks = [np.maximum(1, -(-held[c].to_numpy(np.int64) // block_rows)) for c in ("home", "near")]
-    found = stored(valid.mapInPandas(_deal(pivots, reach, *blocks, single), DEALT).groupBy("cell", "home_block", "near_block")
-                   .applyInPandas(_links(min_cosine, single), "row long, root long, n long"), "vector-links")
+    return stored(valid.mapInPandas(_deal(pivots, reach, *blocks, single), DEALT).groupBy("cell", "home_block", "near_block")
+                  .applyInPandas(_links(min_cosine, single), "row long, root long, n long"), "vector-links")
+
 
+def link_vectors(vectors: DataFrame, min_cosine: float = 0.9, block_rows: int = 8192, most_pivots: int = 1024) -> DataFrame:
+    """``(vec_id, n_links, component_id, kept)`` for every row of ``vectors(vec_id, embedding)``.
+
+    Rows are linked if their cosine is at least ``min_cosine``; copies are linked
+    like any others.  Vectors that are null, empty, zero or hold null or
+    non-finite components link with nothing, and others only with vectors of their
+    length.  ``component_id`` is the smallest ``vec_id`` reached, and null only if
+    no row reached has an id.
+
+    Each length is joined on its own.  There is one pivot for about ``block_rows``
+    vectors, ``most_pivots`` at most; larger cells are compared in more blocks.
+    """
+    rows = stored(vectors.select("vec_id", "embedding").withColumn("row", F.monotonically_increasing_id()), "vectors")
+    usable = (F.col("embedding").isNotNull() & F.exists("embedding", lambda x: x != 0)
+              & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))))
+    valid = rows.where(F.coalesce(usable, F.lit(False)))
+    sizes = valid.groupBy(F.size("embedding").alias("size")).count().where("count > 1").collect()
+    if not sizes:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    single = "float" in vectors.schema["embedding"].dataType.simpleString()
+    found = reduce(DataFrame.union, [
+        _linked_rows(valid.where(F.size("embedding") == s["size"]).select("row", "embedding"), s["count"], min_cosine, block_rows, most_pivots, single)
+        for s in sizes])
     roots = connected_components(found.select(F.col("row").alias("a"), F.col("root").alias("b")))
     linked = (found.groupBy("row").agg(F.sum("n").alias("n_links"))
               .join(roots.withColumnRenamed("node", "row"), "row", "left"))

@@ -85,6 +85,12 @@ def test_vector_links_match_all_pairs(spark, block_rows):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == want
 
 
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0, 0.0]), (2, [1.0, 0.1, 0.0]), (3, [2.0, 0.1, 0.0]), (4, [1.0, 0.0]), (5, [3.0, 0.0]), (6, [1.0])]
+    got = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 2, 1), (2, 2, 1), (3, 2, 1), (4, 1, 4), (5, 1, 4), (6, 0, 6)]
+
+
 def test_empty_tables(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert html.extract_text(pages).count() == 0 and urls.judge_urls(pages, urls.RULES).count() == 0
