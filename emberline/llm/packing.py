@@ -91,23 +91,46 @@ def pack_lengths(lengths: np.ndarray, room: int, groups: int = 64, small: float
     return sequence, offset
 
 
-class WordIds(dict):
-    """Word to its token ids as bytes; a word is what stands between white space."""
+class WordIds:
+    """Token ids of whole texts under a tokenizer that drops white space.
 
-    def __init__(self, vocabulary: str, limit: int = 1_000_000):
+    A word is what stands between ASCII white space; no token reaches over it, so
+    a text's ids are those of its words.  The ids of up to ``limit`` words are
+    remembered, and the new words of many texts are tokenized in one call.
+    Special tokens written in a text are recognised, as the tokenizer does.
+    """
+
+    def __init__(self, vocabulary: str, limit: int = 600_000):
         from tokenizers import Tokenizer
 
-        super().__init__()
-        self.limit = limit
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.limit, self.tokenizer = limit, Tokenizer.from_str(vocabulary)
+        self.known: dict[bytes, bytes] = {}
+
+    def learn(self, words: list[bytes]) -> None:
+        texts = [w.decode() for w in words]
+        found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+        last = (4 * np.searchsorted(starts, ends)).tolist()
+        self.known.update(zip(words, (ids[a:b] for a, b in zip([0, *last], last))))
+
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """The ids of each text as little-endian 32-bit integers; none for a null text."""
+        for first in range(0, len(texts), 200):
+            split = [t.encode().split() if isinstance(t, str) else [] for t in texts[first:first + 200]]
+            if len(self.known) > self.limit:
+                self.known.clear()
+            new = list(set().union(*split) - self.known.keys())
+            if new:
+                self.learn(new)
+            for words in split:
+                yield b"".join(map(self.known.__getitem__, words))
+
 
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-        self[word] = out = np.array(ids, "<u4").tobytes()
-        return out
+def word_ids(vocabulary: str) -> WordIds:
+    """The word ids that this Python worker keeps for the tokenizer with the JSON text ``vocabulary``."""
+    return kept_by_worker(("word ids", zlib.crc32(vocabulary.encode())), lambda: WordIds(vocabulary))
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, room: int = 4096, end_id: int = 1) -> DataFrame:
@@ -120,12 +143,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, room: int = 4096, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = kept_by_worker(("word ids", zlib.crc32(vocabulary.encode())), lambda: WordIds(vocabulary))
+        encoder = word_ids(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                words = text.encode().split() if isinstance(text, str) else []
-                ids = b"".join(map(known.__getitem__, words)) + end
+            for doc_id, ids in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
+                ids += end
                 rows += [(doc_id, i, at // 4, len(part) // 4, zlib.crc32(part)) for i, at in
                          enumerate(range(0, len(ids), 4 * room)) for part in (ids[at:at + 4 * room],)]
             out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])

@@ -22,10 +22,12 @@ def kept_by_worker(name: Any, make: Callable[[], Any]) -> Any:
     """What ``make`` returned when this Python worker first asked for ``name``.
 
     Spark uses a worker for many tasks but sends it their functions anew, so what
-    is to last is kept with the process itself.
+    is to last is kept with the process itself.  A worker keeps one thing: what an
+    earlier job left goes as soon as another name is asked for.
     """
     held = threading.main_thread().__dict__.setdefault("kept_by_worker", {})
     if name not in held:
+        held.clear()
         held[name] = make()
     return held[name]
 
