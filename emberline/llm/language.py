@@ -8,6 +8,7 @@ with the fewest phrases, each weighed by the length of its labelled text, wins.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,10 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberline.llm.words import kept_by_worker
 from emberline.sources.tables import read_table
 
 UNKNOWN = "und"
 BLOCK = 1024
+#: Letters with a column of their own in the tables; moves by rarer letters are looked up.
+COLUMNS = 128
 
 
 def suffix_automaton(text: list[int]) -> list[dict[int, int]]:
@@ -58,24 +62,37 @@ class PhraseReader:
         self.letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
         self.languages = sorted(labelled)
         joined = {lang: np.concatenate([np.r_[self.points(t), 0] for t in labelled[lang]]) for lang in self.languages}
-        seen = sorted(set().union(*(np.unique(p).tolist() for p in joined.values())) - {0})
-        self.symbols = len(seen) + 2
+        letters, counts = np.unique(np.concatenate([p[p > 0] for p in joined.values()] or [np.empty(0, np.int64)]), return_counts=True)
+        self.symbols = len(letters) + 2
         self.symbol = np.ones(0x110000, np.int32)
-        self.symbol[seen] = np.arange(2, len(seen) + 2)
+        self.symbol[letters[np.argsort(-counts, kind="stable")]] = np.arange(2, self.symbols)
         self.symbol[0] = 0
         # A phrase costs no less than a single character, or a language with little labelled text would win everywhere.
         self.weight = [np.log2(max(self.symbols, len(joined[lang]))) for lang in self.languages]
-        self.tables = [self._table(suffix_automaton(self.symbol[joined[lang]].tolist())) for lang in self.languages]
+        self.tables = [self._tables(suffix_automaton(self.symbol[joined[lang]].tolist())) for lang in self.languages]
 
-    def _table(self, moves: list[dict[int, int]]) -> np.ndarray:
-        """Next state (as a row's start) times two, plus one where a new phrase begins."""
-        table = np.full((len(moves), self.symbols), -1, np.int32)
+    def _tables(self, moves: list[dict[int, int]]) -> tuple[np.ndarray, ...]:
+        """Next states (as a row's start) times two, plus one where a new phrase begins.
+
+        The first table has a column for each frequent letter.  Moves by other
+        letters are kept as sorted keys and their next states, so that the size
+        follows the labelled text and not the number of letters.
+        """
+        columns = min(COLUMNS, self.symbols)
+        fresh = np.zeros(self.symbols, np.int64)
+        for letter, state in moves[0].items():
+            fresh[letter] = state * (letter > 1)
+        fresh = fresh * columns * 2 + 1
+        table = np.tile(fresh[:columns], (len(moves), 1))
+        rare = []
         for state, own in enumerate(moves):
-            table[state, list(own)] = list(own.values())
-        fresh = np.maximum(table[0], 0)
-        fresh[:2] = 0
-        table[:, :2] = -1
-        return np.where(table >= 0, table * self.symbols * 2, fresh * self.symbols * 2 + 1).astype(np.int32).ravel()
+            for letter, to in own.items():
+                if letter >= columns:
+                    rare.append((state * self.symbols + letter, to * columns * 2))
+                elif letter > 1:
+                    table[state, letter] = to * columns * 2
+        keys, following = np.array(sorted(rare), np.int64).reshape(-1, 2).T
+        return table.astype(np.int32).ravel(), np.r_[keys, -1], np.r_[following, 0], fresh
 
     def points(self, text: str | None) -> np.ndarray:
         """Code points of the lower-case text, with one blank for each run of other characters than letters."""
@@ -101,10 +118,19 @@ class PhraseReader:
         grid = np.ascontiguousarray(grid.T)
         active = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
         owner = np.array([i for i, _ in blocks])
-        for k, table in enumerate(self.tables):
+        columns = min(COLUMNS, self.symbols)
+        rare = (grid >= columns).any(axis=1)
+        for k, (table, keys, following, fresh) in enumerate(self.tables):
             state, count = np.zeros(len(blocks), np.int32), np.ones(len(blocks), np.int32)
-            for column, n in zip(grid, active):
-                step = table[state[:n] + column[:n]]
+            for column, n, has_rare in zip(grid, active, rare):
+                if has_rare:
+                    step = table[state[:n] + np.minimum(column[:n], columns - 1)]
+                    at = np.flatnonzero(column[:n] >= columns)
+                    key = state[at].astype(np.int64) // columns * self.symbols + column[at]
+                    place = np.searchsorted(keys[:-1], key)
+                    step[at] = np.where(keys[place] == key, following[place], fresh[column[at]])
+                else:
+                    step = table[state[:n] + column[:n]]
                 count[:n] += step & 1
                 state[:n] = step >> 1
             out[:, k] = np.bincount(owner, count, len(texts)) * self.weight[k]
@@ -140,9 +166,10 @@ def identify_language(docs: DataFrame, labelled: dict[str, list[str]]) -> DataFr
     replaced.
     """
     own = docs.drop("lang_pred", "score")
+    fingerprint = hashlib.sha256(repr(sorted(labelled.items())).encode()).hexdigest()
 
     def identify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        reader = PhraseReader(labelled)
+        reader = kept_by_worker(("phrases", fingerprint), lambda: PhraseReader(labelled))
         for batch in batches:
             langs, scores = [], []
             for first in range(0, len(batch), 2000):
