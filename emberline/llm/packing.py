@@ -95,35 +95,49 @@ class WordIds:
     """Token ids of whole texts under a tokenizer that drops white space.
 
     A word is what stands between ASCII white space; no token reaches over it, so
-    a text's ids are those of its words.  The ids of up to ``limit`` words are
-    remembered, and the new words of many texts are tokenized in one call.
-    Special tokens written in a text are recognised, as the tokenizer does.
+    a text's ids are those of its words.  The ids of up to about ``limit`` words are
+    remembered, and the new words of many texts are tokenized in one call.  A full
+    stop or comma after a letter is a token of its own, so "end." is known from
+    "end".  Special tokens written in a text are recognised, as the tokenizer does.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 600_000):
+    def __init__(self, vocabulary: str, limit: int = 400_000):
         from tokenizers import Tokenizer
 
         self.limit, self.tokenizer = limit, Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-        last = (4 * np.searchsorted(starts, ends)).tolist()
-        self.known.update(zip(words, (ids[a:b] for a, b in zip([0, *last], last))))
+        self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
+        self.marks = {mark: np.array(self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+                      for mark in (b".", b",")}
+
+    def words(self, text: str | None) -> list[bytes]:
+        """The words of a text, in lower case if that makes no difference to their ids."""
+        raw = text.encode() if isinstance(text, str) else b""
+        low = raw.lower() if self.lowers else raw
+        return (raw if any(s in low for s in self.special) else low).split()
+
+    def learn(self, words: set[bytes]) -> None:
+        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
+        bare = list((words.difference(marked) | {w[:-1] for w in marked}) - self.known.keys())
+        if bare:
+            texts = [w.decode() for w in bare]
+            found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+            last = (4 * np.searchsorted(starts, ends)).tolist()
+            self.known.update(zip(bare, (ids[a:b] for a, b in zip([0, *last], last))))
+        for w in marked:
+            self.known[w] = self.known[w[:-1]] + self.marks[w[-1:]]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for a null text."""
         for first in range(0, len(texts), 200):
-            split = [t.encode().split() if isinstance(t, str) else [] for t in texts[first:first + 200]]
+            split = [self.words(t) for t in texts[first:first + 200]]
             if len(self.known) > self.limit:
                 self.known.clear()
-            new = list(set().union(*split) - self.known.keys())
-            if new:
-                self.learn(new)
+            self.learn(set().union(*split) - self.known.keys())
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 

@@ -28,7 +28,7 @@ from emberline.llm.words import WordCodes, kept_by_worker, mix, window_hashes
 from emberline.sources.tables import read_table
 
 NO_ID = np.iinfo(np.int64).max
-CHUNK_WORDS = 1 << 19
+CHUNK_WORDS = 1 << 18
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 PLACES = "places binary, ids binary, checks binary, counts binary"
 
