@@ -95,17 +95,19 @@ class WordIds:
     """Token ids of whole texts under a tokenizer that drops white space.
 
     A word is what stands between ASCII white space; no token reaches over it, so
-    a text's ids are those of its words.  The ids of up to about ``limit`` words are
-    remembered, and the new words of many texts are tokenized in one call.  A full
+    a text's ids are those of its words.  The new words of many texts are tokenized in
+    one call and remembered.  After about ``limit`` words, those not met again while
+    as many others came are forgotten.  A full
     stop or comma after a letter is a token of its own, so "end." is known from
     "end".  Special tokens written in a text are recognised, as the tokenizer does.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 400_000):
+    def __init__(self, vocabulary: str, limit: int = 350_000):
         from tokenizers import Tokenizer
 
         self.limit, self.tokenizer = limit, Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
         self.marks = {mark: np.array(self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids, "<u4").tobytes()
@@ -117,9 +119,16 @@ class WordIds:
         low = raw.lower() if self.lowers else raw
         return (raw if any(s in low for s in self.special) else low).split()
 
+    def unknown(self, words: set[bytes]) -> set[bytes]:
+        """Those of ``words`` that have to be tokenized; the others are among the known ones from now on."""
+        words = words - self.known.keys()
+        again = words & self.before.keys()
+        self.known.update((w, self.before[w]) for w in again)
+        return words - again
+
     def learn(self, words: set[bytes]) -> None:
         marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        bare = list((words.difference(marked) | {w[:-1] for w in marked}) - self.known.keys())
+        bare = list(self.unknown(words.difference(marked) | {w[:-1] for w in marked}))
         if bare:
             texts = [w.decode() for w in bare]
             found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
@@ -136,8 +145,8 @@ class WordIds:
         for first in range(0, len(texts), 200):
             split = [self.words(t) for t in texts[first:first + 200]]
             if len(self.known) > self.limit:
-                self.known.clear()
-            self.learn(set().union(*split) - self.known.keys())
+                self.before, self.known = self.known, {}
+            self.learn(self.unknown(set().union(*split)))
             for words in split:
                 yield b"".join(map(self.known.__getitem__, words))
 

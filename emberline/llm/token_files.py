@@ -45,16 +45,13 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.uint
 
 
 def encode_ids(places: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and codes of numbers below 2 ** 32."""
-    control, codes = [], []
-    for first in range(0, len(places), STEP):
-        own = np.ascontiguousarray(places[first:first + STEP], "<u4")
-        extra = (own > 0xFF).astype(np.uint8) + (own > 0xFFFF) + (own > 0xFFFFFF)
-        four = np.zeros(-(-len(own) // 4) * 4, np.uint8)
-        four[:len(own)] = extra
-        control.append((four.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8).tobytes())
-        codes.append(own.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes())
-    return b"".join(control), b"".join(codes)
+    """Control bytes and codes of up to ``STEP`` numbers below 2 ** 32."""
+    own = np.ascontiguousarray(places, "<u4")
+    extra = (own > 0xFF).astype(np.uint8) + (own > 0xFFFF) + (own > 0xFFFFFF)
+    four = np.zeros(-(-len(own) // 4) * 4, np.uint8)
+    four[:len(own)] = extra
+    control = (four.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
+    return control.tobytes(), own.view(np.uint8).reshape(-1, 4)[np.arange(4) <= extra[:, None]].tobytes()
 
 
 def decode_ids(control: np.ndarray, codes: np.ndarray, n: int) -> Iterator[np.ndarray]:
@@ -73,17 +70,20 @@ def decode_ids(control: np.ndarray, codes: np.ndarray, n: int) -> Iterator[np.nd
         yield out
 
 
-def file_bytes(doc_ids: list[int], lengths: list[int], ids: bytes) -> bytes:
+def file_bytes(doc_ids: list[int], lengths: list[int], ids: bytes | bytearray) -> bytes:
     """One file of whole documents; ``ids`` are those of all of them as 32-bit integers."""
     ids = np.frombuffer(ids, "<u4")
-    counts = np.bincount(ids)
+    steps = [ids[first:first + STEP] for first in range(0, len(ids), STEP)]
+    counts = np.zeros(int(ids.max(initial=0)) + 1, np.int64)
+    for step in steps:
+        counts += np.bincount(step, minlength=len(counts))
     by_frequency = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
     place = np.zeros(len(counts), "<u4")
     place[by_frequency] = np.arange(len(by_frequency))
-    control, codes = encode_ids(place[ids])
+    coded = [encode_ids(place[step]) for step in steps]
     return b"".join([MAGIC, np.array([len(ids)], ">u8").tobytes(), np.array([len(doc_ids), len(by_frequency)], "<u4").tobytes(),
                      np.array(doc_ids, "<i8").tobytes(), np.array(lengths, "<u8").tobytes(), by_frequency.astype("<u4").tobytes(),
-                     control, codes])
+                     *[control for control, _ in coded], *[codes for _, codes in coded]])
 
 
 def documents_of(content: bytes) -> Iterator[tuple[int | None, int, bytes]]:
@@ -128,10 +128,10 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
                 lengths.append(len(own) // 4 + 1)
                 ids += own + end
                 if len(ids) >= 4 * file_ids:
-                    yield pd.DataFrame({"content": [file_bytes(doc_ids, lengths, bytes(ids))]})
+                    yield pd.DataFrame({"content": [file_bytes(doc_ids, lengths, ids)]})
                     doc_ids, lengths, ids = [], [], bytearray()
         if doc_ids:
-            yield pd.DataFrame({"content": [file_bytes(doc_ids, lengths, bytes(ids))]})
+            yield pd.DataFrame({"content": [file_bytes(doc_ids, lengths, ids)]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     # The text writer puts out the bytes of a value as they are, and one line end after it, which readers pass over.
