@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.windows import blocked_prefix
-from emberline.plans.sensors import KEYS, SENSOR_BLOCK_S, LatenessClassifier, event_order, reversed_event_order
+from emberline.plans.sensors import KEYS, SENSOR_BLOCK_S, event_order, reversed_event_order
 from emberline.session import work_path
-from emberline.sources.tables import read_table, stream_table
-from emberline.streaming.event_time import tumbling_start
+from emberline.sources.tables import read_table
+from emberline.streaming.replay import land_in_order
 from emberline.streaming.sinks import run_available_now
+from emberline.streaming.windows import RevisedWindows
 
 
 def heat_incidents(readings: DataFrame, hot: float = 30.0, cold: float = 20.0, within_s: int = 86_400) -> DataFrame:
@@ -38,39 +39,32 @@ def heat_incidents(readings: DataFrame, hot: float = 30.0, cold: float = 20.0, w
                     ends.alias("end_ts"), "hot_readings", "peak_temperature"))
 
 
-def window_emissions(classified: DataFrame, size: int = 5) -> DataFrame:
-    """Every result of each sensor's windows: one on close, one for each later revision.
+def sensor_heat_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return heat_incidents(read_table(spark, root, "sensor_readings"))
 
-    ``classified`` holds readings with their ``status``.  On-time readings are
-    combined before the shuffle; what is ordered within a window is its revisions.
-    """
-    coldest = F.when(F.col("temperature").isNotNull(), F.struct("temperature", "recv_ms", "ts"))
-    rows = classified.withColumns({"window_start": tumbling_start("ts", size), "coldest": coldest})
-    closing = rows.where("status = 'on_time'").groupBy("sensor_id", "window_start").agg(
-        F.min("coldest").alias("coldest"), F.count("*").alias("n"))
-    revisions = rows.where("status = 'revision'").select(
-        "sensor_id", "window_start", "coldest", F.lit(1).cast("bigint").alias("n"), F.struct("recv_ms", "ts", "temperature").alias("arrival"))
-    results = closing.withColumn("arrival", F.lit(None).cast(revisions.schema["arrival"].dataType)).unionByName(revisions)
-    arrivals = Window.partitionBy("sensor_id", "window_start").orderBy(F.col("arrival").asc_nulls_first())
-    so_far = arrivals.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Results without any temperature come first in a window and aren't emitted.
-    silent = F.count_if(F.col("m").isNull()).over(Window.partitionBy("sensor_id", "window_start"))
-    emitted = (results.select("sensor_id", "window_start", F.min("coldest").over(so_far).alias("m"), F.sum("n").over(so_far).alias("readings"),
-                              F.row_number().over(arrivals).alias("nth"))
-               .withColumn("emission", F.col("nth") - silent).where("m is not null"))
-    return emitted.select("sensor_id", "window_start", (F.col("window_start") + size).alias("window_end"), F.col("emission").cast("bigint").alias("emission"),
-                          F.col("m.temperature").alias("min_temperature"), F.col("m.ts").alias("min_ts"), "readings")
 
+def revised_windows(readings: DataFrame, slices: int = 1) -> DataFrame:
+    """Play readings back in the order of their arrival, in ``slices`` steps, and return every result of their windows."""
+    spark = readings.sparkSession
+    landing, target = work_path(spark, "arriving_readings"), work_path(spark, "revised_windows")
+    windows = RevisedWindows(target)
+    for _ in land_in_order(readings, "recv_ms", slices, landing):
+        arrivals = spark.readStream.schema(readings.schema).parquet(landing)
+        run_available_now(arrivals.writeStream.foreachBatch(windows), f"{target}-checkpoint")
+    windows.finish(spark)
+    return windows.results(spark)
 
-def sensor_heat_incidents(spark: SparkSession, root: str) -> DataFrame:
-    return heat_incidents(read_table(spark, root, "sensor_readings"))
+
+def final_window_minima(spark: SparkSession, root: str) -> DataFrame:
+    """The last result of each of the readings' five-second windows, as a stream closed and revised them."""
+    results = revised_windows(read_table(spark, root, "sensor_readings"))
+    last = F.max_by(F.struct("window_end", "min_temperature", "min_ts", "readings"), "emission")
+    return results.groupBy("sensor_id", "window_start").agg(last.alias("r")).select("sensor_id", "window_start", "r.*")
 
 
-def sensor_window_min_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Classify the feed as a stream, late readings going to a folder of their own, and list all window results."""
-    target = work_path(spark, "sensor_feed_windows")
-    run_available_now(stream_table(spark, root, "sensor_feed").writeStream.foreachBatch(LatenessClassifier(target)), target + "-checkpoint")
-    return window_emissions(spark.read.parquet(f"{target}/rows"))
+def sensor_window_min_stream(spark: SparkSession, root: str, slices: int = 2) -> DataFrame:
+    """Every result of the feed's five-second windows; late readings go to a folder of their own."""
+    return revised_windows(read_table(spark, root, "sensor_feed"), slices)
 
 
 # ---------------------------------------------------------------------------

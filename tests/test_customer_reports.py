@@ -3,6 +3,7 @@
 import pytest
 
 from emberline.plans import affinity, cells, daily, history, incidents, journeys, sensors
+from emberline.streaming.windows import window_emissions
 
 ORACLES = {
     "session_funnel": (journeys.session_funnel_report, journeys.SESSION_FUNNEL_SQL),
@@ -39,7 +40,7 @@ def test_window_emits_on_close_and_on_each_revision(spark):
     rows = [("a", ts, i, 20.0 - i, s) for i, (ts, s) in enumerate(
         [(11, "on_time"), (17, "on_time"), (12, "revision"), (76, "on_time"), (13, "revision"), (77, "on_time"), (14, "late")])]
     df = spark.createDataFrame(rows, "sensor_id string, ts bigint, recv_ms bigint, temperature double, status string")
-    got = incidents.window_emissions(df).where("window_start = 10").orderBy("emission").collect()
+    got = window_emissions(df).where("window_start = 10").orderBy("emission").collect()
     assert [(r.emission, r.readings, r.min_ts) for r in got] == [(1, 1, 11), (2, 2, 12), (3, 3, 13)]
 
 
