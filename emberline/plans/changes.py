@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from emberline.functions.json_fields import VIEWER_CHANGE_SCHEMA, parse_json
 from emberline.session import work_path
 from emberline.sources.tables import read_table, stream_table
-from emberline.streaming.sinks import SnapshotUpsert, read_latest, run_available_now
+from emberline.streaming.keyed import KeyedTable
+from emberline.streaming.sinks import run_available_now
 
 CDC_TOPIC = "viewer_cdc"
 IMAGE_COLUMNS = ["age", "gender", "occupation", "zip"]
@@ -46,13 +47,14 @@ def changes_since(records: DataFrame, start_ms: int = 0) -> DataFrame:
     return ch.select("partition", "offset", "viewer_id", "op", "lsn", "ts_ms", *IMAGE_COLUMNS)
 
 
+def _images(rows: DataFrame) -> DataFrame:
+    """A key and, as one value ``s`` that orders its changes, the state after each of them."""
+    return rows.select("viewer_id", F.struct(F.col("lsn"), (F.col("op") == "d").alias("deleted"), *IMAGE_COLUMNS).alias("s"))
+
+
 def _latest(rows: DataFrame) -> DataFrame:
     """Latest state per key: greatest lsn wins (duplicates of one lsn count once)."""
-    image = F.struct(F.col("lsn"), (F.col("op") == "d").alias("deleted"),
-                     *[F.col(c) for c in IMAGE_COLUMNS])
-    return rows.groupBy("viewer_id").agg(F.max(image).alias("s")).select(
-        "viewer_id", F.col("s.lsn").alias("lsn"), F.col("s.deleted").alias("deleted"),
-        *[F.col(f"s.{c}").alias(c) for c in IMAGE_COLUMNS])
+    return _images(rows).groupBy("viewer_id").agg(F.max("s").alias("s")).select("viewer_id", "s.*")
 
 
 def _snapshot_events(snapshot: DataFrame) -> DataFrame:
@@ -64,11 +66,6 @@ def _change_events(changes: DataFrame) -> DataFrame:
     return changes.where(F.col("valid")).select("viewer_id", "lsn", "op", *IMAGE_COLUMNS)
 
 
-def _state_events(state: DataFrame) -> DataFrame:
-    return state.select("viewer_id", "lsn", F.when(F.col("deleted"), "d").otherwise("u").alias("op"),
-                        *IMAGE_COLUMNS)
-
-
 def apply_changes(snapshot: DataFrame, records: DataFrame) -> DataFrame:
     """Current member table: the snapshot with all valid changes applied."""
     events = _change_events(parsed_changes(records)).unionByName(_snapshot_events(snapshot))
@@ -79,10 +76,14 @@ def _visible(state: DataFrame) -> DataFrame:
     return state.where(~F.col("deleted")).select("viewer_id", *IMAGE_COLUMNS)
 
 
-def _merge_states(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if previous is None:
-        return batch
-    return _latest(_state_events(previous).unionByName(_state_events(batch)))
+def member_table(target: str) -> KeyedTable:
+    """The maintained member states, delete markers included."""
+    return KeyedTable(target, ["viewer_id"], {"s": F.max("s")}, prepare=lambda parsed: _images(_change_events(parsed)))
+
+
+def current_members(spark: SparkSession, target: str) -> DataFrame:
+    """The members that the maintained states leave visible."""
+    return _visible(member_table(target).read(spark).select("viewer_id", "s.*"))
 
 
 class ChangeApplier:
@@ -90,21 +91,17 @@ class ChangeApplier:
     per-batch count of skipped malformed records."""
 
     def __init__(self, target: str, snapshot: DataFrame):
-        self.sink = SnapshotUpsert(target, _merge_states, prepare=self._prepare,
-                                   initial=_latest(_snapshot_events(snapshot)))
+        self.table = member_table(target)
+        self.table.start_with(_images(_snapshot_events(snapshot)))
         self.metrics = target + "_malformed"
 
-    @staticmethod
-    def _prepare(parsed: DataFrame) -> DataFrame:
-        return _latest(_change_events(parsed))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parsed_changes(batch).persist()
         try:
             (parsed.where(~F.col("valid")).agg(F.count(F.lit(1)).alias("malformed"))
              .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
              .parquet(f"{self.metrics}/batch_id={batch_id}"))
-            self.sink(parsed, batch_id)
+            self.table(parsed, batch_id)
         finally:
             parsed.unpersist()
 
@@ -124,7 +121,7 @@ def viewer_cdc_apply(spark: SparkSession, root: str) -> DataFrame:
     target = work_path(spark, "viewer_state")
     apply_change_stream(read_table(spark, root, "viewers"), stream_table(spark, root, "message_log"),
                         target, target + "-checkpoint")
-    return _visible(read_latest(spark, target))
+    return current_members(spark, target)
 
 
 def viewer_changes_since(spark: SparkSession, root: str, start_ms: int = 0) -> DataFrame:

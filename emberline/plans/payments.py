@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from emberline.session import work_path
 from emberline.sources.tables import read_table, stream_table
-from emberline.streaming.sinks import SnapshotUpsert, read_latest, run_available_now
+from emberline.streaming.keyed import KeyedTable
+from emberline.streaming.sinks import run_available_now
 
 
 class Reconciliation(NamedTuple):
@@ -98,26 +99,20 @@ def _status_columns(agg: DataFrame) -> DataFrame:
                       F.when(F.col("events") == 1, "insert").otherwise("update").alias("up_type"))
 
 
-def _merge_order_status(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold a micro-batch's per-order summary into the previous snapshot."""
-    if previous is None:
-        return batch
-    both = previous.unionByName(batch)
-    agg = both.groupBy("order_id").agg(F.max("last").alias("last"),
-                                       F.sum("events").alias("events"))
-    return agg
-
-
 def _order_batch_summary(batch: DataFrame) -> DataFrame:
     return batch.groupBy("order_id").agg(_latest_event().alias("last"),
                                          F.count(F.lit(1)).alias("events"))
 
 
+def order_status_table(target: str) -> KeyedTable:
+    """The table of each order's latest event and number of events."""
+    return KeyedTable(target, ["order_id"], {"last": F.max("last"), "events": F.sum("events")}, prepare=_order_batch_summary)
+
+
 def upsert_order_status(order_stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Keep ``target`` as the table of each order's latest event, one snapshot per
-    micro-batch; a replayed batch id leaves the target unchanged."""
-    sink = SnapshotUpsert(target, _merge_order_status, prepare=_order_batch_summary)
-    run_available_now(order_stream.writeStream.foreachBatch(sink), checkpoint)
+    """Keep ``target`` as the table of each order's latest event; a batch writes only
+    its own orders, and a replayed batch leaves the target unchanged."""
+    run_available_now(order_stream.writeStream.foreachBatch(order_status_table(target)), checkpoint)
 
 
 def commerce_event_union(orders: DataFrame, receipt_log: DataFrame) -> DataFrame:
@@ -159,7 +154,7 @@ def order_status_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream order_log into the keyed status table and return its latest snapshot."""
     target = work_path(spark, "order_status")
     upsert_order_status(stream_table(spark, root, "order_log"), target, target + "-checkpoint")
-    return _status_columns(read_latest(spark, target))
+    return _status_columns(order_status_table(target).read(spark))
 
 
 def commerce_event_union_report(spark: SparkSession, root: str) -> DataFrame:

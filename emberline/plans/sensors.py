@@ -20,7 +20,8 @@ from emberline.session import work_path
 from emberline.sources.tables import read_table, stream_table
 from emberline.streaming.event_time import (lateness_status, session_windows,
                                             sliding_windows, tumbling_start, watermark_before)
-from emberline.streaming.sinks import SnapshotUpsert, read_latest, run_available_now
+from emberline.streaming.keyed import KeyedTable
+from emberline.streaming.sinks import run_available_now
 
 # Block widths for sequence work: arrival minutes for the global watermark,
 # hours for per-sensor sequences.
@@ -314,17 +315,15 @@ def _latest_batch(batch: DataFrame) -> DataFrame:
     return _known(batch).groupBy("sensor_id").agg(F.max(_arrival_key()).alias("last"))
 
 
-def _merge_latest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-    if previous is None:
-        return batch
-    return previous.unionByName(batch).groupBy("sensor_id").agg(F.max("last").alias("last"))
+def latest_value_table(target: str) -> KeyedTable:
+    """The serving table with each sensor's latest reading."""
+    return KeyedTable(target, ["sensor_id"], {"last": F.max("last")}, prepare=_latest_batch)
 
 
 def serve_latest_values(stream: DataFrame, target: str, checkpoint: str) -> None:
-    """Keep a keyed serving table of each sensor's latest reading, one snapshot per
-    micro-batch (overwriting each sensor's entry)."""
-    sink = SnapshotUpsert(target, _merge_latest, prepare=_latest_batch)
-    run_available_now(stream.writeStream.foreachBatch(sink), checkpoint)
+    """Keep a keyed serving table of each sensor's latest reading; a batch writes only
+    the sensors that it has readings of."""
+    run_available_now(stream.writeStream.foreachBatch(latest_value_table(target)), checkpoint)
 
 
 def compact_readings(readings: DataFrame) -> DataFrame:
@@ -441,7 +440,7 @@ def sensor_latest_values(spark: SparkSession, root: str) -> DataFrame:
     target = work_path(spark, "sensor_latest")
     serve_latest_values(stream_table(spark, root, "sensor_readings"), target,
                         target + "-checkpoint")
-    snap = read_latest(spark, target)
+    snap = latest_value_table(target).read(spark)
     return snap.select("sensor_id", F.col("last.temperature").alias("temperature"),
                        F.col("last.ts").alias("ts"))
 

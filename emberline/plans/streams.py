@@ -17,8 +17,9 @@ from emberline.functions.text import tokens
 from emberline.functions.time import utc_day_text, utc_hour
 from emberline.session import work_path
 from emberline.sources.tables import stream_table
-from emberline.streaming.sinks import (BatchFolders, SnapshotUpsert, read_latest, replace_by_key,
-                                       run_available_now, with_batch_id)
+from emberline.streaming.keyed import KeyedTable
+from emberline.streaming.sinks import (BatchFolders, SnapshotUpsert, read_latest, run_available_now,
+                                       with_batch_id)
 
 
 def running_page_views(behavior_stream: DataFrame) -> DataFrame:
@@ -102,13 +103,13 @@ def unique_visitor_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_word_count(spark: SparkSession, root: str) -> DataFrame:
-    """Update-mode word counts merged into a keyed snapshot per micro-batch."""
+    """Update-mode word counts kept in a keyed table; a batch writes the words whose counts changed."""
     target = work_path(spark, "running_words")
     counts = running_word_counts(stream_table(spark, root, "message_log"))
-    sink = SnapshotUpsert(target, replace_by_key(["word"]))
-    run_available_now(counts.writeStream.outputMode("update").foreachBatch(sink),
+    table = KeyedTable(target, ["word"], {"occurrences": F.max_by("occurrences", "changed_in")})
+    run_available_now(counts.writeStream.outputMode("update").foreachBatch(table),
                       target + "-checkpoint")
-    return read_latest(spark, target)
+    return table.read(spark)
 
 
 def per_batch_word_count(spark: SparkSession, root: str) -> DataFrame:

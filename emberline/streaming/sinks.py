@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from emberline.operators.windows import join_null_safe
-
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -55,16 +53,6 @@ def latest_snapshot(spark: SparkSession, target: str, before: int | None = None)
     return spark.read.parquet(f"{target}/batch_id={ids[-1]}")
 
 
-def replace_by_key(keys: list[str]) -> Callable[[DataFrame | None, DataFrame], DataFrame]:
-    """Merge rule: rows of the batch replace rows of the snapshot with equal keys."""
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if previous is None:
-            return batch
-        kept = join_null_safe(previous, batch.select(*keys).distinct(), keys, "left_anti")
-        return kept.unionByName(batch)
-    return merge
-
-
 class SnapshotUpsert:
     """foreachBatch sink keeping a keyed table as one snapshot per batch id."""
 

@@ -42,15 +42,14 @@ def test_late_older_update_cannot_revive_deleted_row(spark):
 
 
 def test_stream_batches_keep_delete_markers(spark, scratch):
-    from emberline.streaming.sinks import read_latest
     snapshot = spark.createDataFrame([(7, 20, "M", "artist", "99999")],
                                      "viewer_id bigint, age int, gender string, occupation string, zip string")
     applier = ch.ChangeApplier(scratch + "/state", snapshot)
     applier(_records(spark, [_change("c", 1), _change("d", 3), '{"op": "u", "ts_ms"']), 0)
     applier(_records(spark, [_change("u", 2, age=44)]), 1)
-    assert ch._visible(read_latest(spark, scratch + "/state")).count() == 0
+    assert ch.current_members(spark, scratch + "/state").count() == 0
     malformed = spark.read.parquet(scratch + "/state_malformed").where("batch_id = 0").first().malformed
     assert malformed == 1
     applier(_records(spark, [_change("u", 5, age=50)]), 2)
-    rows = ch._visible(read_latest(spark, scratch + "/state")).collect()
+    rows = ch.current_members(spark, scratch + "/state").collect()
     assert [(r.viewer_id, r.age) for r in rows] == [(7, 50)]

@@ -37,16 +37,15 @@ def test_create_rows_never_match(spark):
 
 
 def test_upsert_replay_leaves_target_unchanged(spark, scratch):
-    from emberline.streaming.sinks import SnapshotUpsert, read_latest
     orders = spark.createDataFrame([(1, "create", "", 10), (1, "pay", "x", 12)],
                                    "order_id bigint, event_type string, tx_id string, ts bigint")
-    sink = SnapshotUpsert(scratch + "/t", pm._merge_order_status, prepare=pm._order_batch_summary)
+    sink = pm.order_status_table(scratch + "/t")
     sink(orders, 0)
     sink(orders, 0)  # replayed batch
-    snap = pm._status_columns(read_latest(spark, scratch + "/t")).collect()
+    snap = pm._status_columns(sink.read(spark)).collect()
     assert [(r.status, r.events, r.up_type) for r in snap] == [("pay", 2, "update")]
     sink(orders.limit(1), 1)
-    snap = pm._status_columns(read_latest(spark, scratch + "/t")).collect()
+    snap = pm._status_columns(sink.read(spark)).collect()
     assert [(r.status, r.events) for r in snap] == [("pay", 3)]
 
 
