@@ -19,6 +19,7 @@ from emberline.operators.cells import (apply_cell_log, choose_cells, copy_column
 from emberline.operators.windows import stored_ranks
 from emberline.session import work_path
 from emberline.sources.tables import read_table
+from emberline.streaming.cell_store import CellStore
 
 # Columns a scan returns: (family, qualifier) in output order.
 SCAN_COLUMNS = [("info", "name"), ("info", "color"), ("info", "origin"),
@@ -73,6 +74,13 @@ def _applied(spark, root):
     return apply_cell_log(read_table(spark, root, "cell_log"))
 
 
+def _store(spark: SparkSession, root: str) -> CellStore:
+    """The log taken into a store, from which narrow reads open only what they need."""
+    store = CellStore(work_path(spark, "cell_store"), slots=16)
+    store(read_table(spark, root, "cell_log"), 0)
+    return store
+
+
 def cell_bulk_load(spark: SparkSession, root: str) -> DataFrame:
     return load_cells(read_table(spark, root, "viewers"), "viewer_id", "info", MEMBER_COLUMNS)
 
@@ -83,7 +91,7 @@ def cell_versions_apply(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_get_rows(spark: SparkSession, root: str, row_keys=None, family: str | None = None,
                   qualifier: str | None = None) -> DataFrame:
-    return get_cells(_applied(spark, root), row_keys, family, qualifier)
+    return get_cells(_store(spark, root).read(spark, row_keys=row_keys), None, family, qualifier)
 
 
 def cell_read_versions(spark: SparkSession, root: str, row_keys=None, family: str | None = None,
@@ -93,7 +101,7 @@ def cell_read_versions(spark: SparkSession, root: str, row_keys=None, family: st
 
 
 def cell_scan_rows(spark: SparkSession, root: str, start: str = "", stop: str | None = None) -> DataFrame:
-    return ranked_scan(_applied(spark, root), start, stop)
+    return ranked_scan(_store(spark, root).read(spark, start, stop), start, stop)
 
 
 def cell_copy_columns(spark: SparkSession, root: str, family: str = "info",
@@ -105,18 +113,24 @@ def cell_copy_columns(spark: SparkSession, root: str, family: str = "info",
 
 
 def cell_table_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Create a namespace with the applied cells and a bulk-loaded member table,
-    exercise the refusals, and list the namespace's tables with their sizes."""
+    """Keep the applied cells and the members as named tables, and say of each name whether it exists and how it got there.
+
+    A draft of the applied cells is published under its final name and dropped.  A
+    second table of one name and dropping a namespace in use are refused.
+    """
     namespace = f"cells_{uuid.uuid4().hex[:10]}"
     cat = CellCatalog(spark, namespace, work_path(spark, namespace))
     cat.create_namespace()
-    cat.create_table("applied", _applied(spark, root))
+    cat.create_table("applied_draft", _applied(spark, root))
+    cat.create_table("applied", spark.table(f"`{namespace}`.applied_draft"))
     cat.create_table("members", cell_bulk_load(spark, root))
+    cat.drop_table("applied_draft")
     refused_duplicate = _refused(lambda: cat.create_table("members", cell_bulk_load(spark, root)))
     refused_drop = _refused(cat.drop_namespace)
-    rows = [(namespace, name, spark.table(f"`{namespace}`.`{name}`").count(),
-             refused_duplicate, refused_drop) for name in cat.list_tables()]
-    return spark.createDataFrame(rows, "namespace string, table_name string, cells bigint, "
+    listed = cat.list_tables()
+    rows = [(namespace, name, cat.table_exists(name), spark.table(f"`{namespace}`.`{name}`").count() if name in listed else None,
+             refused_duplicate, refused_drop) for name in ("applied", "applied_draft", "members")]
+    return spark.createDataFrame(rows, "namespace string, table_name string, table_exists boolean, cells bigint, "
                                        "duplicate_refused boolean, nonempty_drop_refused boolean")
 
 

@@ -2,6 +2,7 @@ import random
 
 from emberline.operators import cells as oc
 from emberline.plans import cells as pc
+from emberline.streaming.cell_store import CellStore
 from tests.oracle import assert_matches_sql
 
 LOG_SCHEMA = ("row_key string, family string, qualifier string, version bigint, kind string, "
@@ -92,8 +93,57 @@ def test_bulk_load_matches_sql(spark, sf001):
 
 def test_catalog_refusals(spark, sf0001):
     out = pc.cell_table_catalog(spark, sf0001).collect()
-    assert sorted(r.table_name for r in out) == ["applied", "members"]
-    assert all(r.duplicate_refused and r.nonempty_drop_refused and r.cells > 0 for r in out)
+    assert sorted(r.table_name for r in out if r.table_exists) == ["applied", "members"]
+    assert [r.cells for r in out if not r.table_exists] == [None]
+    assert all(r.duplicate_refused and r.nonempty_drop_refused for r in out)
+    assert all(r.cells > 0 for r in out if r.table_exists)
+
+
+def test_an_empty_namespace_and_its_tables_can_be_dropped(spark, scratch):
+    cat = pc.CellCatalog(spark, "cells_to_drop", f"{scratch}/ns")
+    cat.create_namespace()
+    cat.create_table("one", spark.range(1))
+    assert cat.table_exists("one")
+    cat.drop_table("one")
+    assert not cat.table_exists("one") and cat.list_tables() == []
+    cat.drop_namespace()
+    assert not spark.catalog.databaseExists("cells_to_drop")
+
+
+def random_log(rnd, first_seq, n, keys):
+    rows = []
+    for seq in range(first_seq, first_seq + n):
+        kind = rnd.choices(["Put", "Delete", "DeleteColumn", "DeleteFamily"], [6, 2, 1, 1])[0]
+        rows.append((rnd.choice(keys), rnd.choice(["info", "stats"]), None if kind == "DeleteFamily" else rnd.choice(["x", "y"]),
+                     rnd.randint(1, 12), kind, f"v{seq}" if kind == "Put" else None, seq))
+    return rows
+
+
+def test_a_store_taking_in_the_log_in_parts_equals_the_whole_log(spark, scratch):
+    rnd, rows = random.Random(7), []
+    keys = [f"k{i:03d}" for i in range(0, 80, 2)] + ["é", "\U0001F600", "\uFFFD"]
+    store = CellStore(f"{scratch}/s", slots=8)
+    parts = [(400, keys), (60, keys[:4]), (80, keys + ["a", "zz"] + [f"k{i:03d}" for i in range(1, 80, 2)]), (0, keys)]
+    for batch_id, (n, own) in enumerate(parts):
+        part = random_log(rnd, len(rows), n, own)
+        rows += part
+        for _ in range(2):  # the second time is a replay
+            store(spark.createDataFrame(part, LOG_SCHEMA), batch_id)
+        assert {tuple(r) for r in store.read(spark).collect()} == brute_force(rows)
+    want = brute_force(rows)
+    assert {tuple(r) for r in store.read(spark, "k010", "k031").collect()} == {r for r in want if "k010" <= r[0] < "k031"}
+    assert {tuple(r) for r in store.read(spark, row_keys=["k002", "é", "none"]).collect()} == {r for r in want if r[0] in ("k002", "é")}
+    assert 0 < len(store.read(spark, "k010", "k012").inputFiles()) < len(store.read(spark).inputFiles()) / 2
+
+
+def test_new_records_write_only_their_own_ranges(spark, scratch):
+    store = CellStore(f"{scratch}/s", slots=8)
+    store(spark.createDataFrame([(f"k{i:03d}", "info", "x", 1, "Put", "v", i) for i in range(200)], LOG_SCHEMA), 0)
+    store(spark.createDataFrame([("k005", "info", None, 1, "DeleteFamily", None, 900)], LOG_SCHEMA), 1)
+    assert spark.read.parquet(f"{scratch}/s/cells/batch_id=1").count() < 40
+    assert store.read(spark).count() == 199
+    store(spark.createDataFrame([(f"k{i:03d}", "info", None, 9, "DeleteFamily", None, 1000 + i) for i in range(200)], LOG_SCHEMA), 2)
+    assert store.read(spark).count() == 0
 
 
 def test_put_and_delete_scopes(spark):
