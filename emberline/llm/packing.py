@@ -13,6 +13,7 @@ independently.  Each cell leaves about one sequence partly filled.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -100,10 +101,13 @@ class WordIds:
     as many others came are forgotten.  A full
     stop or comma after a letter is a token of its own, so "end." is known from
     "end".  Special tokens written in a text are recognised, as the tokenizer does.
+
+    Words of Latin letters alone go straight to the merges, which is faster: they are
+    one piece, and nothing in them is normalised.
     """
 
     def __init__(self, vocabulary: str, limit: int = 350_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.limit, self.tokenizer = limit, Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
@@ -113,6 +117,14 @@ class WordIds:
         self.marks = {mark: np.array(self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids, "<u4").tobytes()
                       for mark in (b".", b",")}
 
+        self.merges, as_bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {}
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            symbols = as_bytes.pre_tokenize_str(letter)[0][0]
+            if [t.id for t in self.merges.tokenize(symbols)] == self.tokenizer.encode(letter, add_special_tokens=False).ids:
+                self.letters[ord(letter)] = symbols
+        self.plain = frozenset(map(chr, self.letters))
+
     def words(self, text: str | None) -> list[bytes]:
         """The words of a text, in lower case if that makes no difference to their ids."""
         raw = text.encode() if isinstance(text, str) else b""
@@ -128,9 +140,16 @@ class WordIds:
 
     def learn(self, words: set[bytes]) -> None:
         marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        bare = list(self.unknown(words.difference(marked) | {w[:-1] for w in marked}))
+        bare, texts = [], []
+        for w in self.unknown(words.difference(marked) | {w[:-1] for w in marked}):
+            text = w.decode()
+            if self.plain.issuperset(text):
+                ids = [t.id for t in self.merges.tokenize(text.translate(self.letters))]
+                self.known[w] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                bare.append(w)
+                texts.append(text)
         if bare:
-            texts = [w.decode() for w in bare]
             found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
             ids = np.array(found.ids, "<u4").tobytes()
             starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
