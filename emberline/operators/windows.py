@@ -199,13 +199,30 @@ def running_arg_extreme(df: DataFrame, keys: Sequence[str], order: Sequence[Colu
 
 
 def running_reduce(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                   rules: dict[str, str]) -> DataFrame:
-    """Field-wise rolling merge: each field keeps ``last``, ``max``, ``min`` or ``sum``."""
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+                   rules: dict[str, str], bucket: Column | None = None) -> DataFrame:
+    """Field-wise rolling merge: each field keeps its ``last`` known, ``max``, ``min`` or ``sum``.
+
+    With ``bucket``, which must never decrease along ``order`` within a key, all
+    fields are merged inside each block and then carried from block to block
+    through a table with one row for each block.
+    """
     fns = {"last": lambda c: F.last(c, ignorenulls=True), **_AGG}
-    for col, rule in rules.items():
-        df = df.withColumn(f"reduce_{col}", fns[rule](col).over(w))
-    return df
+    blocks = [] if bucket is None else ["__blk"]
+    rows = df if bucket is None else df.withColumn("__blk", bucket)
+    w = Window.partitionBy(*keys, *blocks).orderBy(*order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = {f"reduce_{c}": fns[rule](c).over(running) for c, rule in rules.items()}
+    if bucket is None:
+        return rows.withColumns(merged)
+    rows = rows.withColumns(merged | {"__more": F.lead(F.lit(True)).over(w)})
+    earlier = Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = rows.where(F.col("__more").isNull()).select(
+        *keys, "__blk", *[fns[rule](f"reduce_{c}").over(earlier).alias(f"__before_{c}") for c, rule in rules.items()])
+    combine = {"last": F.coalesce, "max": F.greatest, "min": F.least,
+               "sum": lambda a, b: F.coalesce(a + b, a, b)}
+    joined = join_null_safe(rows, before, [*keys, "__blk"])
+    return joined.withColumns({f"reduce_{c}": combine[rule](F.col(f"reduce_{c}"), F.col(f"__before_{c}")) for c, rule in rules.items()}
+                              ).drop("__blk", "__more", *[f"__before_{c}" for c in rules])
 
 
 def split_hot_keys(df: DataFrame, keys: Sequence[str], threshold: int) -> tuple[DataFrame, DataFrame]:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.operators.windows import blocked_prefix
-from emberline.plans.sensors import KEYS, SENSOR_BLOCK_S, event_order, reversed_event_order
+from emberline.operators.windows import blocked_prefix, running_reduce
+from emberline.plans.sensors import KEYS, SENSOR_BLOCK_MS, SENSOR_BLOCK_S, arrival_order, event_order, reversed_event_order
 from emberline.session import work_path
 from emberline.sources.tables import read_table
 from emberline.streaming.replay import land_in_order
@@ -43,6 +43,22 @@ def sensor_heat_incidents(spark: SparkSession, root: str) -> DataFrame:
     return heat_incidents(read_table(spark, root, "sensor_readings"))
 
 
+def running_state(readings: DataFrame) -> DataFrame:
+    """What is known of a sensor after each reading that arrives: its last readable temperature, the
+    latest event time, the coldest and the hottest temperature, and the number of unreadable readings."""
+    temperature = F.col("temperature")
+    fields = {"last_temperature": (temperature, "last"), "latest_ts": (F.col("ts"), "max"), "coldest": (temperature, "min"),
+              "hottest": (temperature, "max"), "unreadable": (temperature.isNull().cast("bigint"), "sum")}
+    rows = readings.select("sensor_id", "recv_ms", "ts", "temperature", *[c.alias(name) for name, (c, _) in fields.items()])
+    merged = running_reduce(rows, KEYS, arrival_order(), {name: rule for name, (_, rule) in fields.items()},
+                            bucket=F.floor(F.col("recv_ms") / SENSOR_BLOCK_MS))
+    return merged.select("sensor_id", "recv_ms", "ts", "temperature", *[F.col(f"reduce_{name}").alias(name) for name in fields])
+
+
+def sensor_running_state(spark: SparkSession, root: str) -> DataFrame:
+    return running_state(read_table(spark, root, "sensor_readings"))
+
+
 def revised_windows(readings: DataFrame, slices: int = 1) -> DataFrame:
     """Play readings back in the order of their arrival, in ``slices`` steps, and return every result of their windows."""
     spark = readings.sparkSession
@@ -85,6 +101,13 @@ FROM i JOIN r USING (sensor_id, part) WHERE n >= first_n AND t >= 30 AND ts <= s
 GROUP BY sensor_id, part, start_ts, cooled
 """
 
+SENSOR_RUNNING_STATE_SQL = """
+SELECT sensor_id, recv_ms, ts, temperature, last_value(temperature IGNORE NULLS) OVER w AS last_temperature, max(ts) OVER w AS latest_ts,
+       min(temperature) OVER w AS coldest, max(temperature) OVER w AS hottest, sum((temperature IS NULL)::BIGINT) OVER w AS unreadable
+FROM sensor_readings
+WINDOW w AS (PARTITION BY sensor_id ORDER BY recv_ms, ts, temperature NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
 SENSOR_WINDOW_MIN_STREAM_SQL = """
 WITH a AS (SELECT *, row_number() OVER (ORDER BY recv_ms, ts, temperature NULLS FIRST, sensor_id) AS n, ts - ts % 5 AS s FROM sensor_feed),
 w AS (SELECT *, max(ts) OVER (ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 2 AS wm FROM a),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.ids import MISSING_TEXT
 from emberline.functions.time import epoch_day
+from emberline.operators.sequences import Step, match_sequence
 from emberline.plans.clickstream import action_kind
 from emberline.sources.tables import read_table
 
@@ -51,6 +52,26 @@ def retention_cohorts(behavior: DataFrame) -> DataFrame:
         "retention", F.col("active_users") / F.col("cohort_users"))
 
 
+def purchases_after_views(behavior: DataFrame, within_s: int = 3_600) -> DataFrame:
+    """Per day and category, the item views after which the shopper filled the cart and then bought.
+
+    All three must happen within ``within_s`` seconds, in this order, whatever else
+    the shopper does in between.  Repeated rows count once; rows without a shopper don't count.
+    """
+    actions = behavior.where("user_id is not null").select("user_id", "item_id", "category_id", "behavior", "ts").distinct()
+    steps = [Step(name, F.col("behavior") == kind) for name, kind in (("view", "pv"), ("cart", "cart"), ("buy", "buy"))]
+    # Within one second, actions follow each other as they would on the site.
+    usual = F.array_position(F.array(*map(F.lit, ("pv", "fav", "cart", "buy"))), F.col("behavior"))
+    views = match_sequence(actions, ["user_id"], "ts", steps, within_s, ["category_id", "ts"], [usual])
+    return views.groupBy(epoch_day("view.ts").alias("day"), F.col("view.category_id").alias("category_id")).agg(
+        F.count("*").alias("views"), F.count("ended").alias("led_to_purchase"),
+        F.avg(F.col("ended") - F.col("view.ts")).alias("mean_seconds_to_purchase"))
+
+
+def purchases_after_views_report(spark: SparkSession, root: str) -> DataFrame:
+    return purchases_after_views(read_table(spark, root, "shop_behavior"))
+
+
 def session_funnel_report(spark: SparkSession, root: str) -> DataFrame:
     return session_funnel(read_table(spark, root, "user_actions"))
 
@@ -87,3 +108,16 @@ SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS day_number, count(*)::BI
        count(*) / cohort_users AS retention
 FROM a JOIN f USING (user_id) JOIN n USING (cohort_day) GROUP BY cohort_day, day, cohort_users
 """
+
+PURCHASES_AFTER_VIEWS_SQL = """
+WITH a AS (SELECT DISTINCT user_id, item_id, category_id, behavior, ts FROM shop_behavior WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, list_position(['pv', 'fav', 'cart', 'buy'], behavior)) AS n FROM a),
+c AS (SELECT *, min(CASE WHEN behavior = 'buy' THEN ts END) OVER (
+        PARTITION BY user_id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS bought FROM n),
+v AS (SELECT *, min(CASE WHEN behavior = 'cart' THEN bought END) OVER (
+        PARTITION BY user_id ORDER BY n ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS ended FROM c)
+SELECT CAST(make_timestamp(ts * 1000000) AS DATE) AS day, category_id, count(*) AS views,
+       count(*) FILTER (ended <= ts + 3600) AS led_to_purchase,
+       avg(ended - ts) FILTER (ended <= ts + 3600) AS mean_seconds_to_purchase
+FROM v WHERE behavior = 'pv' GROUP BY ALL
+"""

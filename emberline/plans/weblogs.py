@@ -16,8 +16,8 @@ from emberline.functions.text import strip_trailing
 from emberline.functions.time import ACCESS_LOG_TIME_FORMAT, parse_utc, utc_date, utc_hour
 from emberline.operators.windows import stored_ranks
 from emberline.session import work_path
-from emberline.sinks.files import write_routed, write_sorted_buckets, write_text
-from emberline.sources.tables import read_table
+from emberline.sinks.files import write_json, write_routed, write_sorted_buckets, write_text
+from emberline.sources.tables import from_rows, read_table
 
 ACCESS_PREFIX = "/landing/access/"
 FLOW_PREFIX = "/landing/flow/"
@@ -199,13 +199,26 @@ def access_lines_routed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select("path", "byte_offset", "line", "route")
 
 
-def access_log_etl(spark: SparkSession, root: str) -> DataFrame:
-    parsed, _ = clean_access_log(_lines(spark, root), work_path(spark, "access_valid"))
+def write_counters(spark: SparkSession, counters: dict[str, int], target: str) -> None:
+    """Write counters as a table of ``(counter, lines)`` in JSON lines."""
+    write_json(from_rows(spark, sorted(counters.items()), "counter string, lines bigint", 1), target)
+
+
+def access_log_etl(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Parsed lines; ``<target>/valid`` gets the valid lines as text and ``<target>/counters`` both counts."""
+    target = target or work_path(spark, "access_log")
+    parsed, counters = clean_access_log(_lines(spark, root), f"{target}/valid")
+    write_counters(spark, counters, f"{target}/counters")
     return parsed
 
 
-def drop_short_lines_report(spark: SparkSession, root: str) -> DataFrame:
-    return drop_short_lines(_lines(spark, root))[0]
+def drop_short_lines_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The long lines, as written to ``<target>/kept``; ``<target>/counters`` gets the kept and dropped counts."""
+    target = target or work_path(spark, "long_lines")
+    kept, seen = drop_short_lines(_lines(spark, root))
+    kept.write.parquet(f"{target}/kept")
+    write_counters(spark, seen.get, f"{target}/counters")
+    return spark.read.parquet(f"{target}/kept")
 
 
 def hourly_request_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -1,18 +1,22 @@
 """Reports on journeys, affinity, days, incidents and histories against SQL and small examples."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from emberline.operators.windows import running_reduce
 from emberline.plans import affinity, cells, daily, history, incidents, journeys, sensors
 from emberline.streaming.windows import window_emissions
 
 ORACLES = {
     "session_funnel": (journeys.session_funnel_report, journeys.SESSION_FUNNEL_SQL),
+    "purchases_after_views": (journeys.purchases_after_views_report, journeys.PURCHASES_AFTER_VIEWS_SQL),
     "user_retention_cohorts": (journeys.user_retention_cohorts, journeys.USER_RETENTION_COHORTS_SQL),
     "products_ordered_together": (affinity.products_ordered_together, affinity.PRODUCTS_ORDERED_TOGETHER_SQL),
     "related_titles": (affinity.related_titles, affinity.RELATED_TITLES_SQL),
     "shop_daily_report": (daily.shop_daily_report, daily.SHOP_DAILY_REPORT_SQL),
     "site_traffic_daily": (daily.site_traffic_daily, daily.SITE_TRAFFIC_DAILY_SQL),
     "sensor_heat_incidents": (incidents.sensor_heat_incidents, incidents.SENSOR_HEAT_INCIDENTS_SQL),
+    "sensor_running_state": (incidents.sensor_running_state, incidents.SENSOR_RUNNING_STATE_SQL),
     "sensor_window_min_stream": (incidents.sensor_window_min_stream, incidents.SENSOR_WINDOW_MIN_STREAM_SQL),
     "viewer_history": (history.viewer_history, history.VIEWER_HISTORY_SQL),
     "viewer_change_feed": (history.viewer_change_feed, history.VIEWER_CHANGE_FEED_SQL),
@@ -36,6 +40,16 @@ def test_heat_incident_opens_at_two_hot_readings(spark):
     assert [tuple(r) for r in incidents.heat_incidents(df, within_s=15).collect()] == [("a", 9, "timed_out", None, 2, 33.0)]
 
 
+def test_running_state_is_the_same_in_blocks_of_any_size(spark, sf0001):
+    rows = spark.read.parquet(sf0001 + "/sensor_readings.parquet").distinct().withColumns({"low": F.col("temperature"), "all": F.col("ts")})
+    rules = {"temperature": "last", "ts": "max", "low": "min", "all": "sum"}
+    order = [F.col("recv_ms"), F.col("ts"), F.col("low")]
+    plain = sorted(map(repr, running_reduce(rows, ["sensor_id"], order, rules).collect()))
+    for size in (60_000, 86_400_000):
+        blocked = running_reduce(rows, ["sensor_id"], order, rules, bucket=F.floor(F.col("recv_ms") / size))
+        assert sorted(map(repr, blocked.collect())) == plain
+
+
 def test_window_emits_on_close_and_on_each_revision(spark):
     rows = [("a", ts, i, 20.0 - i, s) for i, (ts, s) in enumerate(
         [(11, "on_time"), (17, "on_time"), (12, "revision"), (76, "on_time"), (13, "revision"), (77, "on_time"), (14, "late")])]

@@ -60,3 +60,13 @@ def test_traffic_amounts_counted_from_the_end(spark):
                         ("/landing/flow/p.txt", 3, "4\t139")])
     got = {r.phone: (r.up, r.down, r.total) for r in wl.traffic_totals(df).collect()}
     assert got == {"13600000000": (15, 26, 41)}
+
+
+@pytest.mark.parametrize("job, part, names", [(wl.access_log_etl, "valid", ["invalid", "valid"]),
+                                              (wl.drop_short_lines_report, "kept", ["dropped", "kept"])])
+def test_reports_write_their_counters(spark, sf0001, scratch, job, part, names):
+    rows = job(spark, sf0001, scratch + "/out")
+    counters = {r.counter: r.lines for r in spark.read.json(scratch + "/out/counters").collect()}
+    good = rows.where("valid").count() if part == "valid" else rows.count()
+    lines = spark.read.parquet(sf0001 + "/landed_lines.parquet").where("startswith(path, '/landing/access/')").count()
+    assert counters == {names[0]: lines - good, names[1]: good}
