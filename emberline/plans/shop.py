@@ -13,6 +13,7 @@ from emberline.functions.time import epoch_day
 from emberline.streaming.event_time import with_event_time
 from emberline.operators.relational import sample_rows
 from emberline.operators.windows import top_n_per_group
+from emberline.sinks.clustered import write_clustered
 from emberline.sinks.files import write_json_lines
 from emberline.session import work_path
 from emberline.streaming.sinks import path_exists
@@ -189,6 +190,13 @@ def _clicks(spark, root):
     return read_table(spark, root, "ad_click_log")
 
 
+def behavior_by_shopper_and_item(spark: SparkSession, root: str, rows_per_file: int = 250_000) -> DataFrame:
+    """All actions, rewritten so that looking up a shopper or an item reads few files."""
+    target, rows = work_path(spark, "behavior_by_shopper_and_item"), _behavior(spark, root)
+    write_clustered(rows, ["user_id", "item_id"], target, rows.count() // rows_per_file + 1)
+    return spark.read.parquet(target)
+
+
 def behavior_counts_by_category_report(spark: SparkSession, root: str) -> DataFrame:
     return behavior_counts_by_category(_behavior(spark, root))
 
@@ -311,3 +319,5 @@ SELECT province, ad_id, clicks,
        CAST(row_number() OVER (PARTITION BY province ORDER BY clicks DESC, ad_id) AS INTEGER) AS rank
 FROM c QUALIFY rank <= 3
 """
+
+BEHAVIOR_BY_SHOPPER_AND_ITEM_SQL = "SELECT * FROM shop_behavior"
