@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.session import work_path
 
 
+def free_names(table: DataFrame, taken: Sequence[str]) -> dict[str, str]:
+    """New names for those columns of ``table`` that have one of the names a job needs for itself."""
+    return {c: f"own_{c}_{len(table.columns)}" for c in table.columns if c.lower() in taken}
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and return the table."""
     spark = df.sparkSession

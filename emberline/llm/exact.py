@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.components import stored
+from emberline.llm.components import free_names, stored
 from emberline.llm.words import WORD_SEPARATORS
 from emberline.session import work_path
 from emberline.sources.tables import read_table
@@ -76,10 +76,12 @@ def exact_duplicates(docs: DataFrame, digest_bits: int = 256) -> DataFrame:
     ``digest_bits`` shortens the digest that the state keeps; as full contents
     are compared, the result is the same for any length.
     """
+    if names := free_names(docs, ("digest", "place", "n_points", "content", "keep_place")):
+        return exact_duplicates(docs.withColumnsRenamed(names), digest_bits).withColumnsRenamed({new: c for c, new in names.items()})
     spark = docs.sparkSession
     path = work_path(spark, "arrivals")
     full = F.sha2(squeezed(), 256)
-    (docs.drop("keep_id", "group_size", "text_sha256", "kept", "digest", "place", "n_points")
+    (docs.drop("keep_id", "group_size", "text_sha256", "kept")
      .withColumn("text_sha256", full)
      .withColumns({"digest": F.substring("text_sha256", 1, digest_bits // 4), "place": F.monotonically_increasing_id(),
                    "n_points": F.char_length(F.coalesce("text", F.lit("")))}).write.parquet(path))

@@ -10,6 +10,7 @@ article.  Every page of the host is then read through it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -18,14 +19,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberline.llm.components import stored
+from emberline.llm.components import free_names, stored
 from emberline.llm.urls import host_of
 from emberline.sources.tables import read_table
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)([^>"']*+(?:(?:"[^"]*+"|'[^']*+'|["'])[^>"']*+)*+)(?:>|\Z)""", re.S)
-MARKS = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
+MARKS = re.compile(r"""(?i)\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 
-#: Elements nested deeper than this are read as parts of the last one above.
+#: Elements nested deeper than this are read as parts of the last one above, if they are no asides.
 DEEPEST = 200
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
@@ -40,6 +41,9 @@ SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
 #: Blocks that end an open paragraph.
 ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer", "form", "h1", "h2", "h3", "h4", "h5",
                   "h6", "header", "hr", "main", "nav", "ol", "pre", "section", "table", "ul"}
+HEADLINES = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that hold an article's text.
+PROSE = {"p", "blockquote", "figure", "ol", "pre", "table", "ul"}
 #: Elements, and words in class, id or role, that are no part of an article.
 ASIDE_TAGS = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "svg", "object", "canvas", "dialog"}
 ASIDE_MARKS = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "cookie",
@@ -62,21 +66,26 @@ def looks_beside(tag: str, marks: tuple[str, ...]) -> int:
     return int(tag == "form" or tag != "article" and any(w[0] not in LAYOUT and not ASIDE_MARKS.isdisjoint(w) for w in words))
 
 
+@lru_cache(4096)
+def marks_of(attributes: str) -> tuple[tuple[str, ...], frozenset[str]]:
+    """The words in class, id and role, and which of them are ids with a number."""
+    marks = [(name.lower(), word) for name, *value in MARKS.findall(attributes) for word in "".join(value).split()]
+    return tuple(w for _, w in marks), frozenset(w for name, w in marks if name == "id" and any(map(str.isdigit, w)))
+
+
 class Node:
     """An element, or a text if ``tag`` is empty; in a wrapper also how it may occur."""
 
-    __slots__ = ("tag", "marks", "parts", "text", "slot", "optional", "repeated", "aside")
+    __slots__ = ("tag", "key", "parts", "text", "slot", "optional", "repeated", "aside")
 
-    def __init__(self, tag: str, marks: tuple[str, ...] = (), text: str = ""):
-        self.tag, self.marks, self.text = tag, marks, text
+    def __init__(self, tag: str, marks: tuple[str, ...] = (), numbered: frozenset[str] = frozenset(), text: str = ""):
+        self.tag, self.text = tag, text
+        #: Tag and marks; ids with a number, which often name a page's article, count as equal.
+        self.key = ".".join((tag, *("#" if m in numbered else m for m in marks)))
         self.parts: list[Node] = []
         self.slot = self.optional = self.repeated = False
         self.aside = looks_beside(tag, marks)
 
-    @property
-    def key(self) -> str:
-        return ".".join((self.tag, *self.marks))
-
     @property
     def beside(self) -> bool:
         """Whether it is a menu, advert or the like rather than part of an article."""
@@ -125,18 +134,22 @@ def free_article(page: Node) -> None:
 def parse(html: str) -> Node:
     """The page as a tree; elements left open end where their parent does."""
     root, at = Node("#page"), 0
-    open_now = [root]
+    open_now, holders = [""], [root]
+    times_open: Counter[str] = Counter()
 
     def text(upto: int) -> None:
         if upto > at:
-            open_now[-1].parts.append(Node("", text=html[at:upto]))
+            holders[-1].parts.append(Node("", text=html[at:upto]))
 
     def close(tags: set[str], within: set[str]) -> None:
-        for i in range(len(open_now) - 1, 0, -1):
-            if open_now[i].tag in tags:
-                del open_now[i:]
+        if not any(times_open[t] for t in tags):
+            return
+        for i in range(len(open_now) - 1, max(0, len(open_now) - 1 - DEEPEST) if within else 0, -1):
+            if open_now[i] in tags:
+                times_open.subtract(open_now[i:])
+                del open_now[i:], holders[i:]
                 return
-            if open_now[i].tag in within:
+            if open_now[i] in within:
                 return
 
     while match := TOKEN.search(html, at):
@@ -148,19 +161,22 @@ def parse(html: str) -> Node:
         if end:
             close({tag}, set())
             continue
-        if open_now[-1].tag == "head" and tag not in IN_HEAD:
+        if open_now[-1] == "head" and tag not in IN_HEAD:
             close({"head"}, set())
         if tag in SELF_ENDING:
             close(SELF_ENDING[tag], {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body"})
         elif tag in ENDS_PARAGRAPH:
             close({"p"}, {"article", "section", "div", "td", "li", "body"})
-        node = Node(tag, tuple(w for m in MARKS.findall(match[3] or "") for w in "".join(m).split()))
-        open_now[-1].parts.append(node)
+        node = Node(tag, *marks_of(match[3])) if match[3] else Node(tag)
+        holders[-1].parts.append(node)
         if tag in RAW:
             ending = re.compile(rf"(?i)</{tag}\b[^>]*>|\Z").search(html, at)
             at = ending.end()
-        elif tag not in VOID and not match[0].endswith("/>") and len(open_now) < DEEPEST:
-            open_now.append(node)
+        elif tag not in VOID and not match[0].endswith("/>"):
+            own = len(open_now) < DEEPEST or node.aside and not holders[-1].aside
+            open_now.append(tag)
+            holders.append(node if own else holders[-1])
+            times_open[tag] += 1
     text(len(html))
     free_article(root)
     return root
@@ -213,16 +229,25 @@ def expression(node: Node) -> str:
     return f"({text}){'*' if node.optional and node.repeated else '+' if node.repeated else '?'}" if node.optional or node.repeated else text
 
 
-def slot_text(node: Node) -> int:
-    """Characters in slots, without menus, adverts and the like."""
-    return 0 if node.beside else node.slot * len(node.text) + sum(map(slot_text, node.parts))
+def slot_text(node: Node, optional: bool = False) -> int:
+    """Characters that differ from page to page, without menus, adverts and the like."""
+    optional = optional or node.optional
+    return 0 if node.beside else (node.slot or optional) * len(node.text) + sum(slot_text(p, optional) for p in node.parts)
+
+
+def begins_article(node: Node) -> bool:
+    """Whether it is a paragraph or the like, or holds a headline, with text that differs from page to page."""
+    if node.beside or not slot_text(node, node.optional):
+        return False
+    return node.tag in PROSE or node.tag in HEADLINES or any(begins_article(p) for p in node.parts if p.tag not in PROSE)
 
 
 def article_path(wrapper: Node) -> list[str]:
     """Keys from the page down to the element that holds the article.
 
     It is the outermost ``article`` or ``main`` element, or else the innermost
-    one with nine tenths of the text that differs from page to page.
+    one with nine tenths of the text that differs from page to page, and with all
+    headlines and paragraphs that differ.
     """
     def named(node: Node, path: list[str]) -> Iterator[tuple[int, list[str]]]:
         for part in node.parts:
@@ -239,6 +264,8 @@ def article_path(wrapper: Node) -> list[str]:
     while largest := max((p for p in node.parts if p.tag and not p.beside), key=slot_text, default=None):
         if largest.tag in INLINE | {"p", "li"} or not slot_text(largest) or slot_text(largest) < 0.9 * slot_text(node):
             break
+        if any(begins_article(p) for p in node.parts if p is not largest and p.key != largest.key):
+            break
         node, path = largest, [*path, largest.key]
     return path
 
@@ -305,7 +332,9 @@ def extract_text(pages: DataFrame, pages_per_host: int = 8) -> DataFrame:
     one wrapper.  A page that lacks its host's article element is read by its own
     structure.  A column ``text`` of ``pages`` is replaced.
     """
-    own = pages.drop("text", "wrapper_path", "wrapper_host")
+    if names := free_names(pages, ("wrapper_path", "wrapper_host")):
+        return extract_text(pages.withColumnsRenamed(names), pages_per_host).withColumnsRenamed({new: c for c, new in names.items()})
+    own = pages.drop("text")
     wrappers = stored(infer_wrappers(pages, pages_per_host), "wrappers").select(
         F.col("host").alias("wrapper_host"), F.col("path").alias("wrapper_path"))
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.components import stored
+from emberline.llm.components import free_names, stored
 from emberline.llm.words import WordCodes, kept_by_worker, mix, window_hashes
 from emberline.sources.tables import read_table
 
@@ -239,6 +239,8 @@ def remove_repeats(docs: DataFrame, width: int = 13, group_words: int = 1_500_00
     that alone exceeds that is reduced to its smallest document before any
     shuffle.
     """
+    if names := free_names(docs, ("repeat_id", "repeat_check", "repeat_places")):
+        return remove_repeats(docs.withColumnsRenamed(names), width, group_words, sample_words).withColumnsRenamed({new: c for c, new in names.items()})
     total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = max(1, round(total_bytes / 6 / group_words))
     splits = _prefix_splits(docs, width, groups, sample_words, total_bytes) if groups > 1 else [np.empty(0, np.uint64)] * width
@@ -276,7 +278,7 @@ def _shortened(docs: DataFrame, marks: DataFrame, width: int, common: np.ndarray
                 removed.append(int(lost.sum()))
             yield batch.drop(columns=["repeat_places"]).assign(text=texts, n_words=counts, n_removed=removed)
 
-    own = docs.drop("n_words", "n_removed", "repeat_id", "repeat_check", "repeat_places")
+    own = docs.drop("n_words", "n_removed")
     joined = own.join(marks, (F.coalesce(own["doc_id"], F.lit(NO_ID)) == marks["repeat_id"])
                       & (F.crc32(own["text"].cast("binary")) == marks["repeat_check"]), "left")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in own.schema.fields)

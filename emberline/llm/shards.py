@@ -22,8 +22,9 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 8, seed: int =
     It has the columns of ``docs``, ``slot`` (the row's place in its shard, from
     0 without gaps) and ``shard``; columns of ``docs`` with these names are
     replaced.  Null and empty texts, null ids and repeated rows are records like
-    any other.  One seed gives one order of a table.  A bucket holds about
-    ``bucket_bytes`` of text; rows alike in id and text share a bucket.
+    any other.  One seed gives one order of a table for one number of shuffle
+    partitions.  A bucket holds about ``bucket_bytes`` of text; rows alike in id and
+    text share a bucket.
     """
     spark = docs.sparkSession
     rows = docs.drop("slot", "shard")
@@ -41,13 +42,14 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 8, seed: int =
     mixed = (scattered.groupBy("bucket").agg(F.array_sort(F.collect_list("record")).alias("records"))
              .join(offsets, "bucket")
              .select("before", "total", F.posexplode(F.shuffle("records", seed)).alias("i", "record"))
-             .select("record.row.*", (F.col("before") + F.col("i")).alias("place"), "total"))
+             .select("record.row", (F.col("before") + F.col("i")).alias("place"), "total"))
     placed = (mixed.withColumn("shard", F.expr(f"place * {shards} div total"))
               .withColumn("slot", F.expr(f"place - (shard * total + {shards - 1}) div {shards}"))
               .withColumn("shard", F.col("shard").cast("int")))
-    (placed.select(*rows.columns, "slot", "shard").sortWithinPartitions("shard", "slot")
+    placed = placed.select("row.*", "slot", "shard")
+    (placed.sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
-    return spark.read.schema(placed.select(*rows.columns, "slot", "shard").schema).parquet(path)
+    return spark.read.schema(placed.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

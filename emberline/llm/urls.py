@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberline.llm.components import stored
+from emberline.llm.components import free_names, stored
 from emberline.sources.tables import read_table
 
 #: Verdict and rule: a domain with all its subdomains, and the start of a path.
@@ -89,6 +89,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], block_share:
     the result's columns are replaced.  The rules become one expression, which
     suits some hundreds of them.
     """
+    if names := free_names(pages, ("spread_verdict",)):
+        return judge_urls(pages.withColumnsRenamed(names), rules, block_share).withColumnsRenamed({new: c for c, new in names.items()})
     own = pages.drop("host", "path", "rule", "verdict")
     rule, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     judged = (own.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})

@@ -40,6 +40,22 @@ def test_containers_named_after_their_asides_keep_the_article(page):
     assert html.main_text(page.format("<h1>Title</h1><p>The text of the article"), None) == "Title\n\nThe text of the article"
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="top">My site</div><div id="post-{0}"><h1>Title {0}</h1><p>Text {0} of the article</p></div><div class="author">By writer {0}</div>',
+    '<div class="top">My site</div><div class="content"><h1>Title {0}</h1><div class="text"><p>Text {0} of the article</p></div></div>',
+    '<div class="top">My site</div><div id="a{0}" class="a{0} post"><div><h2>Title {0}</h2></div><section><p>Text {0} of the article</p></section></div>'])
+def test_hosts_without_article_elements_keep_headline_and_text(spark, page):
+    page = page.replace("of the article", "of the article, " + "which says much more than its headline does, " * 20)
+    rows = [(i, f"http://a.org/{i}", f"<html><body>{page.format(i)}</body></html>") for i in range(10)]
+    for r in html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
+        assert r.text.startswith(f"Title {r.page_id}\n\nText {r.page_id} of the article") and "writer" not in r.text
+
+
+def test_asides_are_left_out_at_any_depth():
+    page = "<div>" * 500 + "<p>Text</p><aside><div><p>Beside</p></div></aside><p>More</p>" + "</div>" * 500 + "<p>End</p>"
+    assert html.main_text(page, None) == "Text\n\nMore\n\nEnd"
+
+
 def test_wrapper_has_slots_and_optional_parts():
     wrapper = html.parse("<div><p>Always</p><p>one</p></div>")
     html.align(wrapper, html.parse("<div><p>Always</p><p>two</p><p>more</p><hr></div>"))
