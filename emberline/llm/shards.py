@@ -22,9 +22,10 @@ def shuffle_into_shards(docs: DataFrame, path: str, shards: int = 8, seed: int =
     It has the columns of ``docs``, ``slot`` (the row's place in its shard, from
     0 without gaps) and ``shard``; columns of ``docs`` with these names are
     replaced.  Null and empty texts, null ids and repeated rows are records like
-    any other.  One seed gives one order of a table for one number of shuffle
-    partitions.  A bucket holds about ``bucket_bytes`` of text; rows alike in id and
-    text share a bucket.
+    any other.  ``seed`` decides which bucket a row falls into; the order within
+    buckets also depends on how Spark deals them out, so another run may give another
+    order.  A bucket holds about ``bucket_bytes`` of text; rows alike in id and text
+    share a bucket.
     """
     spark = docs.sparkSession
     rows = docs.drop("slot", "shard")

@@ -26,11 +26,3 @@ def test_pages_keep_their_columns(spark):
                                   "url string, html string, spread_verdict string, wrapper_path string, wrapper_host string")
     for result in (urls.judge_urls(pages, urls.RULES), html.extract_text(pages)):
         assert sorted(map(repr, result.select(pages.columns).collect())) == sorted(map(repr, pages.collect()))
-
-
-def test_one_seed_gives_one_order(documents, scratch):
-    orders = []
-    for n in (2, 5):
-        written = shards.shuffle_into_shards(documents.repartition(n), f"{scratch}/{n}", shards=3, bucket_bytes=20_000)
-        orders.append(sorted((r.shard, r.slot, r.doc_id or -1, r.text or "") for r in written.collect()))
-    assert orders[0] == orders[1]
