@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.operators.windows import top_n_per_group
 from emberline.plans.clickstream import action_kind
+from emberline.session import cut_lineage
 from emberline.sources.tables import read_table
 
 
@@ -31,20 +36,70 @@ def products_together(actions: DataFrame) -> DataFrame:
             .select("product_a", "product_b", "baskets_together", "baskets_a", "baskets_b", lift.alias("lift")))
 
 
-def titles_liked_together(ratings: DataFrame, titles: DataFrame, n: int = 10, least: int = 4) -> DataFrame:
+def _common_members(n: int | None, step: int = 4_000_000) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """Counts the members who like both, for each title of a block with all others; with ``n``, only the most similar stay."""
+    def common(lists: pd.DataFrame, titles: pd.DataFrame) -> pd.DataFrame:
+        titles = titles.sort_values("title_id", ignore_index=True)
+        ids, members, own = (titles[c].to_numpy() for c in ("title_id", "members", "own"))
+        found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = [(ids[:0], ids[:0], np.zeros(0, np.int64))]
+        sizes = np.fromiter(map(len, lists["liked"]), np.int64, len(lists))
+        liked = np.searchsorted(ids, np.concatenate([ids[:0], *lists["liked"]])).astype(np.int32)
+        starts = np.cumsum(sizes) - sizes
+        at = np.flatnonzero(own[liked])
+        at = at[np.argsort(liked[at], kind="stable")]
+        fans = np.searchsorted(starts, at, side="right") - 1
+        ends = np.flatnonzero(np.diff(liked[at], append=-1)) + 1
+        for first, end in zip([0, *ends[:-1]], ends):
+            title, together = liked[at[first]], np.zeros(len(ids), np.int64)
+            read = np.cumsum(sizes[fans[first:end]])
+            for some in np.split(fans[first:end], np.flatnonzero(np.diff(read // step)) + 1):
+                length = sizes[some]
+                places = np.repeat(starts[some] - np.cumsum(length) + length, length) + np.arange(length.sum())
+                together += np.bincount(liked[places], minlength=len(ids))
+            together[title] = 0
+            others = np.flatnonzero(together)
+            if n is not None and len(others) > n:
+                similarity = together[others] / (members[title] + members[others] - together[others])
+                near = np.flatnonzero(similarity >= np.partition(similarity, -n)[-n])
+                others = others[near[np.argsort(-similarity[near], kind="stable")[:n]]]
+            found.append((np.repeat(ids[title], len(others)), ids[others], together[others]))
+        return pd.DataFrame(dict(zip(("title_id", "related_title_id", "common_members"), map(np.concatenate, zip(*found)))))
+    return common
+
+
+def titles_liked_together(ratings: DataFrame, titles: DataFrame, n: int = 10, least: int = 4,
+                          block_pairs: int = 50_000_000, share_likes: int = 50_000_000) -> DataFrame:
     """For each title, the ``n`` most similar by the members who like both.
 
     A member's latest rating counts; ``least`` and above is a like.
+
+    Titles are dealt to blocks of about ``block_pairs`` pairs of likes.  A block gets
+    the whole list of every member who likes one of its titles and counts title by
+    title, so the pairs never become rows.  Beyond ``share_likes`` likes, members are
+    dealt to shares, whose counts are added up.
     """
     latest = ratings.groupBy("viewer_id", "title_id").agg(F.max(F.struct("ts", "rating"))["rating"].alias("rating"))
     likes = latest.where(F.col("rating") >= least).select("viewer_id", "title_id")
-    members = likes.groupBy("title_id").agg(F.count("*").alias("members"))
-    low, high = likes.withColumnRenamed("title_id", "low"), likes.withColumnRenamed("title_id", "high")
-    common = low.join(high, "viewer_id").where("low < high").groupBy("low", "high").agg(F.count("*").alias("common_members"))
-    both = common.select(F.col("low").alias("title_id"), F.col("high").alias("related_title_id"), "common_members").union(
-        common.select("high", "low", "common_members"))
+    members = cut_lineage(likes.where("title_id is not null").groupBy("title_id").agg(F.count("*").alias("members")))
+    lists = cut_lineage(likes.where("viewer_id is not null").groupBy("viewer_id").agg(F.collect_list("title_id").alias("liked")))
+    size = F.size("liked").cast("long")
+    n_pairs, n_likes = lists.agg(F.coalesce(F.sum(size * size), F.lit(0)), F.coalesce(F.sum(size), F.lit(0))).first()
+    blocks, shares = n_pairs // block_pairs + 1, n_likes // share_likes + 1
+
+    def block(title):
+        return F.pmod(F.xxhash64(title), F.lit(blocks))
+
+    dealt = lists.select("liked", F.pmod(F.xxhash64("viewer_id"), F.lit(shares)).alias("share"),
+                         F.explode(F.array_distinct(F.transform("liked", block))).alias("block"))
+    everywhere = (members.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+                  .withColumn("own", F.col("block") == block("title_id")))
+    kind = likes.schema["title_id"].dataType.simpleString()
+    common = (dealt.groupBy("block", "share").cogroup(everywhere.groupBy("block", "share"))
+              .applyInPandas(_common_members(n if shares == 1 else None), f"title_id {kind}, related_title_id {kind}, common_members long")
+              .groupBy("title_id", "related_title_id").agg(F.sum("common_members").alias("common_members")))
     either = F.col("members") + F.col("related_members") - F.col("common_members")
-    scored = (both.join(members, "title_id")
+    scored = (common.join(members, "title_id")
               .join(members.select(F.col("title_id").alias("related_title_id"), F.col("members").alias("related_members")), "related_title_id")
               .withColumn("similarity", F.col("common_members") / either))
     best = top_n_per_group(scored, ["title_id"], [F.col("similarity").desc(), F.col("related_title_id").asc()], n)

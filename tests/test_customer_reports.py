@@ -80,3 +80,17 @@ def test_versions_of_cells(spark, sf0001):
     old = cells.cell_read_versions(spark, sf0001).where("version_rank = 2").first()
     exact = cells.cell_read_versions(spark, sf0001, [old.row_key], old.family, old.qualifier, at=old.version).collect()
     assert exact == [old]
+
+
+def test_related_titles_are_the_same_in_any_blocks_and_shares(spark):
+    likes = [(v, t) for v in range(60) for t in range(25) if (v * 7 + t * t) % 5 < 2 or v == 0]
+    ratings = spark.createDataFrame([(v, t, 1, 5) for v, t in likes], "viewer_id long, title_id long, ts long, rating int")
+    titles = spark.createDataFrame([(t, f"title {t}") for t in range(20)], "title_id long, name string")
+    fans = {t: {v for v, own in likes if own == t} for t in range(25)}
+    want = []
+    for t in fans:
+        near = sorted((-len(fans[t] & fans[o]) / len(fans[t] | fans[o]), o) for o in fans if o != t and fans[t] & fans[o])[:3]
+        want += [(t, i + 1, o, f"title {o}" if o < 20 else None, len(fans[t] & fans[o]), -s) for i, (s, o) in enumerate(near)]
+    for sizes in ({}, {"block_pairs": 2000}, {"block_pairs": 2000, "share_likes": 200}):
+        got = affinity.titles_liked_together(ratings, titles, n=3, **sizes)
+        assert sorted(map(tuple, got.collect())) == sorted(want)
