@@ -74,10 +74,17 @@ def set_id(members: np.ndarray) -> int:
     return int(mix(mix(members ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum(keepdims=True) + np.uint64(len(members))).view(np.int64)[0])
 
 
+def _in_parts(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The same rows, few at a time, so that a worker never holds the sets of a whole batch."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.iloc[first:first + rows]
+
+
 def _signatures(width: int):
     def signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = kept_by_worker("codes", WordCodes)
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = [shingles(t if isinstance(t, str) else None, cache, width) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "set_id": pd.array([set_id(s) if len(s) else None for s in sets], "Int64"),
@@ -88,7 +95,7 @@ def _signatures(width: int):
 def _full_sets(width: int):
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         cache = kept_by_worker("codes", WordCodes)
-        for batch in batches:
+        for batch in _in_parts(batches):
             sets = [s for t in batch["text"] if len(s := shingles(t if isinstance(t, str) else None, cache, width))]
             yield pd.DataFrame({"set_id": [set_id(s) for s in sets], "members": [s.tobytes() for s in sets],
                                 "coordinates": [sketch(s).astype(np.uint8).tobytes() for s in sets]})

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -162,3 +163,10 @@ def test_empty_tables(spark, no_documents):
     assert packing.pack_documents(no_documents, vocabulary()).count() == 0
     assert bpe.encode_documents(no_documents, ranks()).count() == 0
     assert language.identify_language(no_documents, language.labelled_sample(no_documents)).count() == 0
+
+
+def test_sets_of_a_large_batch_are_held_in_parts():
+    batch = pd.DataFrame({"doc_id": range(1200), "text": [f"some words of text {i}" for i in range(1200)]})
+    for step in (similar._signatures(4), similar._full_sets(4)):
+        parts = [len(part) for part in step(iter([batch]))]
+        assert sum(parts) == 1200 and max(parts) <= 500
