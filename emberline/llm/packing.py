@@ -106,7 +106,7 @@ class WordIds:
     one piece, and nothing in them is normalised.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 350_000):
+    def __init__(self, vocabulary: str, limit: int = 150_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.limit, self.tokenizer = limit, Tokenizer.from_str(vocabulary)
@@ -133,10 +133,11 @@ class WordIds:
 
     def unknown(self, words: set[bytes]) -> set[bytes]:
         """Those of ``words`` that have to be tokenized; the others are among the known ones from now on."""
-        words = words - self.known.keys()
-        again = words & self.before.keys()
-        self.known.update((w, self.before[w]) for w in again)
-        return words - again
+        # difference() looks each word up; "-" with a view of the keys would go through all known words instead.
+        words = words.difference(self.known)
+        new = words.difference(self.before)
+        self.known.update((w, self.before[w]) for w in words - new)
+        return new
 
     def learn(self, words: set[bytes]) -> None:
         marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]

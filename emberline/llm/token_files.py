@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -119,23 +120,24 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(vocabulary)
         doc_ids, lengths, ids = [], [], bytearray()
-        for batch in batches:
-            for doc_id, own in zip(batch["doc_id"], encoder.encode(batch["text"].tolist())):
-                doc_ids.append(NO_ID if pd.isna(doc_id) else int(doc_id))
+        # A batch may hold very long texts, so only some of them at a time become Python strings.
+        for batch in (b.slice(first, 200) for b in batches for first in range(0, b.num_rows, 200)):
+            for doc_id, own in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+                doc_ids.append(NO_ID if doc_id is None else doc_id)
                 lengths.append(len(own) // 4 + 1)
                 ids += own + end
                 if len(ids) >= 4 * file_ids:
-                    yield pd.DataFrame({"content": [file_bytes(doc_ids, lengths, ids)]})
+                    yield pa.record_batch({"content": [file_bytes(doc_ids, lengths, ids)]})
                     doc_ids, lengths, ids = [], [], bytearray()
         if doc_ids:
-            yield pd.DataFrame({"content": [file_bytes(doc_ids, lengths, ids)]})
+            yield pa.record_batch({"content": [file_bytes(doc_ids, lengths, ids)]})
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     # The text writer puts out the bytes of a value as they are, and one line end after it, which readers pass over.
-    (ordered.mapInPandas(files, "content binary").select(F.col("content").cast("string"))
+    (ordered.mapInArrow(files, "content binary").select(F.col("content").cast("string"))
      .write.option("maxRecordsPerFile", 1).text(path))
 
 

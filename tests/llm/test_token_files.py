@@ -1,4 +1,5 @@
 import os
+import sys
 import zlib
 
 import numpy as np
@@ -59,6 +60,14 @@ def test_ids_by_words_equal_those_of_whole_texts(vocabulary, documents):
         assert np.frombuffer(ids, "<u4").tolist() == plain_ids(vocabulary, text)
 
 
+def test_remembered_words_take_little_memory(vocabulary):
+    words = WordIds(vocabulary)
+    for first in range(0, 500_000, 5000):  # made-up words, none of them twice
+        list(words.encode([" ".join(f"{n:05x}".translate(str.maketrans("0123456789", "ghijklmnop")) for n in range(first, first + 5000))]))
+    held = [words.known, words.before]
+    assert sum(sys.getsizeof(d) + sum(map(sys.getsizeof, d)) + sum(map(sys.getsizeof, d.values())) for d in held) < 60e6
+
+
 def test_packed_pieces_hold_the_tokenizers_ids(spark, vocabulary, documents):
     texts = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
     want = {i: zlib.crc32(np.array([*plain_ids(vocabulary, t), 1], "<u4").tobytes()) for i, t in enumerate(ODD)}
