@@ -13,9 +13,11 @@ independently.  Each cell leaves about one sequence partly filled.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import filterfalse
 
 import numpy as np
 import pandas as pd
@@ -96,34 +98,44 @@ class WordIds:
     """Token ids of whole texts under a tokenizer that drops white space.
 
     A word is what stands between ASCII white space; no token reaches over it, so
-    a text's ids are those of its words.  The new words of many texts are tokenized in
-    one call and remembered.  After about ``limit`` words, those not met again while
-    as many others came are forgotten.  A full
-    stop or comma after a letter is a token of its own, so "end." is known from
-    "end".  Special tokens written in a text are recognised, as the tokenizer does.
+    a text's ids are those of its words.  Each new word is tokenized once and
+    remembered.  After about ``limit`` words, those not met again while as many
+    others came are forgotten.  Punctuation after a letter is a piece of its own, so
+    "end!!" is known from "end" and "!!".  Special tokens written in a text are
+    recognised, as the tokenizer does.
 
     Words of Latin letters alone go straight to the merges, which is faster: they are
-    one piece, and nothing in them is normalised.
+    one piece, and only the case of their letters is normalised.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 150_000):
+    def __init__(self, vocabulary: str, limit: int = 220_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.limit, self.tokenizer = limit, Tokenizer.from_str(vocabulary)
+        self.packed = [struct.pack("<I", n) for n in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.known: dict[bytes, bytes] = {}
         self.before: dict[bytes, bytes] = {}
         self.special = [t.content.encode().lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lowers = self.tokenizer.normalizer is not None and self.tokenizer.normalizer.normalize_str("A") == "a"
-        self.marks = {mark: np.array(self.tokenizer.encode(mark.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-                      for mark in (b".", b",")}
+        self.marks = "".join(m for m in string.punctuation if self.whole("a" + m) == self.whole("a") + self.whole(m)).encode()
 
         self.merges, as_bytes = self.tokenizer.model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {}
         for letter in filter(str.isalpha, map(chr, range(0x250))):
-            symbols = as_bytes.pre_tokenize_str(letter)[0][0]
-            if [t.id for t in self.merges.tokenize(symbols)] == self.tokenizer.encode(letter, add_special_tokens=False).ids:
+            symbols = as_bytes.pre_tokenize_str(letter.lower() if self.lowers else letter)[0][0]
+            if self.merged(symbols) == self.whole(letter):
                 self.letters[ord(letter)] = symbols
         self.plain = frozenset(map(chr, self.letters))
+        self.unchanged = bytes(n for n, symbols in self.letters.items() if n < 128 and symbols == chr(n))
+
+    def whole(self, text: str) -> bytes:
+        """The ids of any text, by all steps of the tokenizer."""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def merged(self, symbols: str) -> bytes:
+        """The ids of one piece."""
+        return b"".join([self.packed[t.id] for t in self.merges.tokenize(symbols)])
 
     def words(self, text: str | None) -> list[bytes]:
         """The words of a text, in lower case if that makes no difference to their ids."""
@@ -131,44 +143,31 @@ class WordIds:
         low = raw.lower() if self.lowers else raw
         return (raw if any(s in low for s in self.special) else low).split()
 
-    def unknown(self, words: set[bytes]) -> set[bytes]:
-        """Those of ``words`` that have to be tokenized; the others are among the known ones from now on."""
-        # difference() looks each word up; "-" with a view of the keys would go through all known words instead.
-        words = words.difference(self.known)
-        new = words.difference(self.before)
-        self.known.update((w, self.before[w]) for w in words - new)
-        return new
-
-    def learn(self, words: set[bytes]) -> None:
-        marked = [w for w in words if w[-1:] in self.marks and w[-2:-1].isalpha()]
-        bare, texts = [], []
-        for w in self.unknown(words.difference(marked) | {w[:-1] for w in marked}):
-            text = w.decode()
-            if self.plain.issuperset(text):
-                ids = [t.id for t in self.merges.tokenize(text.translate(self.letters))]
-                self.known[w] = struct.pack(f"<{len(ids)}I", *ids)
-            else:
-                bare.append(w)
-                texts.append(text)
-        if bare:
-            found = self.tokenizer.encode("\n".join(texts), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
-            ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
-            last = (4 * np.searchsorted(starts, ends)).tolist()
-            self.known.update(zip(bare, (ids[a:b] for a, b in zip([0, *last], last))))
-        for w in marked:
-            self.known[w] = self.known[w[:-1]] + self.marks[w[-1:]]
+    def tokenized(self, word: bytes) -> bytes:
+        if not word.translate(None, self.unchanged):
+            return self.merged(word.decode())
+        bare = word.rstrip(self.marks)
+        text = bare.decode()
+        if not bare or not self.plain.issuperset(text):
+            return self.whole(word.decode())
+        if len(bare) < len(word):
+            return self.learn(bare) + self.learn(word[len(bare):])
+        return self.merged(text.translate(self.letters))
+
+    def learn(self, word: bytes) -> bytes:
+        """The ids of a word, which is among the known ones from now on."""
+        ids = self.known[word] = self.known.get(word) or self.before.get(word) or self.tokenized(word)
+        return ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers; none for a null text."""
-        for first in range(0, len(texts), 200):
-            split = [self.words(t) for t in texts[first:first + 200]]
+        for text in texts:
             if len(self.known) > self.limit:
                 self.before, self.known = self.known, {}
-            self.learn(self.unknown(set().union(*split)))
-            for words in split:
-                yield b"".join(map(self.known.__getitem__, words))
+            words, known, before = self.words(text), self.known, self.before
+            for word in filterfalse(known.__contains__, words):
+                known[word] = before.get(word) or self.tokenized(word)
+            yield b"".join(map(known.__getitem__, words))
 
 
 def word_ids(vocabulary: str) -> WordIds:

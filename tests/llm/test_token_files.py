@@ -60,6 +60,27 @@ def test_ids_by_words_equal_those_of_whole_texts(vocabulary, documents):
         assert np.frombuffer(ids, "<u4").tolist() == plain_ids(vocabulary, text)
 
 
+def test_ids_of_any_latin_words_equal_the_tokenizers(vocabulary):
+    whole, words = Tokenizer.from_str(vocabulary), WordIds(vocabulary, limit=50)
+    letters = st.one_of(st.sampled_from("stdrevmlSTÉé'.,!$_<|>=-09"), st.characters(max_codepoint=0x370, exclude_categories=["Cs"]))
+
+    @settings(max_examples=2000, deadline=None)
+    @given(st.lists(st.text(letters, max_size=8), max_size=8).map(" ".join))
+    def check(text):
+        assert np.frombuffer(next(words.encode([text])), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+    check()
+
+
+def test_words_before_known_punctuation_need_only_the_merges(vocabulary):
+    texts = ["end!! END### Élan, éé$$$ été.", "ÉTÉ!! the,"]
+    want = [plain_ids(vocabulary, text) for text in texts]
+    words = WordIds(vocabulary)
+    list(words.encode(["!! ### , $$$ ."]))
+    words.tokenizer = None
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in words.encode(texts)] == want
+
+
 def test_remembered_words_take_little_memory(vocabulary):
     words = WordIds(vocabulary)
     for first in range(0, 500_000, 5000):  # made-up words, none of them twice
