@@ -11,6 +11,7 @@ from emberline.streaming.replay import land_in_order
 from emberline.streaming.sinks import run_available_now
 
 EVENTS = "side string, tx_id string, ts bigint, order_id bigint, pay_channel string"
+STATE_VERSIONS = "spark.sql.streaming.maxBatchesToRetainInMemory"
 
 
 def payment_events(orders: DataFrame, receipt_log: DataFrame) -> DataFrame:
@@ -45,9 +46,18 @@ def settle_payments(payment_stream: DataFrame, receipt_stream: DataFrame, within
 
 
 def settle_landed_payments(spark: SparkSession, landing: str, target: str, within_s: int = 120) -> None:
-    """Take the payment events that are new in ``landing`` into ``target``, going on where the last call ended."""
+    """Take the payment events that are new in ``landing`` into ``target``, going on where the last call ended.
+
+    Only the newest version of the waiting events stays in memory; the one before
+    it also holds all events that the run has just let go.
+    """
     arrivals = [spark.readStream.schema(EVENTS).parquet(landing) for _ in range(2)]
-    run_available_now(settle_payments(*arrivals, within_s).writeStream.format("parquet").option("path", target), f"{target}-checkpoint")
+    versions = spark.conf.get(STATE_VERSIONS)
+    spark.conf.set(STATE_VERSIONS, "1")
+    try:
+        run_available_now(settle_payments(*arrivals, within_s).writeStream.format("parquet").option("path", target), f"{target}-checkpoint")
+    finally:
+        spark.conf.set(STATE_VERSIONS, versions)
 
 
 def end_of_payments(events: DataFrame, within_s: int = 120) -> DataFrame:
@@ -58,11 +68,16 @@ def end_of_payments(events: DataFrame, within_s: int = 120) -> DataFrame:
 
 
 def payment_reconciliation_stream(spark: SparkSession, root: str, within_s: int = 120, slices: int = 2) -> DataFrame:
-    """Play both logs back in the order of their times, in ``slices`` steps, and settle them as streams."""
+    """Play both logs back in the order of their times, in ``slices`` steps, and settle them as streams.
+
+    Every run of the stream loads all waiting events again, so the last step is
+    settled together with the end of the logs.
+    """
     events = payment_events(read_table(spark, root, "order_log"), read_table(spark, root, "receipt_log"))
     landing, target = work_path(spark, "payment_events"), work_path(spark, "settled_payments")
-    for _ in land_in_order(events, "ts", slices, landing):
-        settle_landed_payments(spark, landing, target, within_s)
+    for step in land_in_order(events, "ts", slices, landing):
+        if step < slices - 1:
+            settle_landed_payments(spark, landing, target, within_s)
     end_of_payments(events, within_s).write.mode("append").parquet(landing)
     settle_landed_payments(spark, landing, target, within_s)
     return spark.read.parquet(target)

@@ -15,6 +15,33 @@ def test_odd_rows_match_sql(spark, odd):
     assert_matches_sql(st.payment_reconciliation_stream(spark, odd), odd, st.PAYMENT_RECONCILIATION_STREAM_SQL)
 
 
+def test_the_last_step_and_the_end_take_one_run_that_keeps_one_state_version(spark, odd, monkeypatch):
+    before, versions = spark.conf.get(st.STATE_VERSIONS), []
+    run = st.run_available_now
+
+    def noted(*args):
+        versions.append(spark.conf.get(st.STATE_VERSIONS))
+        run(*args)
+
+    monkeypatch.setattr(st, "run_available_now", noted)
+    assert_matches_sql(st.payment_reconciliation_stream(spark, odd, slices=2), odd, st.PAYMENT_RECONCILIATION_STREAM_SQL)
+    assert versions == ["1", "1"]
+    assert spark.conf.get(st.STATE_VERSIONS) == before
+
+
+def test_empty_logs_and_rows_without_values(spark, scratch):
+    orders = spark.createDataFrame([(1, "pay", "a", None), (None, "pay", "b", 100), (None, "pay", "b", 100), (2, "pay", None, 100)],
+                                   "order_id bigint, event_type string, tx_id string, ts bigint")
+    receipts = spark.createDataFrame([("b", None, 100), (None, "wallet", 100)], "tx_id string, pay_channel string, ts bigint")
+    for name, keep in (("some", "true"), ("none", "false")):
+        orders.where(keep).write.parquet(f"{scratch}/{name}/order_log.parquet")
+        receipts.where(keep).write.parquet(f"{scratch}/{name}/receipt_log.parquet")
+    for slices in (1, 2):
+        found = [tuple(r) for r in st.payment_reconciliation_stream(spark, f"{scratch}/some", slices=slices).collect()]
+        assert [r for r in found if r[1] == "b"] == [("matched", "b", None, 100, 100, None)]
+        assert st.payment_reconciliation_stream(spark, f"{scratch}/none", slices=slices).count() == 0
+
+
 def test_an_unmatched_payment_is_reported_while_the_stream_goes_on(spark, scratch):
     orders = spark.createDataFrame([(1, "pay", "a", 100), (1, "pay", "a", 100), (1, "pay", "a", 400), (2, "pay", "b", 5000), (3, "create", "", 90)],
                                    "order_id bigint, event_type string, tx_id string, ts bigint")
