inverted_index: count each text by itself and deal out terms once

Symptom: Building the index spilled to disk, even while texts were still being read.
Evidence: Tasks that read texts held every pair of term and document in a hash table that hardly made them fewer, and all pairs were shuffled twice.
Fix: A text's terms are counted from its own sorted tokens, which needs no table. Pairs are shuffled once, by term, into as many partitions as the session sets; counts of repeated ids are added up there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1498 -> 922 s, shuffle 4.55 -> 2.46 GB, spill 1.54 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 78 -> 37 s, peak JVM execution memory of a task 839 -> 101 MB; at 6 GB of input CPU 7316 -> 5041 s, shuffle 26.59 -> 14.93 GB, spill 9.21 -> 2.27 GB, read 5.89 -> 5.89 GB, longest task 100 -> 51 s, peak JVM execution memory of a task 839 -> 638 MB; with hot keys, at 1 GB of input CPU 372 -> 420 s, shuffle 1.14 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 50 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberline.functions.text import tokens
@@ -17,9 +17,25 @@ def word_count(docs: DataFrame, text: str = "text", style: str = "whitespace") -
 
 def term_frequencies(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                      style: str = "whitespace") -> DataFrame:
-    """Long form of the index: one row per (term, document) with the count."""
-    terms = docs.select(F.col(id_col).alias("doc_id"), F.explode(tokens(text, style)).alias("term"))
-    return terms.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("freq"))
+    """Long form of the index: one row per (term, document) with the count.
+
+    Sorting a text's tokens puts equal ones side by side, so each text is counted
+    by itself and no task holds the terms of all its texts.  Terms are dealt out
+    once; counts of an id that comes several times are added up there.  Their
+    partitions aren't merged into fewer, as postings take several times more
+    memory than shuffle space.
+    """
+    words = docs.select(F.col(id_col).alias("doc_id"), F.sort_array(tokens(text, style)).alias("words"))
+    first = F.transform("words", lambda word, i: F.when((i == 0) | (word != F.get("words", i - 1)), i))
+    runs = words.select("doc_id", "words", F.array_compact(first).alias("starts"))
+    counts = F.transform("starts", lambda start, i: F.struct(
+        F.get("words", start).alias("term"), (F.coalesce(F.get("starts", i + 1), F.size("words")) - start).alias("n")))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    terms = runs.select("doc_id", F.inline(counts)).repartition(partitions, "term")
+    same = Window.partitionBy("term", "doc_id").orderBy("doc_id")
+    every = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return terms.select("term", "doc_id", F.sum("n").over(every).alias("freq"),
+                        F.row_number().over(same).alias("nth")).where("nth = 1").drop("nth")
 
 
 def inverted_index(docs: DataFrame, id_col: str = "doc_id", text: str = "text",

@@ -67,6 +67,20 @@ def test_terms_with_dashes_stay_intact(spark):
     assert got == {"a--b": [(1, 2)], "c": [(1, 1), (2, 1)]}
 
 
+def test_postings_of_repeated_and_missing_ids_and_texts(spark):
+    docs = spark.createDataFrame([(2, "b a b"), (1, "b"), (2, " b c"), (None, "a"), (None, "a a"), (3, None), (4, ""), (5, "  ")],
+                                 "doc_id bigint, text string").repartition(3)
+    index = tx.inverted_index(docs)
+    got = {r.term: ([(p.doc_id, p.freq) for p in r.postings], r.documents) for r in index.collect()}
+    assert got == {"a": ([(None, 3), (2, 1)], 2), "b": ([(1, 1), (2, 3)], 2), "c": ([(2, 1)], 1)}
+
+
+def test_terms_are_dealt_out_once_and_not_held_before(spark, sf001):
+    plan = tx.inverted_index_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan.split("Exchange")[1]
+
+
 def test_recommendations_are_new_to_the_member(spark, sf001):
     ratings = read_table(spark, sf001, "ratings")
     titles = read_table(spark, sf001, "titles")
